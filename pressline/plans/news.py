@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressline.operators import links, mentions, news, sentiment
+from pressline.operators.graph import pagerank, weighted_edges
+from pressline.operators.polarity_model import apply_polarity_model, lexicon_labels, train_polarity_model
 from pressline.sources.tables import read_articles, read_lexicon
 
 
@@ -178,3 +180,17 @@ def sentiment_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Mean entity and text sentiment per language."""
     lex = sentiment.Lexicon(read_lexicon(spark, folder))
     return sentiment.sentiment_by_language(read_articles(spark, folder), lex)
+
+
+def link_host_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of news sites and linked hosts over the site -> host link graph."""
+    counts = links.external_link_counts(read_articles(spark, folder))
+    return pagerank(spark, weighted_edges(counts))
+
+
+def learned_text_polarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Text polarity from a logistic-regression model trained on lexicon-labelled articles."""
+    articles = read_articles(spark, folder).select("uuid", "text")
+    lex = sentiment.Lexicon(read_lexicon(spark, folder))
+    model = train_polarity_model(lexicon_labels(lex.score(articles)))
+    return apply_polarity_model(model, articles).select("uuid", "text_score")
