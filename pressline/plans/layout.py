@@ -84,3 +84,35 @@ def daily_location_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Batches, volume and mean quality per brew day and location."""
     return layout.daily_location_volume(read_table(spark, folder, "brew_batches"), PARTITION_COLUMN)
 
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names; the test
+# suite compares each job above with its statement.
+
+RELAYOUT_COLUMN_DEFINITIONS_SQL = """
+SELECT c.ordinal_position, c.column_name, c.data_type, c.column_default, f.description, f.rounding_mode
+FROM catalog_columns c
+LEFT JOIN (SELECT DISTINCT ON (column_name) * FROM catalog_field_paths
+           WHERE table_schema = 'brewing' AND table_name = 'brew_batches') f USING (column_name)
+WHERE c.table_schema = 'brewing' AND c.table_name = 'brew_batches'
+"""
+
+RELAYOUT_TABLE_OPTIONS_SQL = """
+SELECT option_name, option_value FROM catalog_table_options
+WHERE table_schema = 'brewing' AND table_name = 'brew_batches'
+"""
+
+DAILY_LOCATION_VOLUME_SQL = """
+SELECT CAST(timezone('UTC', brew_date) AS DATE) AS brew_day, location, count(*) AS batches,
+       sum(volume_liters) AS volume_liters, avg(quality_score) AS mean_quality
+FROM brew_batches GROUP BY 1, 2
+"""
+
+BREW_BATCHES_FOR_DAY_SQL = """
+SELECT *, CAST(timezone('UTC', brew_date) AS DATE) AS brew_day FROM brew_batches
+WHERE CAST(timezone('UTC', brew_date) AS DATE) = DATE '2023-06-15'
+"""
+
+RELAYOUT_BREW_BATCHES_SQL = """
+SELECT *, CAST(timezone('UTC', brew_date) AS DATE) AS brew_day FROM brew_batches
+"""

@@ -194,3 +194,122 @@ def learned_text_polarity(spark: SparkSession, folder: str) -> DataFrame:
     lex = sentiment.Lexicon(read_lexicon(spark, folder))
     model = train_polarity_model(lexicon_labels(lex.score(articles)))
     return apply_polarity_model(model, articles).select("uuid", "text_score")
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names; the test
+# suite compares each job above with the statement stating what it returns.
+
+PERSON_MENTION_COUNTS_SQL = """
+SELECT e.name AS person, count(*) AS mentioned_count
+FROM (SELECT unnest(entities.persons) AS e FROM articles)
+GROUP BY 1
+"""
+
+LOCATION_MENTION_COUNTS_SQL = """
+SELECT e.name AS location, count(*) AS mentioned_count
+FROM (SELECT unnest(entities.locations) AS e FROM articles)
+GROUP BY 1
+"""
+
+ORGANIZATION_MENTION_COUNTS_SQL = """
+SELECT e.name AS organization, count(*) AS mentioned_count
+FROM (SELECT unnest(entities.organizations) AS e FROM articles)
+GROUP BY 1
+"""
+
+TOP_MENTIONED_PERSONS_SQL = """
+WITH c AS (
+  SELECT e.name AS person, count(*) AS mentioned_count
+  FROM (SELECT unnest(entities.persons) AS e FROM articles) GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY mentioned_count DESC, person ASC NULLS FIRST) AS INTEGER) AS rank,
+       person, mentioned_count
+FROM c ORDER BY mentioned_count DESC, person ASC NULLS FIRST LIMIT 10
+"""
+
+MERGED_MENTION_COUNTS_SQL = """
+WITH c AS (
+  SELECT e.name AS person, count(*) AS n
+  FROM (SELECT unnest(entities.persons) AS e FROM articles) GROUP BY 1
+),
+f AS (SELECT person, n, substr(person, strpos(person, ' ') + 1) AS surname FROM c WHERE strpos(person, ' ') > 0),
+b AS (SELECT person AS surname, n AS bare FROM c WHERE strpos(person, ' ') = 0),
+t AS (SELECT f.person, f.surname, f.n + coalesce(b.bare, 0) AS total FROM f LEFT JOIN b USING (surname)),
+r AS (SELECT *, row_number() OVER (PARTITION BY surname ORDER BY total DESC, person DESC) AS rn FROM t)
+SELECT person, CAST(total AS BIGINT) AS total_mentions FROM r WHERE rn = 1
+"""
+
+UNIQUE_AUTHOR_COUNT_SQL = """
+SELECT CAST(count(DISTINCT author) + coalesce(max(CASE WHEN author IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)
+       AS unique_authors
+FROM articles
+"""
+
+_SHARES = """(coalesce(thread.social.gplus.shares, 0) + coalesce(thread.social.pinterest.shares, 0)
+  + coalesce(thread.social.vk.shares, 0) + coalesce(thread.social.linkedin.shares, 0)
+  + coalesce(thread.social.facebook.shares, 0) + coalesce(thread.social.stumbledupon.shares, 0))"""
+
+ARTICLE_SHARES_SUM_SQL = f"""
+SELECT thread.url AS url, thread.site AS domain, CAST(sum({_SHARES}) AS BIGINT) AS total_shares
+FROM articles GROUP BY 1, 2
+"""
+
+ARTICLE_SHARES_COUNT_SQL = """
+SELECT thread.url AS url, thread.site AS domain,
+       CAST(sum(CASE WHEN thread.social.gplus.shares IS NOT NULL AND thread.social.pinterest.shares IS NOT NULL
+                      AND thread.social.vk.shares IS NOT NULL AND thread.social.linkedin.shares IS NOT NULL
+                      AND thread.social.facebook.shares IS NOT NULL
+                      AND thread.social.stumbledupon.shares IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS total_shares
+FROM articles GROUP BY 1, 2
+"""
+
+DOMAIN_SHARE_EXTREMES_SQL = f"""
+WITH s AS (SELECT thread.url AS url, thread.site AS domain, sum({_SHARES}) AS total FROM articles GROUP BY 1, 2),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY domain ORDER BY total DESC, url ASC NULLS FIRST) AS rb,
+            row_number() OVER (PARTITION BY domain ORDER BY total ASC, url ASC NULLS FIRST) AS rw
+  FROM s
+)
+SELECT m.domain, m.url AS most_popular_article, CAST(m.total AS BIGINT) AS most_popular_article_num_shares,
+       l.url AS least_popular_article, CAST(l.total AS BIGINT) AS least_popular_article_num_shares
+FROM r m JOIN r l ON m.domain IS NOT DISTINCT FROM l.domain AND m.rb = 1 AND l.rw = 1
+"""
+
+_CLASS = """coalesce(list_sum(list_transform({l}, lambda e: CASE WHEN e.sentiment = 'positive' THEN 1.0::DOUBLE
+  WHEN e.sentiment = 'negative' THEN -1.0::DOUBLE ELSE 0.0::DOUBLE END)) / greatest(len({l}), 1), 0.0)"""
+
+ENTITY_SENTIMENT_SQL = f"""
+SELECT uuid, ({_CLASS.format(l="entities.persons")} + {_CLASS.format(l="entities.locations")}
+  + {_CLASS.format(l="entities.organizations")}) / 3.0 AS entity_score
+FROM articles
+"""
+
+PERSON_SENTIMENT_SQL = """
+SELECT e.name AS person, count(*) AS mentions,
+       CAST(sum(CASE WHEN e.sentiment = 'positive' THEN 1 ELSE 0 END) AS BIGINT) AS positive,
+       CAST(sum(CASE WHEN e.sentiment = 'negative' THEN 1 ELSE 0 END) AS BIGINT) AS negative,
+       (sum(CASE WHEN e.sentiment = 'positive' THEN 1 ELSE 0 END)
+        - sum(CASE WHEN e.sentiment = 'negative' THEN 1 ELSE 0 END)) / count(*) AS mean_score
+FROM (SELECT unnest(entities.persons) AS e FROM articles)
+WHERE e.name IS NOT NULL
+GROUP BY 1
+"""
+
+AUTHOR_ARTICLE_COUNTS_SQL = """
+SELECT thread.site AS domain, author, count(DISTINCT uuid) AS articles, count(*) AS records
+FROM articles GROUP BY 1, 2
+"""
+
+THREAD_POST_COUNTS_SQL = """
+SELECT thread.url AS thread_url, min(thread.site) AS domain, count(DISTINCT uuid) AS posts,
+       count(DISTINCT CASE WHEN ord_in_thread > 0 THEN uuid END) AS replies
+FROM articles GROUP BY 1
+"""
+
+PERSON_COOCCURRENCE_PAIRS_SQL = """
+WITH m AS (SELECT DISTINCT uuid, e.name AS name FROM (SELECT uuid, unnest(entities.persons) AS e FROM articles)
+           WHERE e.name IS NOT NULL)
+SELECT a.name AS person_a, b.name AS person_b, count(*) AS articles
+FROM m a JOIN m b ON a.uuid = b.uuid AND a.name < b.name
+GROUP BY 1, 2
+"""

@@ -195,3 +195,138 @@ def purchase_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.approx_daily_buyers(purchases_table(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names; the test
+# suite compares each job above (with default parameters) with its statement.
+
+_COUNTED = "(SELECT DISTINCT ON (txn_id) * FROM purchases)"
+_KNOWN = "(SELECT DISTINCT user_id FROM shop_users)"
+
+DAILY_REVENUE_SQL = f"""
+WITH t AS (SELECT user_id, sum(value) AS s FROM {_COUNTED} WHERE purchase_date = DATE '2024-01-15' GROUP BY 1)
+SELECT u.user_id, CAST(coalesce(t.s, 0) AS BIGINT) AS total_revenue, DATE '2024-01-15' AS revenue_date
+FROM {_KNOWN} u LEFT JOIN t USING (user_id)
+"""
+
+DAILY_REVENUE_SHARD_SQL = f"""
+WITH t AS (SELECT user_id, sum(value) AS s FROM {_COUNTED} WHERE purchase_date = DATE '2024-01-15' GROUP BY 1)
+SELECT u.user_id, CAST(coalesce(t.s, 0) AS BIGINT) AS total_revenue, DATE '2024-01-15' AS revenue_date
+FROM {_KNOWN} u LEFT JOIN t USING (user_id)
+WHERE u.user_id BETWEEN 0 AND 3332
+"""
+
+USER_KEY_SHARDS_SQL = f"""
+SELECT user_id, CAST(((user_id + 1) * 3 - 1) // 10000 AS INTEGER) AS shard
+FROM {_KNOWN} WHERE user_id >= 0 AND user_id < 10000
+"""
+
+SHARD_COVERAGE_CHECK_SQL = f"""
+WITH s AS (SELECT CAST(i AS INTEGER) AS shard, CAST(10000 * i // 3 AS BIGINT) AS lo,
+                  CAST(10000 * (i + 1) // 3 - 1 AS BIGINT) AS hi FROM range(3) r(i))
+SELECT s.shard, s.lo, s.hi, CAST(count(u.user_id) AS BIGINT) AS users
+FROM s LEFT JOIN {_KNOWN} u ON u.user_id BETWEEN s.lo AND s.hi
+GROUP BY 1, 2, 3
+"""
+
+PARALLEL_KEY_RANGE_READ_SQL = "SELECT user_id, username, created_at FROM shop_users"
+
+REVENUE_BACKFILL_SQL = f"""
+WITH d AS (SELECT CAST(unnest(generate_series(min(purchase_date), max(purchase_date), INTERVAL 1 DAY)) AS DATE)
+           AS revenue_date FROM purchases),
+t AS (SELECT user_id, purchase_date AS revenue_date, sum(value) AS s FROM {_COUNTED} GROUP BY 1, 2)
+SELECT u.user_id, CAST(coalesce(t.s, 0) AS BIGINT) AS total_revenue, d.revenue_date
+FROM {_KNOWN} u CROSS JOIN d LEFT JOIN t ON t.user_id = u.user_id AND t.revenue_date = d.revenue_date
+"""
+
+GENERATE_USERS_SQL = """
+SELECT CAST(i AS BIGINT) AS user_id, 'user' || CAST(i AS VARCHAR) AS username,
+       TIMESTAMP '2000-01-01 00:00:00' AS created_at
+FROM range(10000) r(i)
+"""
+
+_DRAW = "(('0x' || substr(md5(concat_ws(':', '42', '2024-01-15', {parts})), 1, 8))::BIGINT)"
+
+GENERATE_PURCHASES_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id FROM shop_users WHERE user_id IS NOT NULL),
+k AS (SELECT user_id, {_DRAW.format(parts="CAST(user_id AS VARCHAR), 'count'")} % 11 AS n FROM u),
+p AS (SELECT user_id, unnest(range(n)) AS p FROM k)
+SELECT CAST(user_id * 10 + p + 1 AS BIGINT) AS txn_id, user_id,
+       CAST(1 + {_DRAW.format(parts="CAST(user_id AS VARCHAR), CAST(p AS VARCHAR)")} % 1000 AS BIGINT) AS value,
+       DATE '2024-01-15' AS purchase_date
+FROM p
+"""
+
+ORPHAN_PURCHASES_SQL = f"""
+SELECT DISTINCT txn_id, user_id, value, purchase_date FROM purchases p
+WHERE NOT EXISTS (SELECT 1 FROM {_KNOWN} u WHERE u.user_id = p.user_id)
+"""
+
+DUPLICATE_PURCHASES_SQL = """
+SELECT txn_id, count(*) AS copies FROM purchases GROUP BY 1 HAVING count(*) > 1
+"""
+
+USER_DUPLICATES_SQL = """
+SELECT user_id, count(*) AS copies, count(DISTINCT {'u': username, 'c': created_at}) AS variants
+FROM shop_users GROUP BY 1 HAVING count(*) > 1
+"""
+
+REVENUE_HISTORY_CONFLICTS_SQL = """
+SELECT user_id, revenue_date, count(*) AS copies, count(DISTINCT total_revenue) AS distinct_totals,
+       min(total_revenue) AS min_total, max(total_revenue) AS max_total
+FROM revenue_history GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+DAILY_PURCHASE_TOTALS_SQL = f"""
+SELECT purchase_date, count(*) AS purchases, CAST(coalesce(sum(value), 0) AS BIGINT) AS revenue,
+       count(DISTINCT user_id) AS buyers
+FROM {_COUNTED} GROUP BY 1
+"""
+
+_KNOWN_DAILY = f"""(SELECT user_id, purchase_date, CAST(coalesce(sum(value), 0) AS BIGINT) AS revenue
+  FROM {_COUNTED} WHERE user_id IN (SELECT user_id FROM shop_users) GROUP BY 1, 2)"""
+
+ROLLING_7DAY_REVENUE_SQL = f"""
+SELECT user_id, purchase_date, revenue AS day_revenue,
+       CAST(sum(revenue) OVER (PARTITION BY user_id ORDER BY purchase_date
+            RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS revenue_7d
+FROM {_KNOWN_DAILY}
+"""
+
+TOP_SPENDERS_PER_DAY_SQL = f"""
+SELECT * FROM (
+  SELECT purchase_date, CAST(row_number() OVER (PARTITION BY purchase_date ORDER BY revenue DESC, user_id) AS INTEGER)
+         AS rank, user_id, revenue
+  FROM {_KNOWN_DAILY}
+) WHERE rank <= 10
+"""
+
+USERS_WITHOUT_PURCHASES_SQL = f"""
+SELECT user_id FROM {_KNOWN} u WHERE NOT EXISTS (SELECT 1 FROM purchases p WHERE p.user_id = u.user_id)
+"""
+
+APPEND_DAILY_REVENUE_SQL = f"""
+SELECT user_id, total_revenue, revenue_date FROM revenue_history
+UNION ALL
+{DAILY_REVENUE_SQL}
+"""
+
+REPLACE_REVENUE_DAY_SQL = f"""
+SELECT user_id, total_revenue, revenue_date FROM revenue_history WHERE revenue_date <> DATE '2024-01-15'
+UNION ALL
+{DAILY_REVENUE_SQL}
+"""
+
+UPSERT_DAILY_REVENUE_SQL = f"""
+WITH n AS ({DAILY_REVENUE_SQL})
+SELECT h.user_id, h.total_revenue, h.revenue_date FROM revenue_history h
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.user_id = h.user_id AND n.revenue_date = h.revenue_date)
+UNION ALL
+SELECT * FROM n
+"""
+
+DAILY_REVENUE_RUN_SQL = f"""
+SELECT user_id, total_revenue, revenue_date FROM revenue_history
+UNION ALL
+SELECT * FROM ({DAILY_REVENUE_SQL}) WHERE user_id >= 0 AND user_id < 10000
+"""
