@@ -36,32 +36,47 @@ def pagerank(
     max_iter: int = 1000,
     check_every: int = 3,
 ) -> DataFrame:
-    """``node, rank`` for every node of the weighted edge list ``src, dst, w``; ranks sum to 1."""
+    """``node, rank`` for every node of the weighted edge list ``src, dst, w``; ranks sum to 1.
+
+    The transition weights are hash-partitioned by source once and checkpointed with
+    that partitioning, and every rank vector comes out of a grouped sum keyed by node, so
+    each step's join finds both sides already co-partitioned and shuffles only the
+    per-destination contributions.
+    """
     work_dir(spark)
-    edges = edges.checkpoint(eager=True)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     trans = (
-        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint(eager=True)
+        edges.join(out_w, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(parts, "src")
+        .checkpoint(eager=True)
+    )
+    nodes = (
+        trans.select(F.col("src").alias("node"))
+        .union(trans.select(F.col("dst").alias("node")))
+        .distinct()
+        .select("node", F.lit(0.0).alias("c"))
+        .checkpoint(eager=True)
     )
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     base = 1.0 / n
+
+    def step(y: DataFrame) -> DataFrame:
+        contrib = trans.join(y.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("p") * F.col("r")).alias("c")
+        )
+        summed = contrib.unionByName(nodes).groupBy("node").agg(F.sum("c").alias("c"))
+        return summed.select("node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("r"))
+
     y = nodes.select("node", F.lit(base).alias("r"))
     done = 0
     while done < max_iter:
         nxt = y
         for _ in range(check_every):
-            contrib = (
-                trans.join(nxt, trans["src"] == nxt["node"])
-                .groupBy("dst")
-                .agg(F.sum(F.col("p") * F.col("r")).alias("c"))
-            )
-            nxt = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r")
-            )
+            nxt = step(nxt)
         nxt = nxt.checkpoint(eager=True)
         done += check_every
         change = (

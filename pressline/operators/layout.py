@@ -108,17 +108,21 @@ def same_table(spark: SparkSession, a: str, b: str) -> bool:
     return _name_parts(a, db) == _name_parts(b, db)
 
 
-def laid_out(source: DataFrame, partition_col: str, day_col: str, cluster_cols: list[str]) -> DataFrame:
+def laid_out(
+    source: DataFrame, partition_col: str, day_col: str, cluster_cols: list[str], num_partitions: int
+) -> DataFrame:
     """Source rows plus the UTC day, range-partitioned and sorted by (day, cluster columns).
 
-    Range partitioning on (day, cluster columns, every other column) lets Spark split a
-    hot day or a hot location across several tasks; sorting within partitions makes each
-    written file sorted by the cluster columns, so Parquet min/max statistics skip files.
+    Range partitioning on (day, cluster columns, timestamp, first other column) lets Spark
+    split a hot day or a hot location across several tasks; sorting within partitions
+    makes each written file sorted by the cluster columns, so Parquet min/max statistics
+    skip files.  The partition count is explicit so that the writes of many small days
+    are spread over ``num_partitions`` tasks instead of being coalesced into one.
     """
     data = source.withColumn(day_col, utc_date(partition_col))
     rest = [c for c in source.columns if c not in cluster_cols and c != partition_col]
     keys = [day_col, *cluster_cols, partition_col, *rest[:1]]
-    return data.repartitionByRange(*keys).sortWithinPartitions(day_col, *cluster_cols)
+    return data.repartitionByRange(num_partitions, *keys).sortWithinPartitions(day_col, *cluster_cols)
 
 
 def relayout_table(
@@ -130,32 +134,36 @@ def relayout_table(
     cluster_cols: list[str],
     metadata: TableMetadata | None = None,
     day_col: str | None = None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Rewrite table ``source`` as ``target``, partitioned by the UTC day of ``partition_col``.
 
     ``location`` is the folder for the new table's data (a fresh subfolder is used per
     run).  Fails before changing anything when ``source`` and ``target`` name the same
-    table or when the written row count differs from the source.  Returns the new table.
+    table or when the written row count differs from the source.  ``num_partitions``
+    (default: the session's shuffle partitions) is the number of writing tasks.
+    Returns the new table.
     """
     if same_table(spark, source, target):
         raise ValueError(f"target {target!r} must differ from source {source!r}")
     meta = metadata or TableMetadata()
     day_col = day_col or f"{partition_col.split('_')[0]}_day"
     src = spark.table(source)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data_path = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
-    laid_out(src, partition_col, day_col, cluster_cols).write.mode("errorifexists").partitionBy(day_col).parquet(
+    laid_out(src, partition_col, day_col, cluster_cols, n).write.mode("errorifexists").partitionBy(day_col).parquet(
         data_path
     )
 
-    written = spark.read.parquet(data_path).count()
-    expected = src.count()
-    if written != expected:
-        raise RuntimeError(f"re-laid table has {written} rows, source has {expected}; target left unchanged")
-
     schema = src.schema.add(day_col, "date")
     stage = f"{target}__stage_{uuid.uuid4().hex[:8]}"
     _create_table(spark, stage, schema, data_path, day_col, meta, with_defaults=True)
     spark.sql(f"ALTER TABLE {quote_name(stage)} RECOVER PARTITIONS")
+    written = spark.table(stage).count()
+    expected = src.count()
+    if written != expected:
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(stage)}")
+        raise RuntimeError(f"re-laid table has {written} rows, source has {expected}; target left unchanged")
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(target)}")
     spark.sql(f"ALTER TABLE {quote_name(stage)} RENAME TO {quote_name(target)}")
     spark.sql(f"REFRESH TABLE {quote_name(target)}")
