@@ -64,3 +64,8 @@ def read_jdbc(
         numPartitions=slices,
         properties=properties or {},
     )
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10_000) -> None:
+    """Append rows to a database table in batched inserts (each task commits its own rows)."""
+    df.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=properties or {})

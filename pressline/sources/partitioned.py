@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pressline.session import work_dir
 
@@ -52,7 +51,3 @@ def merge_into_partition(
     kept = existing.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
     merged = kept.unionByName(incoming.select(*existing.columns)).checkpoint(eager=True)
     replace_partitions(merged, path, partition_by)
-
-
-def read_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*[F.col(c) for c in columns])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pressline.schemas import ARTICLE_SCHEMA
@@ -30,15 +29,14 @@ def read_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sentiment_lexicon")
 
 
-def dedupe_exact(df: DataFrame) -> DataFrame:
-    """Drop rows that repeat another row in every column."""
-    return df.dropDuplicates()
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
 
-
-def first_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key where rows sharing the key are copies of each other."""
-    return df.dropDuplicates([key])
-
-
-def lit_date(day: str) -> F.Column:
-    return F.lit(day).cast("date")
+    CPU-heavy row work (tokenizing long texts) on a scan of a few large row groups would
+    otherwise run in a few tasks.  Inputs that already come in enough partitions are
+    returned unchanged, so on large data this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -95,3 +95,16 @@ def test_json_arrays_each_file_parses(spark, scratch):
         F.from_json("j", ARTICLE_SCHEMA).alias("r")
     ).select("r.*")
     assert back.exceptAll(arts).count() == 0 and arts.exceptAll(back).count() == 0
+
+
+def test_read_json_with_fixed_schema_round_trips(spark, scratch):
+    from pressline.sources.json_files import infer_json_schema, read_json
+
+    arts = golden_df(spark)
+    json_export.write_json_lines(arts, f"{scratch}/j", 2)
+    back = read_json(spark, f"{scratch}/j")
+    assert back.exceptAll(arts).count() == 0 and arts.exceptAll(back).count() == 0
+    inferred = infer_json_schema(spark, f"{scratch}/j")
+    assert inferred["thread"].dataType["social"].dataType["stumbledupon"].dataType.simpleString() == (
+        "struct<shares:bigint>"
+    )

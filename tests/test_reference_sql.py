@@ -60,7 +60,7 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module", params=["sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def duck(request, data_root):
     folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
