@@ -40,13 +40,13 @@ def streaming_site_shares(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_hourly_site_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "streaming_hourly_site_counts")
     _drain(jobs.start_hourly_site_counts(spark, table_glob(folder, "articles"), f"{out}/result", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/result")
+    return spark.read.parquet(f"{out}/result").select("domain", "window_start", "records")
 
 
 def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "streaming_daily_revenue")
     _drain(jobs.start_daily_revenue(spark, table_glob(folder, "purchases"), f"{out}/result", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/result")
+    return spark.read.parquet(f"{out}/result").select("user_id", "purchase_date", "total_revenue")
 
 
 def streaming_article_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressline.session import work_dir
 
@@ -51,3 +52,33 @@ def merge_into_partition(
     kept = existing.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
     merged = kept.unionByName(incoming.select(*existing.columns)).checkpoint(eager=True)
     replace_partitions(merged, path, partition_by)
+
+
+def merge_changed_rows(
+    spark: SparkSession, path: str, changed: DataFrame, keys: Sequence[str], partition_col: str
+) -> None:
+    """Upsert ``changed`` into the table at ``path`` (partitioned by ``partition_col``) by ``keys``.
+
+    Only the partitions that ``changed`` touches are read and rewritten: their rows with
+    an incoming key are replaced, the others kept.  ``changed`` holds full values, not
+    increments, so applying the same rows twice leaves the same table.
+    """
+    work_dir(spark)
+    touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    try:
+        existing = spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        changed.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return
+    col = F.col(partition_col)
+    in_touched = col.isin([t for t in touched if t is not None])
+    if None in touched:
+        in_touched = in_touched | col.isNull()
+    current = existing.where(in_touched)
+    kept = current.join(changed.select(*keys), list(keys), "left_anti")
+    merged = kept.unionByName(changed.select(*existing.columns)).checkpoint(eager=True)
+    replace_partitions(merged, path, [partition_col])

@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pressline.functions.social import record_shares
+from pressline.functions.times import utc_date
 from pressline.operators.news import published_at
 from pressline.schemas import ARTICLE_SCHEMA, PURCHASES_SCHEMA
-from pressline.sources import raw_lines
+from pressline.sources import partitioned, raw_lines
 
 LINES_SCHEMA = T.StructType(
     [
@@ -48,6 +49,27 @@ def _start_complete(agg: DataFrame, result: str, checkpoint: str, available_now:
     return writer.start()
 
 
+def _merge_result(path: str, keys: list[str], partition_col: str):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        partitioned.merge_changed_rows(batch.sparkSession, path, batch, keys, partition_col)
+
+    return sink
+
+
+def _start_update(
+    agg: DataFrame, result: str, checkpoint: str, available_now: bool, name: str, keys: list[str], partition_col: str
+) -> StreamingQuery:
+    """Run ``agg`` in update mode, merging each batch's changed keys into the result table."""
+    writer = (
+        agg.writeStream.queryName(name)
+        .outputMode("update")
+        .foreachBatch(_merge_result(result, keys, partition_col))
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def mention_counts_stream(articles: DataFrame) -> DataFrame:
     """Running person mention counts (elements, NULL names as one group)."""
     return (
@@ -75,7 +97,12 @@ def hourly_site_counts_stream(articles: DataFrame) -> DataFrame:
         articles.where(ts.isNotNull())
         .groupBy(F.col("thread.site").alias("domain"), F.window(ts, "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("records"))
-        .select("domain", F.col("w.start").alias("window_start"), "records")
+        .select(
+            "domain",
+            F.col("w.start").alias("window_start"),
+            "records",
+            utc_date(F.col("w.start")).alias("window_day"),
+        )
     )
 
 
@@ -99,13 +126,21 @@ def start_site_shares(spark, source, result, checkpoint, available_now=True, max
 
 
 def start_hourly_site_counts(spark, source, result, checkpoint, available_now=True, max_files_per_trigger=None):
+    """Hourly counts merged into a result table partitioned by the window's UTC day."""
     stream = read_stream(spark, source, ARTICLE_SCHEMA, max_files_per_trigger)
-    return _start_complete(hourly_site_counts_stream(stream), result, checkpoint, available_now, "hourly_site_counts")
+    return _start_update(
+        hourly_site_counts_stream(stream), result, checkpoint, available_now, "hourly_site_counts",
+        ["domain", "window_start"], "window_day",
+    )
 
 
 def start_daily_revenue(spark, source, result, checkpoint, available_now=True, max_files_per_trigger=None):
+    """Per-user daily revenue merged into a result table partitioned by purchase date."""
     stream = read_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger)
-    return _start_complete(daily_revenue_stream(stream), result, checkpoint, available_now, "daily_revenue")
+    return _start_update(
+        daily_revenue_stream(stream), result, checkpoint, available_now, "daily_revenue",
+        ["user_id", "purchase_date"], "purchase_date",
+    )
 
 
 def _ingest_batch(table: str, quarantine: str):

@@ -60,3 +60,17 @@ def test_article_ingest_stream_writes_each_line_once(spark, scratch):
     table = spark.read.parquet(f"{scratch}/t")
     assert sorted(r["line_no"] for r in table.select("line_no").collect()) == [1, 2, 3, 4, 5, 6]
     assert [r["line_no"] for r in spark.read.parquet(f"{scratch}/q").collect()] == [99]
+
+
+def test_hourly_counts_take_late_posts_after_restart(spark, scratch):
+    arts = golden_df(spark).withColumn("published", F.lit("2018-01-03T15:20:00+02:00"))
+    late = golden_df(spark).limit(2).withColumn("published", F.lit("2018-01-01T09:59:59Z"))
+    src = f"{scratch}/h"
+    arts.write.parquet(src, mode="append")
+    _drain(jobs.start_hourly_site_counts(spark, src, f"{scratch}/hr", f"{scratch}/hc"))
+    late.write.parquet(src, mode="append")
+    arts.limit(1).write.parquet(src, mode="append")
+    _drain(jobs.start_hourly_site_counts(spark, src, f"{scratch}/hr", f"{scratch}/hc"))
+    got = {(r["domain"], r["window_start"].hour, r["window_start"].day): r["records"]
+           for r in spark.read.parquet(f"{scratch}/hr").collect()}
+    assert got == {("n.com", 13, 3): 4, ("m.com", 13, 3): 2, (None, 13, 3): 1, ("n.com", 9, 1): 2}
