@@ -313,3 +313,56 @@ SELECT a.name AS person_a, b.name AS person_b, count(*) AS articles
 FROM m a JOIN m b ON a.uuid = b.uuid AND a.name < b.name
 GROUP BY 1, 2
 """
+
+# The accepted ISO-8601 forms of `published`, rewritten with an explicit offset and cast.
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(?::(\d{2})(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
+_PUBLISHED_AT = f"""(CASE WHEN regexp_matches(published, '{_ISO}') THEN try_cast(
+  regexp_extract(published, '{_ISO}', 1) || 'T'
+  || coalesce(nullif(regexp_extract(published, '{_ISO}', 2), ''), '00:00') || ':'
+  || coalesce(nullif(regexp_extract(published, '{_ISO}', 3), ''), '00')
+  || regexp_extract(published, '{_ISO}', 4)
+  || CASE WHEN regexp_extract(published, '{_ISO}', 5) IN ('', 'Z') THEN '+00:00'
+          ELSE regexp_extract(published, '{_ISO}', 5) END
+  AS TIMESTAMPTZ) END)"""
+
+FLATTEN_ARTICLES_SQL = f"""
+SELECT thread.url AS url, thread.site AS domain, author, title,
+       thread.social.facebook.comments AS facebook_comments, thread.social.facebook.likes AS facebook_likes,
+       thread.social.facebook.shares AS facebook_shares, thread.social.gplus.shares AS gplus_shares,
+       thread.social.linkedin.shares AS linkedin_shares, thread.social.pinterest.shares AS pinterest_shares,
+       thread.social.stumbledupon.shares AS stumbledupon_shares, thread.social.vk.shares AS vk_shares,
+       text, {_PUBLISHED_AT} AS published_at
+FROM articles
+"""
+
+ARTICLE_LINKS_SQL = f"""
+SELECT thread.url AS url, thread.site AS domain, try_cast(thread.performance_score AS INTEGER) AS performance_score,
+       author, title, unnest(external_links) AS external_link, text, {_PUBLISHED_AT} AS published_at
+FROM articles
+"""
+
+SITE_DAILY_ARTICLE_COUNTS_SQL = f"""
+SELECT thread.site AS domain, CAST(timezone('UTC', {_PUBLISHED_AT}) AS DATE) AS day, count(*) AS records,
+       count(DISTINCT uuid) AS articles
+FROM articles GROUP BY 1, 2
+"""
+
+UNPARSED_PUBLISHED_DATES_SQL = f"""
+SELECT uuid, published FROM articles WHERE published IS NOT NULL AND {_PUBLISHED_AT} IS NULL
+"""
+
+TEXT_POLARITY_SQL = r"""
+WITH lex AS (SELECT lower(trim(word)) AS w, max(polarity) AS p FROM sentiment_lexicon GROUP BY 1),
+t AS (SELECT row_number() OVER () AS rid, uuid, regexp_extract_all(lower(text), '\p{L}+') AS toks FROM articles),
+u AS (SELECT rid, unnest(toks) AS tok, unnest(range(1, len(toks) + 1)) AS i, toks FROM t),
+h AS (
+  SELECT rid,
+         CASE WHEN toks[i - 1] = 'very' THEN least(1.0, greatest(-1.0, p * 1.5)) ELSE p END AS v,
+         coalesce(toks[i - 1] IN ('not', 'no', 'never'), false)
+           OR (coalesce(toks[i - 1] = 'very', false) AND coalesce(toks[i - 2] IN ('not', 'no', 'never'), false))
+           AS neg
+  FROM u JOIN lex ON u.tok = lex.w
+)
+SELECT t.uuid, coalesce(s.score, 0.0) AS text_score
+FROM t LEFT JOIN (SELECT rid, avg(CASE WHEN neg THEN v * -0.5 ELSE v END) AS score FROM h GROUP BY 1) s USING (rid)
+"""

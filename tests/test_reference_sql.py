@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from pressline.plans import layout, news, revenue
+from pressline.plans import ingest, layout, news, revenue
 
 CASES = [
     (news.person_mention_counts, news.PERSON_MENTION_COUNTS_SQL),
@@ -24,6 +24,10 @@ CASES = [
     (news.author_article_counts, news.AUTHOR_ARTICLE_COUNTS_SQL),
     (news.thread_post_counts, news.THREAD_POST_COUNTS_SQL),
     (news.person_cooccurrence_pairs, news.PERSON_COOCCURRENCE_PAIRS_SQL),
+    (news.flatten_articles, news.FLATTEN_ARTICLES_SQL),
+    (news.article_links, news.ARTICLE_LINKS_SQL),
+    (news.site_daily_article_counts, news.SITE_DAILY_ARTICLE_COUNTS_SQL),
+    (news.text_polarity, news.TEXT_POLARITY_SQL),
     (revenue.daily_revenue, revenue.DAILY_REVENUE_SQL),
     (revenue.daily_revenue_shard, revenue.DAILY_REVENUE_SHARD_SQL),
     (revenue.user_key_shards, revenue.USER_KEY_SHARDS_SQL),
@@ -40,6 +44,7 @@ CASES = [
     (revenue.rolling_7day_revenue, revenue.ROLLING_7DAY_REVENUE_SQL),
     (revenue.top_spenders_per_day, revenue.TOP_SPENDERS_PER_DAY_SQL),
     (revenue.users_without_purchases, revenue.USERS_WITHOUT_PURCHASES_SQL),
+    (ingest.unparsed_published_dates, news.UNPARSED_PUBLISHED_DATES_SQL),
     (layout.relayout_column_definitions, layout.RELAYOUT_COLUMN_DEFINITIONS_SQL),
     (layout.relayout_table_options, layout.RELAYOUT_TABLE_OPTIONS_SQL),
     (layout.daily_location_volume, layout.DAILY_LOCATION_VOLUME_SQL),
