@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pressline.functions.times import utc_date
 
@@ -155,7 +156,7 @@ def relayout_table(
         data_path
     )
 
-    schema = src.schema.add(day_col, "date")
+    schema = T.StructType([*src.schema.fields, T.StructField(day_col, T.DateType())])
     stage = f"{target}__stage_{uuid.uuid4().hex[:8]}"
     _create_table(spark, stage, schema, data_path, day_col, meta, with_defaults=True)
     spark.sql(f"ALTER TABLE {quote_name(stage)} RECOVER PARTITIONS")

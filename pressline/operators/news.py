@@ -110,6 +110,10 @@ def crawl_rank_key() -> Column:
 def current_articles(articles: DataFrame) -> DataFrame:
     """One current record per uuid: the latest crawl; ties by url, then text, NULL first.
 
+    Rows still tied after that go to the smallest remaining record, compared field by
+    field in the feed's field order (author first), so the choice never depends on the
+    order rows arrive in.
+
     A single ``min(struct)`` aggregate keeps the choice exact and lets the partial
     aggregate shrink a much re-crawled uuid before the shuffle, instead of sorting all of
     its rows in one window task.

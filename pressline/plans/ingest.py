@@ -112,7 +112,8 @@ def stage_articles_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The staged copy of the articles read back: flat record columns plus ``published_date``."""
     out = run_dir(spark, "stage_articles_by_day")
     stage_by_day(read_articles(spark, folder), out)
-    staged = spark.read.schema(ARTICLE_SCHEMA.add("published_date", "date")).parquet(out)
+    staged_schema = T.StructType([*ARTICLE_SCHEMA.fields, T.StructField("published_date", T.DateType())])
+    staged = spark.read.schema(staged_schema).parquet(out)
     return staged.select(*record_columns(), "published_date")
 
 

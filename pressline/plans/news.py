@@ -366,3 +366,108 @@ h AS (
 SELECT t.uuid, coalesce(s.score, 0.0) AS text_score
 FROM t LEFT JOIN (SELECT rid, avg(CASE WHEN neg THEN v * -0.5 ELSE v END) AS score FROM h GROUP BY 1) s USING (rid)
 """
+
+_CRAWLED_AT = _PUBLISHED_AT.replace("published", "crawled")
+
+_THREAD_SCALARS = [
+    "uuid", "url", "site", "site_full", "site_section", "section_title", "site_type", "country", "title",
+    "title_full", "main_image", "published", "domain_rank", "participants_count", "replies_count",
+    "performance_score", "spam_score",
+]
+_SOCIAL_LEAVES = [
+    ("facebook", "comments"), ("facebook", "likes"), ("facebook", "shares"), ("gplus", "shares"),
+    ("linkedin", "shares"), ("pinterest", "shares"), ("stumbledupon", "shares"), ("vk", "shares"),
+]
+_RECORD_COLUMNS = ", ".join(
+    ["uuid", "url", "author", "title", "text", "language", "published", "crawled", "ord_in_thread",
+     '"highlightText" AS highlight_text', '"highlightTitle" AS highlight_title']
+    + [f"thread.{f} AS thread_{f}" for f in _THREAD_SCALARS]
+    + [f"thread.social.{n}.{leaf} AS {n}_{leaf}" for n, leaf in _SOCIAL_LEAVES]
+)
+
+_CURRENT = f"""(SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY {_CRAWLED_AT} DESC NULLS LAST, url ASC NULLS FIRST,
+                                text ASC NULLS FIRST, author ASC NULLS FIRST, crawled ASC NULLS FIRST) AS rn
+  FROM articles) WHERE rn = 1)"""
+
+DEDUPE_ARTICLES_SQL = f"SELECT {_RECORD_COLUMNS} FROM {_CURRENT}"
+
+SITE_SOCIAL_TOTALS_SQL = f"""
+SELECT thread.site AS domain, count(*) AS articles,
+       CAST(sum(coalesce(thread.social.facebook.shares, 0)) AS BIGINT) AS facebook,
+       CAST(sum(coalesce(thread.social.gplus.shares, 0)) AS BIGINT) AS gplus,
+       CAST(sum(coalesce(thread.social.linkedin.shares, 0)) AS BIGINT) AS linkedin,
+       CAST(sum(coalesce(thread.social.pinterest.shares, 0)) AS BIGINT) AS pinterest,
+       CAST(sum(coalesce(thread.social.stumbledupon.shares, 0)) AS BIGINT) AS stumbledupon,
+       CAST(sum(coalesce(thread.social.vk.shares, 0)) AS BIGINT) AS vk,
+       CAST(sum({_SHARES}) AS BIGINT) AS total_shares
+FROM {_CURRENT} GROUP BY 1
+"""
+
+# Entity and text scores side by side for every articles row (row id ``rid``).
+_SCORED = r"""
+lex AS (SELECT lower(trim(word)) AS w, max(polarity) AS p FROM sentiment_lexicon GROUP BY 1),
+a AS (SELECT row_number() OVER () AS rid, * FROM articles),
+t AS (SELECT rid, regexp_extract_all(lower(text), '\p{L}+') AS toks FROM a),
+u AS (SELECT rid, unnest(toks) AS tok, unnest(range(1, len(toks) + 1)) AS i, toks FROM t),
+h AS (
+  SELECT rid,
+         CASE WHEN toks[i - 1] = 'very' THEN least(1.0, greatest(-1.0, p * 1.5)) ELSE p END AS v,
+         coalesce(toks[i - 1] IN ('not', 'no', 'never'), false)
+           OR (coalesce(toks[i - 1] = 'very', false) AND coalesce(toks[i - 2] IN ('not', 'no', 'never'), false))
+           AS neg
+  FROM u JOIN lex ON u.tok = lex.w
+),
+ts AS (SELECT rid, avg(CASE WHEN neg THEN v * -0.5 ELSE v END) AS score FROM h GROUP BY 1),
+scored AS (
+  SELECT a.*, ENTITY AS entity_score, coalesce(ts.score, 0.0) AS text_score
+  FROM a LEFT JOIN ts USING (rid)
+)
+""".replace(
+    "ENTITY",
+    "(" + " + ".join(_CLASS.format(l=f"entities.{c}") for c in ("persons", "locations", "organizations")) + ") / 3.0",
+)
+
+ARTICLE_SENTIMENT_SQL = f"""
+WITH {_SCORED}
+SELECT thread.url AS url, (entity_score + text_score) / 2 AS sentiment_score FROM scored
+"""
+
+TOP_ARTICLE_SENTIMENT_SQL = f"""
+WITH {_SCORED}
+SELECT CAST(row_number() OVER (ORDER BY s DESC, url ASC NULLS FIRST) AS INTEGER) AS rank, url, s AS sentiment_score
+FROM (SELECT thread.url AS url, (entity_score + text_score) / 2 AS s FROM scored)
+ORDER BY s DESC, url ASC NULLS FIRST LIMIT 10
+"""
+
+SENTIMENT_BY_LANGUAGE_SQL = f"""
+WITH {_SCORED}
+SELECT language, count(*) AS records, avg(entity_score) AS mean_entity_score, avg(text_score) AS mean_text_score
+FROM scored GROUP BY 1
+"""
+
+SITE_DAILY_SENTIMENT_SQL = f"""
+WITH {_SCORED},
+cur AS (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY {_CRAWLED_AT} DESC NULLS LAST, text_score DESC) AS rn
+  FROM scored
+)
+SELECT thread.site AS domain, CAST(timezone('UTC', {_PUBLISHED_AT}) AS DATE) AS day, count(*) AS articles,
+       avg((entity_score + text_score) / 2) AS mean_sentiment
+FROM cur WHERE rn = 1 GROUP BY 1, 2
+"""
+
+STAGE_ARTICLES_BY_DAY_SQL = f"""
+SELECT {_RECORD_COLUMNS}, CAST(timezone('UTC', {_PUBLISHED_AT}) AS DATE) AS published_date FROM articles
+"""
+
+STREAMING_SITE_SHARES_SQL = f"""
+SELECT thread.site AS domain, count(*) AS records, CAST(sum({_SHARES}) AS BIGINT) AS total_shares
+FROM articles GROUP BY 1
+"""
+
+STREAMING_HOURLY_SITE_COUNTS_SQL = f"""
+SELECT thread.site AS domain, date_trunc('hour', timezone('UTC', {_PUBLISHED_AT})) AS window_start,
+       count(*) AS records
+FROM articles WHERE {_PUBLISHED_AT} IS NOT NULL GROUP BY 1, 2
+"""

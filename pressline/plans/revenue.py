@@ -330,3 +330,8 @@ SELECT user_id, total_revenue, revenue_date FROM revenue_history
 UNION ALL
 SELECT * FROM ({DAILY_REVENUE_SQL}) WHERE user_id >= 0 AND user_id < 10000
 """
+
+STREAMING_DAILY_REVENUE_SQL = f"""
+SELECT user_id, purchase_date, CAST(coalesce(sum(value), 0) AS BIGINT) AS total_revenue
+FROM {_COUNTED} GROUP BY 1, 2
+"""

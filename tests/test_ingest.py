@@ -1,6 +1,7 @@
 """Raw-line validation, quarantine law, schema inference, drift and JSON export round trips."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,12 @@ def test_read_json_with_fixed_schema_round_trips(spark, scratch):
     assert inferred["thread"].dataType["social"].dataType["stumbledupon"].dataType.simpleString() == (
         "struct<shares:bigint>"
     )
+
+
+def test_staging_leaves_the_article_schema_alone(spark, scratch):
+    from pressline.schemas import ARTICLE_FIELDS
+
+    before = list(ARTICLE_SCHEMA.fieldNames())
+    ingest.stage_by_day(golden_df(spark), f"{scratch}/s")
+    ingest.stage_articles_by_day(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001").count()
+    assert ARTICLE_SCHEMA.fieldNames() == before == ARTICLE_FIELDS

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from pressline.plans import ingest, layout, news, revenue
+from pressline.plans import ingest, layout, news, revenue, streams
 
 CASES = [
     (news.person_mention_counts, news.PERSON_MENTION_COUNTS_SQL),
@@ -28,6 +28,17 @@ CASES = [
     (news.article_links, news.ARTICLE_LINKS_SQL),
     (news.site_daily_article_counts, news.SITE_DAILY_ARTICLE_COUNTS_SQL),
     (news.text_polarity, news.TEXT_POLARITY_SQL),
+    (news.dedupe_articles, news.DEDUPE_ARTICLES_SQL),
+    (news.site_social_totals, news.SITE_SOCIAL_TOTALS_SQL),
+    (news.article_sentiment, news.ARTICLE_SENTIMENT_SQL),
+    (news.top_article_sentiment, news.TOP_ARTICLE_SENTIMENT_SQL),
+    (news.sentiment_by_language, news.SENTIMENT_BY_LANGUAGE_SQL),
+    (news.site_daily_sentiment, news.SITE_DAILY_SENTIMENT_SQL),
+    (ingest.stage_articles_by_day, news.STAGE_ARTICLES_BY_DAY_SQL),
+    (streams.streaming_mention_counts, news.PERSON_MENTION_COUNTS_SQL),
+    (streams.streaming_site_shares, news.STREAMING_SITE_SHARES_SQL),
+    (streams.streaming_hourly_site_counts, news.STREAMING_HOURLY_SITE_COUNTS_SQL),
+    (streams.streaming_daily_revenue, revenue.STREAMING_DAILY_REVENUE_SQL),
     (revenue.daily_revenue, revenue.DAILY_REVENUE_SQL),
     (revenue.daily_revenue_shard, revenue.DAILY_REVENUE_SHARD_SQL),
     (revenue.user_key_shards, revenue.USER_KEY_SHARDS_SQL),
