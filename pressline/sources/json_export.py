@@ -6,13 +6,19 @@ parse back to the same rows.  A re-run replaces the output folder.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The array bracketing runs in Python workers; shipping this module's functions by value
+# means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 

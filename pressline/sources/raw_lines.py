@@ -14,15 +14,21 @@ JVM's lenient JSON readers accept, so the check runs in Arrow batches through
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pressline.schemas import ARTICLE_SCHEMA
 
+# The validator runs in Python workers; shipping this module's functions by value means
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VALID = "valid"
 MALFORMED = "malformed"
 TYPE_MISMATCH = "type_mismatch"
