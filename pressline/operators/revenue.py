@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pressline.operators.links import distinct_per_group
+
 DEFAULT_DAY = "2024-01-15"
 DEFAULT_KEY_SPACE = 10_000
 
@@ -224,8 +226,11 @@ def purchase_value_quantiles(purchases: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-def approx_daily_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct buyers per purchase day."""
-    return purchases.groupBy("purchase_date").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers_estimate")
-    )
+def approx_daily_buyers(purchases: DataFrame) -> DataFrame:
+    """Distinct buyers per purchase day.
+
+    A day can have few buyers, where one HyperLogLog register collision already exceeds
+    a 5% error, so the count is exact: distinct (day, user) pairs first, then a count
+    per day, both with partial aggregation before their shuffles.
+    """
+    return distinct_per_group(purchases, "purchase_date", "user_id", "buyers_estimate")

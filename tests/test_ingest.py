@@ -118,3 +118,41 @@ def test_staging_leaves_the_article_schema_alone(spark, scratch):
     ingest.stage_by_day(golden_df(spark), f"{scratch}/s")
     ingest.stage_articles_by_day(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001").count()
     assert ARTICLE_SCHEMA.fieldNames() == before == ARTICLE_FIELDS
+
+
+def _expected_record(obj):
+    """Flat record columns of a parsed JSON article, computed in plain Python."""
+    def get(d, *path):
+        for p in path:
+            if not isinstance(d, dict):
+                return None
+            d = d.get(p)
+        return d
+
+    def num(v):
+        return None if v is None else float(v)
+
+    thread_fields = ["uuid", "url", "site", "site_full", "site_section", "section_title", "site_type", "country",
+                     "title", "title_full", "main_image", "published", "domain_rank", "participants_count",
+                     "replies_count", "performance_score"]
+    row = [get(obj, k) for k in ["uuid", "url", "author", "title", "text", "language", "published", "crawled",
+                                  "ord_in_thread", "highlightText", "highlightTitle"]]
+    row += [get(obj, "thread", f) for f in thread_fields] + [num(get(obj, "thread", "spam_score"))]
+    row += [get(obj, "thread", "social", n, leaf) for n, leaf in [
+        ("facebook", "comments"), ("facebook", "likes"), ("facebook", "shares"), ("gplus", "shares"),
+        ("linkedin", "shares"), ("pinterest", "shares"), ("stumbledupon", "shares"), ("vk", "shares")]]
+    return tuple(row)
+
+
+def test_ingested_values_equal_a_plain_python_parse(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in ingest.ingest_article_lines(spark, folder).collect()}
+    lines = ingest._lines(spark, folder).collect()
+    expected = {}
+    for r in lines:
+        status, _ = raw_lines.check_line(r["line"])
+        if status == raw_lines.VALID:
+            expected[(r["source_file"], r["line_no"])] = _expected_record(json.loads(r["line"]))
+    assert got.keys() == expected.keys()
+    for key, row in expected.items():
+        assert got[key] == row
