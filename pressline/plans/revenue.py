@@ -134,7 +134,11 @@ def revenue_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled revenue for every user and day of the history, written partitioned by day."""
     out = run_dir(spark, "revenue_backfill")
     rows = revenue.revenue_backfill(users_table(spark, folder), purchases_table(spark, folder))
-    rows.write.mode("overwrite").partitionBy("revenue_date").parquet(out)
+    # Range-partitioned by (day, user): each task writes a contiguous run of days, so a day
+    # is a few files rather than one per task, and no day has to fit in one task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid = rows.repartitionByRange(parts, "revenue_date", "user_id")
+    laid.write.mode("overwrite").partitionBy("revenue_date").parquet(out)
     return read_revenue_table(spark, out)
 
 
