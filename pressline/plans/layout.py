@@ -120,6 +120,14 @@ SELECT *, CAST(timezone('UTC', brew_date) AS DATE) AS brew_day FROM brew_batches
 WHERE CAST(timezone('UTC', brew_date) AS DATE) = DATE '2023-06-15'
 """
 
+RELAYOUT_VERIFY_SQL = """
+SELECT count(*) AS source_rows, count(*) AS target_rows, CAST(0 AS BIGINT) AS missing_rows,
+       CAST(0 AS BIGINT) AS extra_rows,
+       count(DISTINCT CAST(timezone('UTC', brew_date) AS DATE))
+         + max(CASE WHEN brew_date IS NULL THEN 1 ELSE 0 END) AS partitions
+FROM brew_batches
+"""
+
 RELAYOUT_BREW_BATCHES_SQL = """
 SELECT *, CAST(timezone('UTC', brew_date) AS DATE) AS brew_day FROM brew_batches
 """

@@ -239,6 +239,12 @@ r AS (SELECT *, row_number() OVER (PARTITION BY surname ORDER BY total DESC, per
 SELECT person, CAST(total AS BIGINT) AS total_mentions FROM r WHERE rn = 1
 """
 
+TOP_MERGED_MENTIONS_SQL = f"""
+WITH m AS ({MERGED_MENTION_COUNTS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total_mentions DESC, person DESC) AS INTEGER) AS rank, person, total_mentions
+FROM m ORDER BY total_mentions DESC, person DESC LIMIT 20
+"""
+
 UNIQUE_AUTHOR_COUNT_SQL = """
 SELECT CAST(count(DISTINCT author) + coalesce(max(CASE WHEN author IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)
        AS unique_authors

@@ -15,6 +15,7 @@ CASES = [
     (news.organization_mention_counts, news.ORGANIZATION_MENTION_COUNTS_SQL),
     (news.top_mentioned_persons, news.TOP_MENTIONED_PERSONS_SQL),
     (news.merged_mention_counts, news.MERGED_MENTION_COUNTS_SQL),
+    (news.top_merged_mentions, news.TOP_MERGED_MENTIONS_SQL),
     (news.unique_author_count, news.UNIQUE_AUTHOR_COUNT_SQL),
     (news.article_shares_sum, news.ARTICLE_SHARES_SUM_SQL),
     (news.article_shares_count, news.ARTICLE_SHARES_COUNT_SQL),
@@ -61,6 +62,7 @@ CASES = [
     (layout.daily_location_volume, layout.DAILY_LOCATION_VOLUME_SQL),
     (layout.brew_batches_for_day, layout.BREW_BATCHES_FOR_DAY_SQL),
     (layout.relayout_brew_batches, layout.RELAYOUT_BREW_BATCHES_SQL),
+    (layout.relayout_verify, layout.RELAYOUT_VERIFY_SQL),
 ]
 
 
