@@ -6,13 +6,14 @@ read back, so the result is what a later reader of the table sees.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import uuid
-
 from pressline.functions.records import record_columns
 from pressline.functions.times import parse_instant, utc_date
 from pressline.operators.news import LONG_MAX, current_articles, published_at
@@ -34,13 +35,22 @@ def flat_ingested(records: DataFrame) -> DataFrame:
     return records.select(*LINE_KEY, *record_columns())
 
 
+def _rows_in(spark: SparkSession, path: str) -> int:
+    """Rows of the Parquet table at ``path``; 0 when it does not exist yet."""
+    try:
+        return spark.read.parquet(path).count()
+    except AnalysisException:
+        return 0
+
+
 def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Validate raw lines, append valid records to ``table`` and invalid lines to ``quarantine``.
 
     The lines are classified once (kept in memory and on disk for the two writes).  After
-    writing, the valid and quarantined counts must add up to the input count.
-    Returns the written article records.
+    writing, the rows added to the two tables must add up to the input lines.
+    Returns the article table.
     """
+    before = _rows_in(spark, table) + _rows_in(spark, quarantine)
     classified = raw_lines.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         raw_lines.parse_records(classified).write.mode("append").parquet(table)
@@ -48,11 +58,10 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine:
         total = classified.count()
     finally:
         classified.unpersist()
-    stored = spark.read.parquet(table)
-    held = spark.read.parquet(quarantine)
-    if stored.count() + held.count() != total:
+    added = _rows_in(spark, table) + _rows_in(spark, quarantine) - before
+    if added != total:
         raise RuntimeError("valid plus quarantined lines do not add up to the input lines")
-    return stored
+    return spark.read.parquet(table)
 
 
 def ingest_article_lines(spark: SparkSession, folder: str) -> DataFrame:

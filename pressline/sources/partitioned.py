@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +70,7 @@ def merge_changed_rows(
         return
     try:
         existing = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    except AnalysisException:
         changed.write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return
     col = F.col(partition_col)

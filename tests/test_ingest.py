@@ -156,3 +156,10 @@ def test_ingested_values_equal_a_plain_python_parse(spark, data_root):
     assert got.keys() == expected.keys()
     for key, row in expected.items():
         assert got[key] == row
+
+
+def test_ingest_appends_to_existing_tables(spark, scratch):
+    rows = [json.dumps(a) for a in GOLDEN] + ["{"]
+    for _ in range(2):
+        stored = ingest.ingest_lines(spark, _lines(spark, rows), f"{scratch}/t", f"{scratch}/q")
+    assert stored.count() == 12 and spark.read.parquet(f"{scratch}/q").count() == 2
