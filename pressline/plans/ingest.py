@@ -90,12 +90,12 @@ def infer_schema(spark: SparkSession, lines: DataFrame, workdir: str) -> tuple[T
     classified = raw_lines.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         objects = classified.where(F.col("status") != raw_lines.MALFORMED).select(F.col("line").alias("value"))
-        objects.write.mode("overwrite").text(f"{workdir}/object_lines")
+        objects.write.mode("errorifexists").text(f"{workdir}/object_lines")
         has_other = classified.where(F.col("status") == raw_lines.MALFORMED).limit(1).count() > 0
     finally:
         classified.unpersist()
     inferred = spark.read.option("samplingRatio", "1.0").json(f"{workdir}/object_lines").schema
-    spark.createDataFrame([(inferred.json(),)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(inferred.json(),)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{workdir}/schema"
     )
     return inferred, has_other
@@ -111,15 +111,18 @@ def infer_article_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_by_day(articles: DataFrame, path: str) -> None:
-    """Write the nested records partitioned by UTC publication date (NULL in its own partition)."""
-    articles.withColumn("published_date", utc_date(published_at())).write.mode("overwrite").partitionBy(
+    """Write the nested records partitioned by UTC publication date (NULL in its own partition).
+
+    ``path`` must not exist yet; a re-run stages into a new folder instead of appending.
+    """
+    articles.withColumn("published_date", utc_date(published_at())).write.mode("errorifexists").partitionBy(
         "published_date"
     ).parquet(path)
 
 
 def stage_articles_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The staged copy of the articles read back: flat record columns plus ``published_date``."""
-    out = run_dir(spark, "stage_articles_by_day")
+    out = run_dir(spark, "stage_articles_by_day") + "/articles"
     stage_by_day(read_articles(spark, folder), out)
     staged_schema = T.StructType([*ARTICLE_SCHEMA.fields, T.StructField("published_date", T.DateType())])
     staged = spark.read.schema(staged_schema).parquet(out)
@@ -128,21 +131,21 @@ def stage_articles_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def unparsed_published_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Records with an unreadable ``published``, written to a quarantine table and read back."""
-    out = run_dir(spark, "unparsed_published_dates")
-    flagged_dates(read_articles(spark, folder)).write.mode("overwrite").parquet(out)
+    out = run_dir(spark, "unparsed_published_dates") + "/quarantine"
+    flagged_dates(read_articles(spark, folder)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def export_articles_json_lines(spark: SparkSession, folder: str, num_files: int = 8) -> DataFrame:
     """The written JSON lines of every article row."""
-    out = run_dir(spark, "export_articles_json_lines")
+    out = run_dir(spark, "export_articles_json_lines") + "/export"
     json_export.write_json_lines(read_articles(spark, folder), out, num_files)
     return spark.read.text(out).select(F.col("value").alias("json"))
 
 
 def export_articles_json_arrays(spark: SparkSession, folder: str, num_files: int = 8) -> DataFrame:
     """One row per written JSON array file: its number of records and its content."""
-    out = run_dir(spark, "export_articles_json_arrays")
+    out = run_dir(spark, "export_articles_json_arrays") + "/export"
     json_export.write_json_arrays(read_articles(spark, folder), out, num_files)
     return json_export.read_json_array_files(spark, out)
 

@@ -1,13 +1,15 @@
 """Revenue jobs over ``shop_users``, ``purchases`` and ``revenue_history`` in a data folder.
 
-The jobs that maintain the revenue table take the table's folder as an argument: a
-Parquet table partitioned by ``revenue_date`` (and by ``shard`` for the fanned-out run).
+The jobs that maintain the revenue table take its catalog name: an external Parquet
+table partitioned by ``revenue_date`` (and by ``shard`` for the fanned-out run), see
+``create_revenue_table``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pressline.operators import generate, revenue
 from pressline.operators.revenue import DEFAULT_DAY, DEFAULT_KEY_SPACE
@@ -68,31 +70,36 @@ def parallel_key_range_read(
     return read_key_range_slices(users_table(spark, folder), "user_id", lower, upper, slices)
 
 
-def read_revenue_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*REVENUE_COLUMNS)
+def read_revenue_table(spark: SparkSession, table: str) -> DataFrame:
+    return spark.table(table).select(*REVENUE_COLUMNS)
+
+
+def create_revenue_table(spark: SparkSession, table: str, location: str, by_shard: bool = False) -> None:
+    """Create the revenue table (partitioned by day, and by shard for fanned-out runs)."""
+    schema = REVENUE_SCHEMA
+    parts = ["revenue_date"]
+    if by_shard:
+        schema = T.StructType([*REVENUE_SCHEMA.fields, T.StructField("shard", T.IntegerType())])
+        parts = ["revenue_date", "shard"]
+    partitioned.create_table(spark, table, schema, location, parts)
 
 
 def append_daily_revenue_to(spark: SparkSession, folder: str, table: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Append ``day``'s revenue rows to the revenue table at ``table`` in one commit."""
-    partitioned.append(daily_revenue(spark, folder, day), table, ["revenue_date"])
+    """Append ``day``'s revenue rows to revenue table ``table`` in one commit."""
+    partitioned.append(spark, table, daily_revenue(spark, folder, day))
     return read_revenue_table(spark, table)
 
 
 def replace_revenue_day_in(spark: SparkSession, folder: str, table: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Write ``day``'s revenue by replacing only that day's partition; safe to re-run."""
-    partitioned.replace_partitions(daily_revenue(spark, folder, day), table, ["revenue_date"])
+    """Write ``day``'s revenue as the whole of that day's partition; safe to re-run."""
+    partitioned.replace_partitions(spark, table, daily_revenue(spark, folder, day), ["revenue_date"])
     return read_revenue_table(spark, table)
 
 
 def upsert_daily_revenue_into(spark: SparkSession, folder: str, table: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Merge ``day``'s revenue into the table by (user_id, revenue_date)."""
-    partitioned.merge_into_partition(
-        spark,
-        table,
-        daily_revenue(spark, folder, day),
-        ["user_id", "revenue_date"],
-        F.col("revenue_date") == F.lit(day).cast("date"),
-        ["revenue_date"],
+    partitioned.merge_by_key(
+        spark, table, daily_revenue(spark, folder, day), ["user_id", "revenue_date"], ["revenue_date"]
     )
     return read_revenue_table(spark, table)
 
@@ -106,14 +113,14 @@ def run_revenue_shard(
     day: str = DEFAULT_DAY,
     key_space: int = DEFAULT_KEY_SPACE,
 ) -> None:
-    """One task of the fanned-out job: its shard's totals replace its own (day, shard) partition.
+    """One task of the fanned-out job: its shard's totals become its own (day, shard) partition.
 
     The task reads only its key range, and a re-run replaces the rows it wrote before.
     """
     rows = revenue.daily_revenue_shard(
         users_table(spark, folder), purchases_table(spark, folder), index, count, day, key_space
     ).withColumn("shard", F.lit(index))
-    partitioned.replace_partitions(rows, table, ["revenue_date", "shard"])
+    partitioned.replace_partitions(spark, table, rows, ["revenue_date", "shard"])
 
 
 def daily_revenue_run_into(
@@ -124,7 +131,11 @@ def daily_revenue_run_into(
     count: int = 3,
     key_space: int = DEFAULT_KEY_SPACE,
 ) -> DataFrame:
-    """The whole daily job: all ``count`` shard tasks, then the revenue table read back."""
+    """The whole daily job: all ``count`` shard tasks, then the revenue table read back.
+
+    ``table`` is partitioned by day and shard; rows written by other means carry a shard
+    outside ``0 .. count-1`` (such as -1), so no task ever replaces them.
+    """
     for index in range(count):
         run_revenue_shard(spark, folder, table, index, count, day, key_space)
     return read_revenue_table(spark, table)
@@ -132,36 +143,35 @@ def daily_revenue_run_into(
 
 def revenue_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled revenue for every user and day of the history, written partitioned by day."""
-    out = run_dir(spark, "revenue_backfill")
+    out = run_dir(spark, "revenue_backfill") + "/revenue"
     rows = revenue.revenue_backfill(users_table(spark, folder), purchases_table(spark, folder))
     # Range-partitioned by (day, user): each task writes a contiguous run of days, so a day
     # is a few files rather than one per task, and no day has to fit in one task.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = rows.repartitionByRange(parts, "revenue_date", "user_id")
-    laid.write.mode("overwrite").partitionBy("revenue_date").parquet(out)
-    return read_revenue_table(spark, out)
+    laid.write.mode("errorifexists").partitionBy("revenue_date").parquet(out)
+    return spark.read.parquet(out).select(*REVENUE_COLUMNS)
 
 
 def generate_users(spark: SparkSession, folder: str, n: int = 10_000) -> DataFrame:
     """Generated users appended to a fresh users table, read back."""
-    out = run_dir(spark, "generate_users")
-    partitioned.append(generate.generate_users(spark, n), out, [])
+    out = run_dir(spark, "generate_users") + "/users"
+    generate.generate_users(spark, n).write.mode("append").parquet(out)
     return spark.read.schema(USERS_SCHEMA).parquet(out)
 
 
 def generate_purchases(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, seed: int = 42) -> DataFrame:
     """One day of generated purchases for every user, appended to a fresh purchases table."""
-    out = run_dir(spark, "generate_purchases")
-    partitioned.append(generate.generate_purchases(users_table(spark, folder), day, seed), out, [])
+    out = run_dir(spark, "generate_purchases") + "/purchases"
+    generate.generate_purchases(users_table(spark, folder), day, seed).write.mode("append").parquet(out)
     return spark.read.schema(PURCHASES_SCHEMA).parquet(out)
 
 
 def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases of unknown users, written to a quarantine table and read back."""
-    out = run_dir(spark, "orphan_purchases")
-    revenue.orphan_purchases(users_table(spark, folder), purchases_table(spark, folder)).write.mode(
-        "overwrite"
-    ).parquet(out)
+    out = run_dir(spark, "orphan_purchases") + "/quarantine"
+    orphans = revenue.orphan_purchases(users_table(spark, folder), purchases_table(spark, folder))
+    orphans.write.mode("errorifexists").parquet(out)
     return spark.read.schema(PURCHASES_SCHEMA).parquet(out)
 
 
@@ -312,13 +322,13 @@ SELECT user_id FROM {_KNOWN} u WHERE NOT EXISTS (SELECT 1 FROM purchases p WHERE
 APPEND_DAILY_REVENUE_SQL = f"""
 SELECT user_id, total_revenue, revenue_date FROM revenue_history
 UNION ALL
-{DAILY_REVENUE_SQL}
+SELECT * FROM ({DAILY_REVENUE_SQL})
 """
 
 REPLACE_REVENUE_DAY_SQL = f"""
 SELECT user_id, total_revenue, revenue_date FROM revenue_history WHERE revenue_date <> DATE '2024-01-15'
 UNION ALL
-{DAILY_REVENUE_SQL}
+SELECT * FROM ({DAILY_REVENUE_SQL})
 """
 
 UPSERT_DAILY_REVENUE_SQL = f"""

@@ -1,7 +1,8 @@
 """Exporting records as JSON files: compact JSON lines, or one indented JSON array per file.
 
 Both exports write every field with nested names kept and NULL fields as ``null``, and
-parse back to the same rows.  A re-run replaces the output folder.
+parse back to the same rows.  The output folder must not exist yet: a run never appends
+to, and never deletes, an earlier export; a re-run writes a new folder.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def write_json_lines(df: DataFrame, path: str, num_files: int = 8) -> None:
     """One compact JSON object per line, in at most ``num_files`` non-empty files."""
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
-    df.repartition(num_files).write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
+    df.repartition(num_files).write.mode("errorifexists").options(**_JSON_OPTIONS).json(path)
 
 
 def _bracket_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,7 +62,7 @@ def write_json_arrays(df: DataFrame, path: str, num_files: int = 8) -> None:
     lines = objs.repartition(num_files).mapInPandas(
         _bracket_batches, T.StructType([T.StructField("value", T.StringType())])
     )
-    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def read_json_array_files(spark, path: str) -> DataFrame:

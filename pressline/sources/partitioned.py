@@ -1,83 +1,117 @@
-"""Writing partitioned Parquet tables: append, replace partitions, merge one partition.
-
-Every write is one Spark job whose output is committed by Spark's file commit protocol at
-the end of the job, so an interrupted write leaves no partial partition behind.
+"""Maintaining partitioned catalog tables: append, replace partitions, merge by key.
+
+Tables are external Parquet tables whose partitions are tracked by the session catalog.
+Nothing here deletes files.  Replacing partitions writes the new rows into a fresh
+version folder under the table's location and then points each replaced partition at its
+new folder, one metadata step per partition.  Until that switch readers see the old rows,
+after it the new ones, and a job stopped half-way leaves every partition whole, so a
+re-run is safe.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pressline.session import work_dir
-
+VERSIONS = "_versions"
 
-def append(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Append the rows in one commit; nothing existing is changed."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
+def _quote(name: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df``; all other partitions stay untouched.
 
-    Re-running with the same rows gives the same table, which makes a rerun after a
-    failure safe.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def _literal(value) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def merge_into_partition(
+def create_table(
     spark: SparkSession,
-    path: str,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    partition_filter,
-    partition_by: Sequence[str],
+    name: str,
+    schema: T.StructType,
+    location: str,
+    partition_by: Sequence[str] = (),
 ) -> None:
-    """Merge ``incoming`` into the partition(s) selected by ``partition_filter`` by ``keys``.
+    """Create external Parquet table ``name`` at ``location`` unless it exists."""
+    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    ddl = f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING parquet"
+    if partition_by:
+        ddl += f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})"
+    spark.sql(ddl + f" LOCATION {_literal(location)}")
 
-    Existing rows whose key is incoming are replaced by the single incoming row; other
-    rows stay as they are, repeats included.  The merged partition is checkpointed to the
-    shared work folder before the write, so the job never reads the files it replaces.
-    """
-    work_dir(spark)
-    existing = spark.read.parquet(path).where(partition_filter)
-    kept = existing.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
-    merged = kept.unionByName(incoming.select(*existing.columns)).checkpoint(eager=True)
-    replace_partitions(merged, path, partition_by)
+
+def table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+
+def append(spark: SparkSession, table: str, df: DataFrame) -> None:
+    """Append the rows to ``table`` in one commit; nothing existing is changed."""
+    columns = spark.table(table).columns
+    df.select(*columns).write.insertInto(table)
 
 
-def merge_changed_rows(
-    spark: SparkSession, path: str, changed: DataFrame, keys: Sequence[str], partition_col: str
+def _version_folder(spark: SparkSession, table: str) -> str:
+    """A fresh folder under the table's root (the location it was created with)."""
+    root = table_location(spark, table).split(f"/{VERSIONS}/")[0].rstrip("/")
+    return f"{root}/{VERSIONS}/{uuid.uuid4().hex}"
+
+
+def replace_partitions(spark: SparkSession, table: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+    """Make the rows of ``df`` the whole content of every partition they fall in.
+
+    Other partitions stay untouched.  Re-running with the same rows gives the same table.
+    The partition values present are collected (one row per partition, bounded by the
+    partitions one write touches).
+    """
+    columns = spark.table(table).columns
+    folder = _version_folder(spark, table)
+    df.select(*columns).write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+    touched = df.select(*partition_by).distinct().collect()
+    for row in touched:
+        spec = ", ".join(f"{_quote(c)} = {_literal(row[c])}" for c in partition_by)
+        path = folder + "/" + "/".join(f"{c}={row[c]}" for c in partition_by)
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {_literal(path)}")
+        spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION {_literal(path)}")
+    spark.sql(f"REFRESH TABLE {_quote(table)}")
+
+
+def merge_by_key(
+    spark: SparkSession,
+    table: str,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
 ) -> None:
-    """Upsert ``changed`` into the table at ``path`` (partitioned by ``partition_col``) by ``keys``.
+    """Upsert ``incoming`` into ``table`` by ``keys``, rewriting only the partitions it touches.
 
-    Only the partitions that ``changed`` touches are read and rewritten: their rows with
-    an incoming key are replaced, the others kept.  ``changed`` holds full values, not
-    increments, so applying the same rows twice leaves the same table.
+    In those partitions, stored rows whose key is incoming are replaced by the incoming
+    row and the others are kept, repeats included.  ``incoming`` holds full values, not
+    increments, so merging the same rows twice leaves the same table.  The keys must
+    include the partition columns.
     """
-    work_dir(spark)
-    touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
+    touched = incoming.select(*partition_by).distinct().collect()
     if not touched:
         return
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        changed.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return
-    col = F.col(partition_col)
-    in_touched = col.isin([t for t in touched if t is not None])
-    if None in touched:
-        in_touched = in_touched | col.isNull()
-    current = existing.where(in_touched)
-    kept = current.join(changed.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(changed.select(*existing.columns)).checkpoint(eager=True)
-    replace_partitions(merged, path, [partition_col])
+    current = spark.table(table)
+    in_touched = None
+    for row in touched:
+        cond = None
+        for c in partition_by:
+            part = F.col(c).isNull() if row[c] is None else F.col(c) == F.lit(row[c])
+            cond = part if cond is None else cond & part
+        in_touched = cond if in_touched is None else in_touched | cond
+    kept = current.where(in_touched).join(incoming.select(*keys).distinct(), list(keys), "left_anti")
+    merged = kept.unionByName(incoming.select(*current.columns))
+    replace_partitions(spark, table, merged, partition_by)
+
+
+def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
+    """Make ``df`` the whole content of unpartitioned ``table`` (write a version, then switch)."""
+    folder = _version_folder(spark, table)
+    df.select(*spark.table(table).columns).write.mode("errorifexists").parquet(folder)
+    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION {_literal(folder)}")
+    spark.sql(f"REFRESH TABLE {_quote(table)}")

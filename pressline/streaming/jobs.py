@@ -31,39 +31,56 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(path)
 
 
-def _replace_result(path: str):
+def _replace_result(table: str, location: str):
+    """Sink that makes each complete aggregate the whole content of catalog table ``table``."""
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        spark = batch.sparkSession
+        partitioned.create_table(spark, table, batch.schema, location)
+        partitioned.replace_table(spark, table, batch)
 
     return sink
 
 
-def _start_complete(agg: DataFrame, result: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def _start_complete(
+    agg: DataFrame, table: str, location: str, checkpoint: str, available_now: bool, name: str
+) -> StreamingQuery:
     writer = (
         agg.writeStream.queryName(name)
         .outputMode("complete")
-        .foreachBatch(_replace_result(result))
+        .foreachBatch(_replace_result(table, location))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def _merge_result(path: str, keys: list[str], partition_col: str):
+def _merge_result(table: str, location: str, keys: list[str], partition_col: str):
+    """Sink that merges each batch's changed keys into the partitions of ``table`` they touch."""
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        partitioned.merge_changed_rows(batch.sparkSession, path, batch, keys, partition_col)
+        spark = batch.sparkSession
+        partitioned.create_table(spark, table, batch.schema, location, [partition_col])
+        partitioned.merge_by_key(spark, table, batch, keys, [partition_col])
 
     return sink
 
 
 def _start_update(
-    agg: DataFrame, result: str, checkpoint: str, available_now: bool, name: str, keys: list[str], partition_col: str
+    agg: DataFrame,
+    table: str,
+    location: str,
+    checkpoint: str,
+    available_now: bool,
+    name: str,
+    keys: list[str],
+    partition_col: str,
 ) -> StreamingQuery:
     """Run ``agg`` in update mode, merging each batch's changed keys into the result table."""
     writer = (
         agg.writeStream.queryName(name)
         .outputMode("update")
-        .foreachBatch(_merge_result(result, keys, partition_col))
+        .foreachBatch(_merge_result(table, location, keys, partition_col))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -115,51 +132,55 @@ def daily_revenue_stream(purchases: DataFrame) -> DataFrame:
     )
 
 
-def start_mention_counts(spark, source, result, checkpoint, available_now=True, max_files_per_trigger=None):
+def start_mention_counts(spark, source, table, location, checkpoint, available_now=True, max_files_per_trigger=None):
+    """Person mention counts kept in catalog table ``table`` (data under ``location``)."""
     stream = read_stream(spark, source, ARTICLE_SCHEMA, max_files_per_trigger)
-    return _start_complete(mention_counts_stream(stream), result, checkpoint, available_now, "mention_counts")
+    return _start_complete(mention_counts_stream(stream), table, location, checkpoint, available_now, "mention_counts")
 
 
-def start_site_shares(spark, source, result, checkpoint, available_now=True, max_files_per_trigger=None):
+def start_site_shares(spark, source, table, location, checkpoint, available_now=True, max_files_per_trigger=None):
+    """Records and shares per site kept in catalog table ``table``."""
     stream = read_stream(spark, source, ARTICLE_SCHEMA, max_files_per_trigger)
-    return _start_complete(site_shares_stream(stream), result, checkpoint, available_now, "site_shares")
+    return _start_complete(site_shares_stream(stream), table, location, checkpoint, available_now, "site_shares")
 
 
-def start_hourly_site_counts(spark, source, result, checkpoint, available_now=True, max_files_per_trigger=None):
-    """Hourly counts merged into a result table partitioned by the window's UTC day."""
+def start_hourly_site_counts(
+    spark, source, table, location, checkpoint, available_now=True, max_files_per_trigger=None
+):
+    """Hourly counts merged into catalog table ``table``, partitioned by the window's UTC day."""
     stream = read_stream(spark, source, ARTICLE_SCHEMA, max_files_per_trigger)
     return _start_update(
-        hourly_site_counts_stream(stream), result, checkpoint, available_now, "hourly_site_counts",
-        ["domain", "window_start"], "window_day",
+        hourly_site_counts_stream(stream), table, location, checkpoint, available_now, "hourly_site_counts",
+        ["domain", "window_start", "window_day"], "window_day",
     )
 
 
-def start_daily_revenue(spark, source, result, checkpoint, available_now=True, max_files_per_trigger=None):
-    """Per-user daily revenue merged into a result table partitioned by purchase date."""
+def start_daily_revenue(spark, source, table, location, checkpoint, available_now=True, max_files_per_trigger=None):
+    """Per-user daily revenue merged into catalog table ``table``, partitioned by purchase date."""
     stream = read_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger)
     return _start_update(
-        daily_revenue_stream(stream), result, checkpoint, available_now, "daily_revenue",
+        daily_revenue_stream(stream), table, location, checkpoint, available_now, "daily_revenue",
         ["user_id", "purchase_date"], "purchase_date",
     )
 
 
-def _ingest_batch(table: str, quarantine: str):
-    """Write one micro-batch: valid records and quarantined lines, each under ``batch_id=<id>``."""
+def _ingest_batch(table: str, quarantine: str, location: str):
+    """Write one micro-batch: valid records and quarantined lines, each as partition ``batch_id=<id>``.
+
+    A replayed batch replaces its own partition, so every line is stored exactly once.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         classified = raw_lines.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for rows, path in (
+            for rows, name in (
                 (raw_lines.parse_records(classified), table),
                 (raw_lines.quarantined(classified), quarantine),
             ):
-                (
-                    rows.withColumn("batch_id", F.lit(batch_id))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id")
-                    .parquet(path)
-                )
+                rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                partitioned.create_table(spark, name, rows.schema, f"{location}/{name.split('.')[-1]}", ["batch_id"])
+                partitioned.replace_partitions(spark, name, rows, ["batch_id"])
         finally:
             classified.unpersist()
 
@@ -167,13 +188,13 @@ def _ingest_batch(table: str, quarantine: str):
 
 
 def start_article_ingest(
-    spark, source, table, quarantine, checkpoint, available_now=True, max_files_per_trigger=None
+    spark, source, table, quarantine, location, checkpoint, available_now=True, max_files_per_trigger=None
 ) -> StreamingQuery:
-    """Stream raw article lines into the article table and the quarantine, exactly once per line."""
+    """Stream raw article lines into catalog tables ``table`` and ``quarantine``, exactly once per line."""
     stream = read_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     writer = (
         stream.writeStream.queryName("article_ingest")
-        .foreachBatch(_ingest_batch(table, quarantine))
+        .foreachBatch(_ingest_batch(table, quarantine, location))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -46,11 +46,13 @@ def test_revenue_reports_ignore_partitioning_under_a_hot_user(spark):
     assert totals[0] == expected > 0
 
 
-def test_rerun_of_a_shard_task_replaces_its_rows(spark, sf001):
-    table = run_dir(spark, "test_shard_rerun") + "/revenue"
-    revenue_jobs.revenue_history_table(spark, sf001).withColumn("shard", F.lit(None).cast("int")).write.partitionBy(
-        "revenue_date", "shard"
-    ).parquet(table)
+def test_rerun_of_a_shard_task_replaces_its_rows(spark, sf001, scratch):
+    import uuid
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS law_rev LOCATION '{scratch}/db'")
+    table = f"law_rev.r_{uuid.uuid4().hex[:8]}"
+    revenue_jobs.create_revenue_table(spark, table, run_dir(spark, "test_shard_rerun") + "/revenue", by_shard=True)
+    revenue_jobs.revenue_history_table(spark, sf001).withColumn("shard", F.lit(-1)).write.insertInto(table)
     once = sorted(revenue_jobs.daily_revenue_run_into(spark, sf001, table).collect())
     revenue_jobs.run_revenue_shard(spark, sf001, table, 0, 3)
     again = sorted(revenue_jobs.read_revenue_table(spark, table).collect())

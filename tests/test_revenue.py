@@ -88,27 +88,30 @@ def test_generated_users(spark):
 
 
 def test_replace_day_is_idempotent_and_upsert_merges(spark, users, purchases, scratch):
+    import uuid
+
+    from pressline.plans.revenue import create_revenue_table
+
     history = spark.createDataFrame(
         [(0, 1, D14), (0, 9, D15), (0, 9, D15), (7, 4, D15)], "user_id long, total_revenue long, revenue_date date"
     )
-    path = f"{scratch}/rev"
-    history.write.partitionBy("revenue_date").parquet(path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS rev_tests LOCATION '{scratch}/db'")
+    table = f"rev_tests.r_{uuid.uuid4().hex[:8]}"
+    create_revenue_table(spark, table, f"{scratch}/rev")
+    partitioned.append(spark, table, history)
+
+    def rows():
+        return sorted(spark.table(table).select("user_id", "total_revenue", "revenue_date").collect())
+
     day_rows = revenue.daily_revenue(users, purchases, DAY)
-    partitioned.merge_into_partition(
-        spark, path, day_rows, ["user_id", "revenue_date"], F.col("revenue_date") == F.lit(DAY).cast("date"),
-        ["revenue_date"],
-    )
-    once = sorted(spark.read.parquet(path).select("user_id", "total_revenue", "revenue_date").collect())
+    partitioned.merge_by_key(spark, table, day_rows, ["user_id", "revenue_date"], ["revenue_date"])
+    once = rows()
     assert once == sorted([(0, 1, D14), (7, 4, D15), (0, 15, D15), (1, 0, D15), (2, 3, D15)])
-    partitioned.merge_into_partition(
-        spark, path, day_rows, ["user_id", "revenue_date"], F.col("revenue_date") == F.lit(DAY).cast("date"),
-        ["revenue_date"],
-    )
-    assert sorted(spark.read.parquet(path).select("user_id", "total_revenue", "revenue_date").collect()) == once
+    partitioned.merge_by_key(spark, table, day_rows, ["user_id", "revenue_date"], ["revenue_date"])
+    assert rows() == once
     for _ in range(2):
-        partitioned.replace_partitions(day_rows, path, ["revenue_date"])
-    replaced = sorted(spark.read.parquet(path).select("user_id", "total_revenue", "revenue_date").collect())
-    assert replaced == sorted([(0, 1, D14), (0, 15, D15), (1, 0, D15), (2, 3, D15)])
+        partitioned.replace_partitions(spark, table, day_rows, ["revenue_date"])
+    assert rows() == sorted([(0, 1, D14), (0, 15, D15), (1, 0, D15), (2, 3, D15)])
 
 
 def test_reports_on_odd_rows(spark, users, purchases):
