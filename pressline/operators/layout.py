@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pressline.functions.times import utc_date
+from pressline.sources.partitioned import drop_external_table
 
 # Table property names Spark reserves for itself; options with these names are kept
 # under an ``option.`` prefix instead.
@@ -163,9 +164,9 @@ def relayout_table(
     written = spark.table(stage).count()
     expected = seen.get["rows"]
     if written != expected:
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(stage)}")
+        drop_external_table(spark, stage)
         raise RuntimeError(f"re-laid table has {written} rows, source has {expected}; target left unchanged")
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(target)}")
+    drop_external_table(spark, target)
     spark.sql(f"ALTER TABLE {quote_name(stage)} RENAME TO {quote_name(target)}")
     return spark.table(target)
 

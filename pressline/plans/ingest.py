@@ -21,6 +21,7 @@ from pressline.operators.news import unparsed_published_dates as flagged_dates
 from pressline.schemas import ARTICLE_FIELDS, ARTICLE_SCHEMA
 from pressline.session import run_dir
 from pressline.sources import json_export, raw_lines
+from pressline.sources.partitioned import drop_external_table
 from pressline.sources.tables import read_articles, read_table
 
 LINE_KEY = ["source_file", "line_no"]
@@ -207,5 +208,5 @@ def current_article_table(spark: SparkSession, articles: DataFrame, table: str,
     """Create catalog table ``table`` holding one current record per uuid of ``articles``."""
     path = new_version_folder(location)
     current_articles(articles).write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    drop_external_table(spark, table)
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")

@@ -115,3 +115,17 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
     df.select(*spark.table(table).columns).write.mode("errorifexists").parquet(folder)
     spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION {_literal(folder)}")
     spark.sql(f"REFRESH TABLE {_quote(table)}")
+
+
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Remove catalog entry ``name`` if it exists; its data files stay where they are.
+
+    A managed table's files belong to the catalog and would be deleted with it, so such a
+    table is refused.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its data")
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")

@@ -50,3 +50,12 @@ def test_literal_text():
     assert layout.literal_text('"Brew \\"b\\""') == 'Brew "b"'
     assert layout.literal_text("'x'") == "x"
     assert layout.literal_text("TIMESTAMP \"2030\"") == 'TIMESTAMP "2030"'
+
+
+def test_relayout_refuses_to_drop_a_managed_target(spark, events, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS lay2 LOCATION '" + scratch + "/lay2.db'")
+    spark.sql("CREATE TABLE lay2.kept (x INT) USING parquet")
+    spark.sql("INSERT INTO lay2.kept VALUES (1)")
+    with pytest.raises(ValueError):
+        layout.relayout_table(spark, "events_src", "lay2.kept", f"{scratch}/d2", "ts", ["event_type"])
+    assert spark.table("lay2.kept").count() == 1
