@@ -7,7 +7,7 @@ per-column rounding mode, so rounding modes travel as ``rounding_mode.<column>``
 properties.
 
 Publishing follows write, verify, swap: the data goes to a fresh folder, the row count of
-the new table is checked against the rows the write observed coming from the source, a new catalog table is created over it with its partitions
+the new table is checked against the source's, a new catalog table is created over it with its partitions
 registered, and only then does it replace the old target, which stays readable until
 that moment.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,8 +153,7 @@ def relayout_table(
     src = spark.table(source)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data_path = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
-    seen = Observation("relayout_rows")
-    laid = laid_out(src, partition_col, day_col, cluster_cols, n).observe(seen, F.count(F.lit(1)).alias("rows"))
+    laid = laid_out(src, partition_col, day_col, cluster_cols, n)
     laid.write.mode("errorifexists").partitionBy(day_col).parquet(data_path)
 
     schema = T.StructType([*src.schema.fields, T.StructField(day_col, T.DateType())])
@@ -162,7 +161,7 @@ def relayout_table(
     _create_table(spark, stage, schema, data_path, day_col, meta, with_defaults=True)
     spark.sql(f"ALTER TABLE {quote_name(stage)} RECOVER PARTITIONS")
     written = spark.table(stage).count()
-    expected = seen.get["rows"]
+    expected = src.count()
     if written != expected:
         drop_external_table(spark, stage)
         raise RuntimeError(f"re-laid table has {written} rows, source has {expected}; target left unchanged")

@@ -70,3 +70,37 @@ def test_article_merge_is_idempotent(spark, sf001, scratch):
     assert first == second
     uuids = [r["uuid"] for r in first]
     assert len(uuids) == len(set(uuids))
+
+
+def test_article_merge_precedence(spark, scratch):
+    import uuid
+
+    from pressline.schemas import ARTICLE_SCHEMA
+    from tests.articles_fixture import article
+
+    def rec(uid, crawled, text):
+        return article(uid, "s", f"u/{uid}", "a", [], [], [], [], (0, 0, 0, 0, 0, 0), text, crawled=crawled)
+
+    target = [
+        rec("A", "2018-01-02T00:00:00Z", "old"), rec("B", "2018-01-05T00:00:00Z", "kept"),
+        rec("C", "2018-01-05T00:00:00Z", "old"), rec("F", "junk", "old"),
+    ]
+    incoming = [
+        ("f1", 1, rec("A", "2018-01-03T00:00:00Z", "new")), ("f1", 2, rec("B", "2018-01-04T00:00:00Z", "older")),
+        ("f1", 3, rec("C", "2018-01-05T02:00:00+02:00", "tie")), ("f1", 4, rec("D", "2018-01-01T00:00:00Z", "d1")),
+        ("f2", 1, rec("D", "2018-01-01T00:00:00Z", "d2")), ("f1", 9, rec("D", "2018-01-01T00:00:00Z", "d3")),
+        ("f1", 5, rec("E", None, "e")), ("f1", 6, rec("F", None, "new")), ("f1", 7, rec(None, None, "x")),
+    ]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS merge_tests LOCATION '{scratch}/db'")
+    table = f"merge_tests.a_{uuid.uuid4().hex[:8]}"
+    tdf = spark.createDataFrame(target, ARTICLE_SCHEMA)
+    ingest.current_article_table(spark, tdf, table, f"{scratch}/t")
+    rows = [{"source_file": f, "line_no": n, **r} for f, n, r in incoming]
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), *ARTICLE_SCHEMA.fields]
+    )
+    inc = spark.createDataFrame(rows, schema)
+    merged = {r["uuid"]: r["text"] for r in ingest.upsert_records(spark, table, inc, f"{scratch}/v").collect()}
+    assert merged == {"A": "new", "B": "kept", "C": "tie", "D": "d2", "E": "e", "F": "new"}
