@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -190,7 +191,9 @@ def _create_table(spark, name, schema, path, day_col, meta: TableMetadata, with_
         ddl += " TBLPROPERTIES (" + ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items()) + ")"
     try:
         spark.sql(ddl)
-    except Exception:
+    except AnalysisException:
+        # A default written for another engine that Spark cannot parse or type is kept as
+        # a ``default.<column>`` table property instead of a column default.
         if not with_defaults:
             raise
         _create_table(spark, name, schema, path, day_col, meta, with_defaults=False)
