@@ -14,10 +14,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", app: str = "pressline", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session configured as the jobs expect (UTC, AQE on, no UI)."""
+def local_session(
+    cores: int | str = "*", app: str = "pressline", shuffle_partitions: int = 8, warehouse: str | None = None
+) -> SparkSession:
+    """A local session configured as the jobs expect (UTC, AQE on, no UI).
+
+    ``warehouse`` sets where the session catalog keeps managed tables (Spark's default is
+    ``spark-warehouse`` in the working directory).
+    """
+    builder = SparkSession.builder
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -8,7 +8,8 @@ from pressline.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, app="pressline-tests", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="pressline-test-warehouse-")
+    session = local_session(4, app="pressline-tests", shuffle_partitions=8, warehouse=warehouse)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pressline-test-ck-"))
