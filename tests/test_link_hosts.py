@@ -45,3 +45,24 @@ def test_external_link_counts_match_brute_force(spark, data_root):
             ahead = [k for k, v in expected.items() if k[1] == r["news_website"] and k[0] is not None
                      and (v > r["num_links"] or (v == r["num_links"] and k[0] < r["external_website"]))]
             assert len(ahead) == r["rank"] - 1
+
+
+def test_top_external_link_pairs_match_brute_force(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from pressline.operators.mentions import ranked
+
+    arts = read_articles(spark, os.path.join(data_root, "sf0.1"))
+    expected = collections.Counter()
+    for r in arts.select("thread.site", "external_links").collect():
+        for link in r["external_links"] or []:
+            expected[(host_of(link), r["site"])] += 1
+
+    def order(item):
+        (host, site), n = item
+        return (-n, host is not None, host or "", site is not None, site or "")
+
+    want = [(i + 1, h, s, n) for i, ((h, s), n) in enumerate(sorted(expected.items(), key=order)[:10])]
+    order_cols = [F.desc("num_links"), F.asc_nulls_first("external_website"), F.asc_nulls_first("news_website")]
+    got = [tuple(r) for r in ranked(links.external_link_counts(arts), order_cols, 10).collect()]
+    assert got == want
