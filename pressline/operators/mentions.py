@@ -48,7 +48,7 @@ def merged_mention_counts(counts: DataFrame, name_col: str = "person") -> DataFr
     name = F.col(name_col)
     pos = F.instr(name, " ")
     full = pos > 0
-    surname = F.expr(f"substr(`{name_col}`, instr(`{name_col}`, ' ') + 1)")
+    surname = name.substr(pos + 1, F.length(name))
     key = F.when(full, surname).otherwise(name)
     grouped = (
         counts.where(name.isNotNull())
