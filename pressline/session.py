@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +43,7 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables, quarantines and checkpoints written by the jobs.
 
@@ -50,7 +52,13 @@ def work_dir(spark: SparkSession) -> str:
     unset ``spark.checkpoint.dir`` is an error, because a machine-local folder would not
     be visible to the executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:  # Spark Connect: the server owns the checkpoint folder
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

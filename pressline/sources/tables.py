@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,7 +37,11 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     otherwise run in a few tasks.  Inputs that already come in enough partitions are
     returned unchanged, so on large data this adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:  # sessions without RDD access (Spark Connect)
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
