@@ -93,9 +93,13 @@ def infer_schema(spark: SparkSession, lines: DataFrame, workdir: str) -> tuple[T
         objects = classified.where(F.col("status") != raw_lines.MALFORMED).select(F.col("line").alias("value"))
         objects.write.mode("errorifexists").text(f"{workdir}/object_lines")
         has_other = classified.where(F.col("status") == raw_lines.MALFORMED).limit(1).count() > 0
+        has_objects = classified.where(F.col("status") != raw_lines.MALFORMED).limit(1).count() > 0
     finally:
         classified.unpersist()
-    inferred = spark.read.option("samplingRatio", "1.0").json(f"{workdir}/object_lines").schema
+    if has_objects:
+        inferred = spark.read.option("samplingRatio", "1.0").json(f"{workdir}/object_lines").schema
+    else:
+        inferred = T.StructType([])
     spark.createDataFrame([(inferred.json(),)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{workdir}/schema"
     )

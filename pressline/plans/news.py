@@ -189,10 +189,17 @@ def link_host_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_text_polarity(spark: SparkSession, folder: str) -> DataFrame:
-    """Text polarity from a logistic-regression model trained on lexicon-labelled articles."""
+    """Text polarity from a logistic-regression model trained on lexicon-labelled articles.
+
+    With no text to learn from (no lexicon hit anywhere) every score is 0.0, the lexicon's
+    own score for such texts.
+    """
     articles = read_articles(spark, folder).select("uuid", "text")
     lex = sentiment.Lexicon(read_lexicon(spark, folder))
-    model = train_polarity_model(lexicon_labels(lex.score(articles)))
+    labelled = lexicon_labels(lex.score(articles))
+    if labelled.limit(1).count() == 0:
+        return articles.select("uuid", F.lit(0.0).alias("text_score"))
+    model = train_polarity_model(labelled)
     return apply_polarity_model(model, articles).select("uuid", "text_score")
 
 

@@ -163,3 +163,8 @@ def test_ingest_appends_to_existing_tables(spark, scratch):
     for _ in range(2):
         stored = ingest.ingest_lines(spark, _lines(spark, rows), f"{scratch}/t", f"{scratch}/q")
     assert stored.count() == 12 and spark.read.parquet(f"{scratch}/q").count() == 2
+
+
+def test_inference_with_no_object_line(spark, scratch):
+    inferred, other = ingest.infer_schema(spark, _lines(spark, ["", "[1]", "x"]), scratch)
+    assert other and len(inferred.fields) == 0
