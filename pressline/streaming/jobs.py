@@ -45,6 +45,7 @@ def _replace_result(table: str, location: str):
 def _start_complete(
     agg: DataFrame, table: str, location: str, checkpoint: str, available_now: bool, name: str
 ) -> StreamingQuery:
+    partitioned.create_table(agg.sparkSession, table, agg.schema, location)
     writer = (
         agg.writeStream.queryName(name)
         .outputMode("complete")
@@ -77,6 +78,7 @@ def _start_update(
     partition_col: str,
 ) -> StreamingQuery:
     """Run ``agg`` in update mode, merging each batch's changed keys into the result table."""
+    partitioned.create_table(agg.sparkSession, table, agg.schema, location, [partition_col])
     writer = (
         agg.writeStream.queryName(name)
         .outputMode("update")
@@ -191,6 +193,11 @@ def start_article_ingest(
     spark, source, table, quarantine, location, checkpoint, available_now=True, max_files_per_trigger=None
 ) -> StreamingQuery:
     """Stream raw article lines into catalog tables ``table`` and ``quarantine``, exactly once per line."""
+    batch_id = T.StructField("batch_id", T.LongType())
+    records = T.StructType([*LINES_SCHEMA.fields[:2], *ARTICLE_SCHEMA.fields, batch_id])
+    held = T.StructType([*LINES_SCHEMA.fields, T.StructField("reason", T.StringType()), batch_id])
+    for name, schema in ((table, records), (quarantine, held)):
+        partitioned.create_table(spark, name, schema, f"{location}/{name.split('.')[-1]}", ["batch_id"])
     stream = read_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     writer = (
         stream.writeStream.queryName("article_ingest")

@@ -76,3 +76,15 @@ def test_hourly_counts_take_late_posts_after_restart(spark, scratch, table):
     got = {(r["domain"], r["window_start"].hour, r["window_start"].day): r["records"]
            for r in spark.table(table).collect()}
     assert got == {("n.com", 13, 3): 4, ("m.com", 13, 3): 2, (None, 13, 3): 1, ("n.com", 9, 1): 2}
+
+
+def test_empty_source_gives_empty_results(spark, scratch, table):
+    src = f"{scratch}/none"
+    import os
+
+    os.makedirs(src)
+    _drain(jobs.start_mention_counts(spark, src, table, f"{scratch}/r", f"{scratch}/c"))
+    _drain(jobs.start_daily_revenue(spark, src, table + "_rev", f"{scratch}/r2", f"{scratch}/c2"))
+    _drain(jobs.start_article_ingest(spark, src, table + "_in", table + "_q", f"{scratch}/d", f"{scratch}/c3"))
+    assert spark.table(table).count() == 0 and spark.table(table + "_rev").count() == 0
+    assert spark.table(table + "_in").columns[:3] == ["source_file", "line_no", "author"]
