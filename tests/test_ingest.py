@@ -14,6 +14,7 @@ from tests.articles_fixture import GOLDEN, golden_df
 GOOD = json.dumps(GOLDEN[0])
 
 
+# The malformed and mistyped lines below are made up for the test.
 @pytest.mark.parametrize(
     "line,status",
     [
@@ -63,6 +64,7 @@ def test_ingest_law_and_nested_round_trip(spark, scratch):
 
 
 def test_quarantine_reasons(spark):
+    # lines made up for the test: empty, two objects on one line, a mistyped field
     rows = ["", '{"a": 1} {"b": 2}', '{"thread": {"spam_score": "n/a"}}', GOOD]
     got = {r["line_no"]: r["reason"] for r in raw_lines.quarantined(raw_lines.classify_lines(_lines(spark, rows))).collect()}
     assert got == {1: "malformed", 2: "malformed", 3: "type_mismatch"}

@@ -15,7 +15,8 @@ DAY = "2024-01-15"
 
 
 def _hot_purchases(spark):
-    # user 0 owns a third of all rows, with re-sent copies and NULL values among them
+    # purchases made up for the test: user 0 owns a third of all rows, with re-sent copies
+    # and NULL values among them
     rows = []
     for i in range(3000):
         user = 0 if i % 3 == 0 else 1 + i % 50
