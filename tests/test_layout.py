@@ -59,3 +59,19 @@ def test_relayout_refuses_to_drop_a_managed_target(spark, events, scratch):
     with pytest.raises(ValueError):
         layout.relayout_table(spark, "events_src", "lay2.kept", f"{scratch}/d2", "ts", ["event_type"])
     assert spark.table("lay2.kept").count() == 1
+
+
+def test_every_written_file_is_sorted_by_the_cluster_column(spark, events, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS lay3 LOCATION '{scratch}/lay3.db'")
+    layout.relayout_table(spark, "events_src", "lay3.sorted", f"{scratch}/data3", "ts", ["event_type"],
+                          day_col="ts_day", num_partitions=3)
+    files = glob.glob(f"{scratch}/data3/*/ts_day=*/*.parquet")
+    assert files
+    for path in files:
+        kinds = pq.ParquetFile(path).read(columns=["event_type"]).column("event_type").to_pylist()
+        key = [(k is not None, k or "") for k in kinds]
+        assert key == sorted(key)
