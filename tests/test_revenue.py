@@ -135,3 +135,20 @@ def test_backfill_fills_every_day(spark, users, purchases):
     assert back.count() == 3 * 2
     got = {(r["user_id"], r["revenue_date"]): r["total_revenue"] for r in back.collect()}
     assert got[(1, D14)] == 7 and got[(0, D15)] == 15 and got[(2, D14)] == 0
+
+
+def test_shard_and_day_filters_reach_the_scans(spark, sf001):
+    from pressline.plans import revenue as jobs
+
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = jobs.daily_revenue_shard(spark, sf001, 1, 3)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 2
+    for scan in scans:
+        pushed = scan.split("PushedFilters: [")[1].split("]")[0]
+        assert "GreaterThanOrEqual(user_id,3333)" in pushed and "LessThanOrEqual(user_id,6665)" in pushed
+    assert any("EqualTo(purchase_date,2024-01-15)" in s for s in scans)
