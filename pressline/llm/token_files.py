@@ -72,11 +72,23 @@ def token_at(levels: list[bytes], bitmaps: list[bytes], ranks: list[bytes], plac
     return token
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte.
+
+    Visible Latin-1 characters stand for themselves, the other bytes for those from U+0100 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + k) for k, byte in enumerate(hidden)}
+
+
 class ByteLevelUnits:
-    """Encodes units with the tokenizers library, many in one call.
+    """Encodes units with the tokenizers library.
 
-    Units are joined by tabs, which the vocabulary keeps as tokens of their own.  Those that
-    begin or end with white space other than one blank, or hold a tab, are encoded singly.
+    A unit of letters, with or without a blank before them, is one token of the split pattern
+    and goes straight to the library's merge model.  Other units go through the whole tokenizer,
+    many in one call, joined by tabs, which the vocabulary keeps as tokens of their own.  Those
+    that begin or end with white space other than one blank, or hold a tab, are encoded singly.
     """
 
     _PLAIN = re.compile(r" ?[^\s](?:[^\t]*[^\s])?")
@@ -86,33 +98,59 @@ class ByteLevelUnits:
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
+        self._merge = self._tokenizer.model.tokenize
+        self._letters = byte_letters()
         self._tab = self._ids("\t")[0]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
+    def _merged(self, unit: str) -> bytes:
+        written = unit.encode().decode("latin-1").translate(self._letters)
+        return b"".join([token.id.to_bytes(4, "little") for token in self._merge(written)])
+
     def __call__(self, units: list[str]) -> list[bytes]:
-        plain = [self._PLAIN.fullmatch(unit) is not None for unit in units]
-        ids = self._ids("\t".join(unit for unit, easy in zip(units, plain, strict=True) if easy))
+        codes = [self._merged(unit) if unit.removeprefix(" ").isalpha() else b"" for unit in units]
+        rest = [k for k, code in enumerate(codes) if not code]
+        plain = [k for k in rest if self._PLAIN.fullmatch(units[k])]
+        ids = self._ids("\t".join([units[k] for k in plain]))
         ends = np.append(np.flatnonzero(ids == self._tab), len(ids)) * 4
         raw = ids.tobytes()
-        joined = (raw[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True))
-        return [next(joined) if easy else self._ids(unit).tobytes() for unit, easy in zip(units, plain, strict=True)]
+        for k, start, end in zip(plain, [0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=False):
+            codes[k] = raw[start:end]
+        for k in {*rest} - {*plain}:
+            codes[k] = self._ids(units[k]).tobytes()
+        return codes
+
+
+def _class(*members: int) -> np.ndarray:
+    found = np.zeros(256, bool)
+    found[list(members)] = True
+    return found
+
+
+_LETTER = _class(*range(65, 91), *range(97, 123))
+_VISIBLE = _class(*range(33, 127))
+_MARK = _VISIBLE & ~_LETTER & ~_class(*range(48, 58))
+#: First bytes of characters that are certainly no white space: all but C2, E1, E2 and E3 outside ASCII.
+_CERTAIN = _VISIBLE | _class(*({*range(128, 256)} - {0xC2, 0xE1, 0xE2, 0xE3}))
 
 
 def _word_starts(data: bytes) -> np.ndarray:
-    """Places of blanks at which the byte-level split pattern always begins a new token.
+    """Places at which the byte-level split pattern always begins a new token.
 
-    That is a blank after a visible ASCII character, or before a character that is certainly no
-    white space.  Bytes C2, E1, E2 and E3 begin the white space outside ASCII.
+    These are a blank after a visible ASCII character or before a character that is no white
+    space, a mark or line feed after a letter, a line feed after a mark, and a letter after a
+    line feed or a mark other than an apostrophe.
     """
     raw = np.frombuffer(data, np.uint8)
-    visible = np.zeros(256, bool)
-    visible[33:127] = True
-    certain = visible.copy()
-    certain[128:] = True
-    certain[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-    return np.flatnonzero((raw == 32) & (np.append(False, visible[raw[:-1]]) | np.append(certain[raw[1:]], False)))
+    before, after = raw[:-1], raw[1:]
+    letter, mark, feed = _LETTER[raw], _MARK[raw], raw == 10
+    cut = np.zeros(len(raw), bool)
+    cut[1:] = (after == 32) & _VISIBLE[before]
+    cut[:-1] |= (before == 32) & _CERTAIN[after]
+    cut[1:] |= (mark | feed)[1:] & letter[:-1] | feed[1:] & mark[:-1] | letter[1:] & (feed | mark & (raw != 39))[:-1]
+    return np.flatnonzero(cut)
 
 
 def write_tokens(

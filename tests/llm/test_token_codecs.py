@@ -12,6 +12,7 @@ from pressline.llm import sentence_pieces, token_files
 TEXTS = [
     None, "", " ", "  ", "\n", "a", " a", "a ", "Hello world, don't stop.", "a  b   c    d", "tab\there \t x", "line\nbreak \n next\r\n\r\n end ",
     "é è ê ñ ß", "non breaking  space  em　wide  ", "日本語 の 文字列", "<|endoftext|> <s> </s> <unk> <0x41>", "🎉🎉 emoji‍\x00\x07",
+    "it's we'll 'sat x'd 'S o'clock ''s", "a.b,c;d\nE.\nF\n\nG!\n", "x² ½ Ⅷ ªº word_with 9th a1b2", "«é», é. —a —", "a\n,b \n.c",
     "x" * 3000, "ab " * 4000, " " * 45 + "end" + " " * 7, "▁ literal ▁▁mark", "12345 67,89 --- === ((()))", "\n  b", "  x", "naïve   ☃  ́ z",
 ]
 
