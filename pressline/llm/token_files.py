@@ -141,7 +141,7 @@ def _word_starts(data: bytes) -> np.ndarray:
 
     These are a blank after a visible ASCII character or before a character that is no white
     space, a mark or line feed after a letter, a line feed after a mark, and a letter after a
-    line feed or a mark other than an apostrophe.
+    single line feed or a mark other than an apostrophe.
     """
     raw = np.frombuffer(data, np.uint8)
     before, after = raw[:-1], raw[1:]
@@ -149,7 +149,8 @@ def _word_starts(data: bytes) -> np.ndarray:
     cut = np.zeros(len(raw), bool)
     cut[1:] = (after == 32) & _VISIBLE[before]
     cut[:-1] |= (before == 32) & _CERTAIN[after]
-    cut[1:] |= (mark | feed)[1:] & letter[:-1] | feed[1:] & mark[:-1] | letter[1:] & (feed | mark & (raw != 39))[:-1]
+    cut[1:] |= (mark | feed)[1:] & letter[:-1] | feed[1:] & mark[:-1] | letter[1:] & (mark & (raw != 39))[:-1]
+    cut[2:] |= letter[2:] & feed[1:-1] & _VISIBLE[raw[:-2]]
     return np.flatnonzero(cut)
 
 

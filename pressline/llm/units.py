@@ -11,7 +11,7 @@ import pyarrow as pa
 class UnitCodes:
     """Codes of text units.  Those met before are kept, up to ``room`` of them."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], room: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], room: int = 800_000):
         """``encode`` gives each of a list of units its codes as little-endian 32-bit numbers."""
         self._encode = encode
         self._room = room
@@ -43,5 +43,8 @@ def text_bytes(texts: list[str | None], before: bytes = b"", after: bytes = b"")
 
 def cuts_with_texts(cuts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unit starts with those of the texts that aren't empty, and the number of each text's first unit."""
-    starts = np.union1d(cuts, bounds[:-1][np.diff(bounds) > 0]).astype(np.int64)
+    begins = np.zeros(bounds[-1], bool)
+    begins[cuts] = True
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.flatnonzero(begins)
     return starts, np.searchsorted(starts, bounds)
