@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding the job's <table>.parquet files")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, such as day=2024-01-15; repeatable")
     parser.add_argument("--out", help="write the result as Parquet to this new folder instead")
     parser.add_argument("--master", default="*", help="local cores when no cluster session exists")
     args = parser.parse_args(argv)
@@ -47,8 +48,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.folder:
         parser.error("give a job from --list and a data folder")
+    known = {p.name: type(p.default) for p in list(inspect.signature(table[args.job]).parameters.values())[2:]}
+    given = dict(param.partition("=")[::2] for param in args.param)
+    if unknown := given.keys() - known.keys():
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
     spark = local_session(args.master)
-    result = table[args.job](spark, args.folder)
+    result = table[args.job](spark, args.folder, **{name: known[name](value) for name, value in given.items()})
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

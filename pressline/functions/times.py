@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 ISO_INSTANT = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2})(?::(\d{2})(\.\d+)?)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -44,8 +44,8 @@ def parse_instant(text: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, independent of the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    days = F.floor(F.unix_micros(t) / F.lit(_MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    micros, day = F.unix_micros(t), F.lit(_MICROS_PER_DAY)
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:

@@ -32,7 +32,7 @@ def pagerank(
     spark: SparkSession,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-13,
+    tol: float = 1e-11,
     max_iter: int = 1000,
     check_every: int = 3,
 ) -> DataFrame:
@@ -41,7 +41,8 @@ def pagerank(
     The transition weights are hash-partitioned by source once and checkpointed with
     that partitioning, and every rank vector comes out of a grouped sum keyed by node, so
     each step's join finds both sides already co-partitioned and shuffles only the
-    per-destination contributions.
+    per-destination contributions.  Raises ``RuntimeError`` if the ranks have not settled to
+    ``tol`` after ``max_iter`` steps; unsettled ranks are never returned.
     """
     work_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -88,5 +89,7 @@ def pagerank(
         y = nxt
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks have not converged after {done} steps; raise max_iter or tol")
     total = y.agg(F.sum("r").alias("t")).first()["t"]
     return y.select("node", (F.col("r") / F.lit(total)).alias("rank"))

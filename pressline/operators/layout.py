@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pressline.functions.times import utc_date
-from pressline.sources.partitioned import drop_external_table
+from pressline.sources.partitioned import drop_external_table, external_table_exists
 
 # Table property names Spark reserves for itself; options with these names are kept
 # under an ``option.`` prefix instead.
@@ -112,20 +112,16 @@ def same_table(spark: SparkSession, a: str, b: str) -> bool:
 
 
 def laid_out(
-    source: DataFrame, partition_col: str, day_col: str, cluster_cols: list[str], num_partitions: int
+    source: DataFrame, partition_col: str, day_col: str, cluster_cols: list[str]
 ) -> DataFrame:
-    """Source rows plus the UTC day, range-partitioned and sorted by (day, cluster columns).
+    """Source rows plus the UTC day, brought together by day and sorted by (day, cluster columns).
 
-    Range partitioning on (day, cluster columns, timestamp, first other column) lets Spark
-    split a hot day or a hot location across several tasks; sorting within partitions
-    makes each written file sorted by the cluster columns, so Parquet min/max statistics
-    skip files.  The partition count is explicit so that the writes of many small days
-    are spread over ``num_partitions`` tasks instead of being coalesced into one.
+    Rebalancing lets Spark size the writing tasks: small days share one, a large day is split
+    over several.  Sorting within partitions makes each written file sorted by the cluster
+    columns, so Parquet min/max statistics skip files.
     """
     data = source.withColumn(day_col, utc_date(partition_col))
-    rest = [c for c in source.columns if c not in cluster_cols and c != partition_col]
-    keys = [day_col, *cluster_cols, partition_col, *rest[:1]]
-    return data.repartitionByRange(num_partitions, *keys).sortWithinPartitions(day_col, *cluster_cols)
+    return data.hint("rebalance", day_col).sortWithinPartitions(day_col, *cluster_cols)
 
 
 def relayout_table(
@@ -137,24 +133,22 @@ def relayout_table(
     cluster_cols: list[str],
     metadata: TableMetadata | None = None,
     day_col: str | None = None,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Rewrite table ``source`` as ``target``, partitioned by the UTC day of ``partition_col``.
 
     ``location`` is the folder for the new table's data (a fresh subfolder is used per
     run).  Fails before changing anything when ``source`` and ``target`` name the same
-    table or when the written row count differs from the source.  ``num_partitions``
-    (default: the session's shuffle partitions) is the number of writing tasks.
-    Returns the new table.
+    table or when the written row count differs from the source.  An
+    earlier target keeps its place in the catalog under another name until the new table has
+    taken over, so a stop in between loses nothing.  Returns the new table.
     """
     if same_table(spark, source, target):
         raise ValueError(f"target {target!r} must differ from source {source!r}")
     meta = metadata or TableMetadata()
     day_col = day_col or f"{partition_col.split('_')[0]}_day"
     src = spark.table(source)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data_path = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
-    laid = laid_out(src, partition_col, day_col, cluster_cols, n)
+    laid = laid_out(src, partition_col, day_col, cluster_cols)
     laid.write.mode("errorifexists").partitionBy(day_col).parquet(data_path)
 
     schema = T.StructType([*src.schema.fields, T.StructField(day_col, T.DateType())])
@@ -166,8 +160,12 @@ def relayout_table(
     if written != expected:
         drop_external_table(spark, stage)
         raise RuntimeError(f"re-laid table has {written} rows, source has {expected}; target left unchanged")
-    drop_external_table(spark, target)
+    before = f"{target}__before_{uuid.uuid4().hex[:8]}"
+    if replacing := external_table_exists(spark, target):
+        spark.sql(f"ALTER TABLE {quote_name(target)} RENAME TO {quote_name(before)}")
     spark.sql(f"ALTER TABLE {quote_name(stage)} RENAME TO {quote_name(target)}")
+    if replacing:
+        drop_external_table(spark, before)
     return spark.table(target)
 
 

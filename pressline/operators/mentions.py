@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressline.functions.times import utc_date
+from pressline.operators.news import published_at
+
 ENTITY_CLASSES = ("persons", "locations", "organizations")
 
 
@@ -105,3 +108,21 @@ def person_cooccurrence_pairs(articles: DataFrame) -> DataFrame:
         .groupBy(F.col("p.a").alias("person_a"), F.col("p.b").alias("person_b"))
         .agg(F.count(F.lit(1)).alias("articles"))
     )
+
+
+def person_mention_trends(articles: DataFrame) -> DataFrame:
+    """Per person and UTC publication day: articles, the mean of the week before and the rise over it.
+
+    Mean and rise are NULL while the week before is not covered by any articles.  A person adds at
+    most one row per day to the window.
+    """
+    dated = articles.withColumn("day", utc_date(published_at())).where("day IS NOT NULL")
+    first = dated.agg(F.min("day").alias("day")).first()["day"]
+    names = dated.select("uuid", "day", F.explode("entities.persons").alias("person")).select("uuid", "day", "person.name")
+    daily = names.where("name IS NOT NULL").distinct().groupBy("name", "day").agg(F.count(F.lit(1)).alias("articles"))
+    week = Window.partitionBy("name").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    mean = F.when(F.datediff("day", F.lit(first).cast("date")) >= 7, F.coalesce(F.sum("articles").over(week), F.lit(0)) / 7)
+    trends = daily.withColumn("week_mean", mean).withColumn("rise", F.col("articles") - F.col("week_mean"))
+    return trends.select(F.col("name").alias("person"), "day", "articles", "week_mean", "rise").orderBy(
+        "day", F.desc_nulls_last("rise"), "person"
+    )

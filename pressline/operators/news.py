@@ -173,3 +173,14 @@ def share_quantiles_per_site(articles: DataFrame, accuracy: int = 10_000) -> Dat
         .agg(q.alias("q"))
         .select("domain", *[F.col("q")[i].cast("long").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
     )
+
+
+def author_activity_by_day(articles: DataFrame) -> DataFrame:
+    """Current records per (author, UTC publication day); an unreadable day is a group of its own.
+
+    Of a uuid's rows that tie on crawl, url and text, the one with the smallest author counts,
+    then the one with the smallest ``published``.
+    """
+    best = F.min(F.struct(crawl_rank_key().alias("k"), "url", "text", "author", "published"))
+    current = articles.groupBy("uuid").agg(best.alias("best")).select("best.author", "best.published")
+    return current.groupBy("author", utc_date(parse_instant("published")).alias("day")).agg(F.count(F.lit(1)).alias("articles"))

@@ -63,7 +63,9 @@ def key_range(index: int, count: int, key_space: int = DEFAULT_KEY_SPACE) -> tup
 
 def shard_of(key: Column, count: int, key_space: int = DEFAULT_KEY_SPACE) -> Column:
     """The shard holding ``key``: ``((key + 1) * count - 1) div key_space``."""
-    return F.floor(((key + F.lit(1)) * F.lit(count) - F.lit(1)) / F.lit(key_space)).cast("int")
+    wide = "decimal(30,0)"
+    scaled = (key.cast("decimal(20,0)") + F.lit(1)) * F.lit(count) - F.lit(1)
+    return F.call_function("div", scaled.cast(wide), F.lit(key_space).cast(wide)).cast("int")
 
 
 def key_range_shard(df: DataFrame, key: str, index: int, count: int, key_space: int = DEFAULT_KEY_SPACE) -> DataFrame:
@@ -96,12 +98,8 @@ def user_key_shards(users: DataFrame, count: int = 3, key_space: int = DEFAULT_K
 
 def shard_coverage(spark: SparkSession, users: DataFrame, count: int = 3, key_space: int = DEFAULT_KEY_SPACE) -> DataFrame:
     """One row per shard: its bounds and its number of distinct users."""
-    i = F.col("id")
-    shards = spark.range(count).select(
-        i.cast("int").alias("shard"),
-        F.floor(F.lit(key_space) * i / F.lit(count)).cast("long").alias("lo"),
-        (F.floor(F.lit(key_space) * (i + 1) / F.lit(count)) - 1).cast("long").alias("hi"),
-    )
+    bounds = [(index, *key_range(index, count, key_space)) for index in range(count)]
+    shards = spark.createDataFrame(bounds, "shard int, lo long, hi long")
     per_shard = user_key_shards(users, count, key_space).groupBy("shard").agg(F.count(F.lit(1)).alias("users"))
     return shards.join(per_shard, "shard", "left").select(
         "shard", "lo", "hi", F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users")
@@ -234,3 +232,17 @@ def approx_daily_buyers(purchases: DataFrame) -> DataFrame:
     per day, both with partial aggregation before their shuffles.
     """
     return distinct_per_group(purchases, "purchase_date", "user_id", "buyers_estimate")
+
+
+def revenue_reconciliation(users: DataFrame, purchases: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Per day, the revenue table's total next to the total recomputed from the purchases."""
+    stored = revenue.groupBy("revenue_date").agg(F.sum("total_revenue").alias("stored"))
+    totals = known_user_day_totals(users, purchases).groupBy("purchase_date").agg(F.sum("revenue").alias("recomputed"))
+    days = purchases.select(F.col("purchase_date").alias("revenue_date")).distinct()
+    recomputed = days.join(totals.withColumnRenamed("purchase_date", "revenue_date"), "revenue_date", "left")
+    both = stored.join(recomputed, "revenue_date", "full").select(
+        "revenue_date",
+        F.coalesce("stored", F.lit(0)).cast("long").alias("stored_total"),
+        F.coalesce("recomputed", F.lit(0)).cast("long").alias("recomputed_total"),
+    )
+    return both.withColumn("differs", F.col("stored_total") != F.col("recomputed_total"))

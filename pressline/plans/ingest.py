@@ -6,6 +6,7 @@ read back, so the result is what a later reader of the table sees.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark import StorageLevel
@@ -83,33 +84,24 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_schema(spark: SparkSession, lines: DataFrame, workdir: str) -> tuple[T.StructType, bool]:
-    """Spark's merged schema over the lines that are JSON objects, and whether any line is not one.
+    """The merged schema over the lines that are JSON objects, and whether any line is not one.
 
-    The object lines are written once as text and scanned by Spark's JSON reader with
-    every line sampled; the merged schema is saved as JSON text beside them.
+    Every line is read.  The tasks reduce the lines to the kinds of value seen at each field;
+    only these distinct pairs reach the driver.  The schema is saved as JSON text.
     """
-    classified = raw_lines.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        objects = classified.where(F.col("status") != raw_lines.MALFORMED).select(F.col("line").alias("value"))
-        objects.write.mode("errorifexists").text(f"{workdir}/object_lines")
-        has_other = classified.where(F.col("status") == raw_lines.MALFORMED).limit(1).count() > 0
-        has_objects = classified.where(F.col("status") != raw_lines.MALFORMED).limit(1).count() > 0
-    finally:
-        classified.unpersist()
-    if has_objects:
-        inferred = spark.read.option("samplingRatio", "1.0").json(f"{workdir}/object_lines").schema
-    else:
-        inferred = T.StructType([])
-    spark.createDataFrame([(inferred.json(),)], "value string").coalesce(1).write.mode("errorifexists").text(
+    kinds = {(tuple(json.loads(row["place"])), row["kind"]) for row in raw_lines.field_kinds(lines).collect()}
+    objects = kinds - {((), raw_lines.MALFORMED)}
+    merged = raw_lines.merged_type(objects) if objects else T.StructType([])
+    spark.createDataFrame([(merged.json(),)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{workdir}/schema"
     )
-    return inferred, has_other
+    return merged, ((), raw_lines.MALFORMED) in kinds
 
 
 def infer_article_schema(spark: SparkSession, folder: str) -> DataFrame:
     """One row per field path of the merged schema of all raw lines."""
     inferred, has_other = infer_schema(spark, _lines(spark, folder), run_dir(spark, "infer_article_schema"))
-    rows = [p for p in raw_lines.schema_paths(inferred) if p[0] != "_corrupt_record"]
+    rows = raw_lines.schema_paths(inferred)
     if has_other:
         rows.append(("_corrupt_record", "string"))
     return spark.createDataFrame(rows, "path string, data_type string")
@@ -120,9 +112,8 @@ def stage_by_day(articles: DataFrame, path: str) -> None:
 
     ``path`` must not exist yet; a re-run stages into a new folder instead of appending.
     """
-    articles.withColumn("published_date", utc_date(published_at())).write.mode("errorifexists").partitionBy(
-        "published_date"
-    ).parquet(path)
+    dated = articles.withColumn("published_date", utc_date(published_at())).hint("rebalance", "published_date")
+    dated.write.mode("errorifexists").partitionBy("published_date").parquet(path)
 
 
 def stage_articles_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ catalog, with its data under the shared work folder.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,22 +68,15 @@ def relayout_brew_batches(
     )
 
 
-def _own_target() -> str:
-    """A target name of its own for jobs that re-lay the table only to read it."""
-    return f"{TARGET_TABLE}_{uuid.uuid4().hex[:12]}"
+def brew_batches_for_day_in(spark: SparkSession, table: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """One brew day's batches from re-laid table ``table``; only that day's partition is scanned."""
+    return spark.table(table).where(F.col(DAY_COLUMN) == F.lit(day).cast("date"))
 
 
-def brew_batches_for_day(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """One brew day's batches from the re-laid table; only that day's partition is scanned."""
-    table = relayout_brew_batches(spark, folder, target=_own_target())
-    return table.where(F.col(DAY_COLUMN) == F.lit(day).cast("date"))
-
-
-def relayout_verify(spark: SparkSession, folder: str) -> DataFrame:
-    """Row and partition check of the re-laid table against its source."""
-    target = relayout_brew_batches(spark, folder, target=_own_target())
+def relayout_verify_of(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Row and partition check of re-laid table ``table`` against its source."""
     source = read_table(spark, folder, "brew_batches")
-    return layout.verify_relayout(source, target.select(*source.columns, DAY_COLUMN), DAY_COLUMN)
+    return layout.verify_relayout(source, spark.table(table).select(*source.columns, DAY_COLUMN), DAY_COLUMN)
 
 
 def daily_location_volume(spark: SparkSession, folder: str) -> DataFrame:

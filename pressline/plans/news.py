@@ -26,6 +26,21 @@ def unique_author_count(spark: SparkSession, folder: str) -> DataFrame:
     return news.unique_author_count(read_articles(spark, folder))
 
 
+def author_activity_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles per author and publication day."""
+    return news.author_activity_by_day(read_articles(spark, folder))
+
+
+def site_link_host_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of sites by the number of link hosts they share."""
+    return links.site_link_host_overlap(read_articles(spark, folder))
+
+
+def person_mention_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons whose mentions rise above the week before."""
+    return mentions.person_mention_trends(read_articles(spark, folder))
+
+
 def approx_unique_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct non-NULL authors."""
     return news.approx_unique_authors(read_articles(spark, folder))

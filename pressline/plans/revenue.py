@@ -92,7 +92,7 @@ def append_daily_revenue_to(spark: SparkSession, folder: str, table: str, day: s
 
 def replace_revenue_day_in(spark: SparkSession, folder: str, table: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Write ``day``'s revenue as the whole of that day's partition; safe to re-run."""
-    partitioned.replace_partitions(spark, table, daily_revenue(spark, folder, day), ["revenue_date"])
+    partitioned.replace_partitions(spark, table, daily_revenue(spark, folder, day), ["revenue_date"], [(day,)])
     return read_revenue_table(spark, table)
 
 
@@ -120,7 +120,7 @@ def run_revenue_shard(
     rows = revenue.daily_revenue_shard(
         users_table(spark, folder), purchases_table(spark, folder), index, count, day, key_space
     ).withColumn("shard", F.lit(index))
-    partitioned.replace_partitions(spark, table, rows, ["revenue_date", "shard"])
+    partitioned.replace_partitions(spark, table, rows, ["revenue_date", "shard"], [(day, str(index))])
 
 
 def daily_revenue_run_into(
@@ -145,11 +145,8 @@ def revenue_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled revenue for every user and day of the history, written partitioned by day."""
     out = run_dir(spark, "revenue_backfill") + "/revenue"
     rows = revenue.revenue_backfill(users_table(spark, folder), purchases_table(spark, folder))
-    # Range-partitioned by (day, user): each task writes a contiguous run of days, so a day
-    # is a few files rather than one per task, and no day has to fit in one task.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = rows.repartitionByRange(parts, "revenue_date", "user_id")
-    laid.write.mode("errorifexists").partitionBy("revenue_date").parquet(out)
+    # Rebalancing puts a day in a few files; Spark sizes the tasks and splits a large day.
+    rows.hint("rebalance", "revenue_date").write.mode("errorifexists").partitionBy("revenue_date").parquet(out)
     return spark.read.parquet(out).select(*REVENUE_COLUMNS)
 
 
@@ -207,6 +204,12 @@ def purchase_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.purchase_value_quantiles(purchases_table(spark, folder))
 
 
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which the revenue table differs from what the past purchases add up to."""
+    past = read_table(spark, folder, "past_purchases", PURCHASES_SCHEMA)
+    return revenue.revenue_reconciliation(users_table(spark, folder), past, revenue_history_table(spark, folder))
+
+
 def approx_daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.approx_daily_buyers(purchases_table(spark, folder))
 

@@ -23,11 +23,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
+def _dealt(df: DataFrame, num_files: int) -> DataFrame:
+    """The rows in at most ``num_files`` partitions, of which the first has rows if there are any.
+
+    Spark writes a file for the first partition even when it is empty, and for no other empty one.
+    """
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(num_files, "_row").drop("_row")
+
+
 def write_json_lines(df: DataFrame, path: str, num_files: int = 8) -> None:
     """One compact JSON object per line, in at most ``num_files`` non-empty files."""
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
-    df.repartition(num_files).write.mode("errorifexists").options(**_JSON_OPTIONS).json(path)
+    _dealt(df, num_files).write.mode("errorifexists").options(**_JSON_OPTIONS).json(path)
 
 
 def _bracket_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,7 +68,7 @@ def write_json_arrays(df: DataFrame, path: str, num_files: int = 8) -> None:
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
     objs = df.select(F.to_json(F.struct(*df.columns), {**_JSON_OPTIONS, "pretty": "true"}).alias("obj"))
-    lines = objs.repartition(num_files).mapInPandas(
+    lines = _dealt(objs, num_files).mapInPandas(
         _bracket_batches, T.StructType([T.StructField("value", T.StringType())])
     )
     lines.write.mode("errorifexists").option("lineSep", "\n").text(path)

@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pressline.session import work_dir
+
 VERSIONS = "_versions"
 
 
@@ -60,22 +64,43 @@ def _version_folder(spark: SparkSession, table: str) -> str:
     return f"{root}/{VERSIONS}/{uuid.uuid4().hex}"
 
 
-def replace_partitions(spark: SparkSession, table: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+def _partition_spec(partition_by: Sequence[str], values: Sequence) -> str:
+    return ", ".join(f"{_quote(c)} = {'null' if v is None else _literal(v)}" for c, v in zip(partition_by, values, strict=True))
+
+
+def replace_partitions(
+    spark: SparkSession,
+    table: str,
+    df: DataFrame,
+    partition_by: Sequence[str],
+    replaced: Sequence[Sequence] = (),
+) -> None:
     """Make the rows of ``df`` the whole content of every partition they fall in.
 
-    Other partitions stay untouched.  Re-running with the same rows gives the same table.
-    The partition values present are collected (one row per partition, bounded by the
-    partitions one write touches).
+    ``replaced`` names partitions that are replaced even if ``df`` has no rows for them; these
+    leave the table.  Other partitions stay untouched.  Re-running with the same rows gives
+    the same table.  ``df`` is computed once.  The values of the written partitions are read
+    from the new files' folder names, one row for each partition.
     """
     columns = spark.table(table).columns
     folder = _version_folder(spark, table)
     df.select(*columns).write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
-    touched = df.select(*partition_by).distinct().collect()
-    for row in touched:
-        spec = ", ".join(f"{_quote(c)} = {_literal(row[c])}" for c in partition_by)
-        path = folder + "/" + "/".join(f"{c}={row[c]}" for c in partition_by)
-        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {_literal(path)}")
-        spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION {_literal(path)}")
+    written = spark.read.schema(spark.table(table).schema).parquet(folder)
+    found = {tuple(row) for row in written.select(*partition_by).distinct().collect()}
+    partitions = f"SHOW PARTITIONS {_quote(table)}"
+    known = {row["partition"] for row in spark.sql(partitions).collect()}
+    added = []
+    for values in sorted(found, key=str):
+        spec = _partition_spec(partition_by, values)
+        path = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_by, values, strict=True))
+        if path in known:
+            spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION {_literal(f'{folder}/{path}')}")
+        else:
+            added.append(f"PARTITION ({spec}) LOCATION {_literal(f'{folder}/{path}')}")
+    if added:
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS {' '.join(added)}")
+    for values in {tuple(map(str, values)) for values in replaced} - {tuple(map(str, row)) for row in found}:
+        spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION ({_partition_spec(partition_by, values)})")
     spark.sql(f"REFRESH TABLE {_quote(table)}")
 
 
@@ -89,24 +114,22 @@ def merge_by_key(
     """Upsert ``incoming`` into ``table`` by ``keys``, rewriting only the partitions it touches.
 
     In those partitions, stored rows whose key is incoming are replaced by the incoming
-    row and the others are kept, repeats included.  ``incoming`` holds full values, not
-    increments, so merging the same rows twice leaves the same table.  The keys must
-    include the partition columns.
+    row and the others are kept, repeats included.  NULL keys equal each other.  ``incoming``
+    holds full values, not increments, so merging the same rows twice leaves the same table.
+    The keys must include the partition columns.  ``incoming`` is checkpointed, so that it is
+    computed once.
     """
-    touched = incoming.select(*partition_by).distinct().collect()
-    if not touched:
-        return
+    work_dir(spark)
+    incoming = incoming.checkpoint()
     current = spark.table(table)
-    in_touched = None
-    for row in touched:
-        cond = None
-        for c in partition_by:
-            part = F.col(c).isNull() if row[c] is None else F.col(c) == F.lit(row[c])
-            cond = part if cond is None else cond & part
-        in_touched = cond if in_touched is None else in_touched | cond
-    kept = current.where(in_touched).join(incoming.select(*keys).distinct(), list(keys), "left_anti")
-    merged = kept.unionByName(incoming.select(*current.columns))
-    replace_partitions(spark, table, merged, partition_by)
+
+    def same(other: DataFrame, columns: Sequence[str]) -> Column:
+        return reduce(and_, (current[c].eqNullSafe(other[f"_{c}"]) for c in columns))
+
+    touched = incoming.select(*(F.col(c).alias(f"_{c}") for c in partition_by)).distinct()
+    replaced = incoming.select(*(F.col(c).alias(f"_{c}") for c in keys)).distinct()
+    kept = current.join(touched, same(touched, partition_by), "left_semi").join(replaced, same(replaced, keys), "left_anti")
+    replace_partitions(spark, table, kept.unionByName(incoming.select(*current.columns)), partition_by)
 
 
 def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
@@ -117,15 +140,21 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
     spark.sql(f"REFRESH TABLE {_quote(table)}")
 
 
-def drop_external_table(spark: SparkSession, name: str) -> None:
-    """Remove catalog entry ``name`` if it exists; its data files stay where they are.
+def external_table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether ``name`` is in the catalog.
 
     A managed table's files belong to the catalog and would be deleted with it, so such a
     table is refused.
     """
     if not spark.catalog.tableExists(name):
-        return
-    kind = spark.catalog.getTable(name).tableType
-    if kind == "MANAGED":
+        return False
+    if spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"{name} is a managed table; dropping it would delete its data")
+    return True
+
+
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Remove catalog entry ``name`` if it exists; its data files stay where they are."""
+    if not external_table_exists(spark, name):
+        return
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")

@@ -108,6 +108,7 @@ def _visit(value, dtype: T.DataType, path: str, found: set) -> None:
         return
     if not _matches(value, dtype):
         found.add((path, MISTYPED))
+        _visit_below(value, dtype, path, found)
         return
     if isinstance(dtype, T.StructType):
         fields = {f.name: f.dataType for f in dtype.fields}
@@ -122,6 +123,20 @@ def _visit(value, dtype: T.DataType, path: str, found: set) -> None:
             _visit(e, dtype.elementType, path, found)
 
 
+def _visit_below(value, dtype: T.DataType, path: str, found: set) -> None:
+    """Go on below a mistyped value: its fields may still be in the schema, or unknown to it."""
+    while isinstance(dtype, T.ArrayType):
+        dtype = dtype.elementType
+    if isinstance(value, list):
+        for e in value:
+            _visit_below(e, dtype, path, found)
+    elif isinstance(value, dict):
+        if isinstance(dtype, T.StructType):
+            _visit(value, dtype, path, found)
+        else:
+            _unknown_children(value, path, found)
+
+
 def check_line(line, schema: T.StructType = ARTICLE_SCHEMA) -> tuple[str, list[tuple[str, str]]]:
     """``(status, drift)`` of one raw line; drift lists (path, kind) pairs, each once."""
     obj = _parse_object(line)
@@ -179,6 +194,62 @@ def drift_report(classified: DataFrame) -> DataFrame:
     )
 
 
+# Steps of a field's place: a list holds field names, and ``None`` for the elements of an array.
+def _kinds_below(value, place: tuple, found: set) -> None:
+    if isinstance(value, dict):
+        found.add((place, "struct"))
+        for k, v in value.items():
+            _kinds_below(v, (*place, k), found)
+    elif isinstance(value, list):
+        found.add((place, "array"))
+        for e in value:
+            _kinds_below(e, (*place, None), found)
+    else:
+        names = {bool: "boolean", int: "bigint", float: "double", str: "string", type(None): "void"}
+        found.add((place, names[type(value)]))
+
+
+def _kind_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    found: set = set()
+    for pdf in batches:
+        for line in pdf["line"]:
+            obj = _parse_object(line)
+            if obj is None:
+                found.add(((), MALFORMED))
+            else:
+                _kinds_below(obj, (), found)
+    yield pd.DataFrame([(json.dumps(place), kind) for place, kind in found], columns=["place", "kind"])
+
+
+def field_kinds(lines: DataFrame) -> DataFrame:
+    """Distinct (place, kind): the kinds of JSON value that the lines hold at each field.
+
+    ``place`` is a JSON list of field names, with null for the elements of an array.  A line that is
+    not an object gives the kind ``malformed`` at the empty place.
+    """
+    return lines.select("line").mapInPandas(_kind_batches, "place string, kind string").distinct()
+
+
+def merged_type(kinds: set[tuple[tuple, str]]) -> T.DataType:
+    """The type that fits all kinds of value seen at a place and below it, fields sorted by name.
+
+    bigint with double is double; other conflicts, and places without a value, are string.
+    """
+    here = {kind for place, kind in kinds if not place} - {"void"}
+    below: dict = {}
+    for place, kind in kinds:
+        if place:
+            below.setdefault(place[0], set()).add((place[1:], kind))
+    if here == {"struct"} or not here and below:
+        names = sorted(name for name in below if name is not None)
+        return T.StructType([T.StructField(name, merged_type(below[name])) for name in names])
+    if here == {"array"}:
+        return T.ArrayType(merged_type(below.get(None, set())))
+    if here and here <= {"bigint", "double"}:
+        return T.DoubleType() if "double" in here else T.LongType()
+    return T.BooleanType() if here == {"boolean"} else T.StringType()
+
+
 def schema_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
     """``(path, simple type)`` for every field at every depth; array elements keep the array's path."""
     out: list[tuple[str, str]] = []

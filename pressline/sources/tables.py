@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pressline.schemas import ARTICLE_SCHEMA
+from pressline.sources.json_files import read_json
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,26 +23,18 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
 
 
 def read_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """The article records, always read with the fixed nested schema (never inferred)."""
-    return read_table(spark, folder, "articles", ARTICLE_SCHEMA)
+    """The article records, always read with the fixed nested schema (never inferred).
+
+    A folder without an ``articles.parquet`` is taken as a crawl's folder of ``*.json`` files, one
+    record per line.
+    """
+    try:
+        return read_table(spark, folder, "articles", ARTICLE_SCHEMA)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_json(spark, f"{folder.rstrip('/')}/*.json", ARTICLE_SCHEMA)
 
 
 def read_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sentiment_lexicon")
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
-
-    CPU-heavy row work (tokenizing long texts) on a scan of a few large row groups would
-    otherwise run in a few tasks.  Inputs that already come in enough partitions are
-    returned unchanged, so on large data this adds no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:  # sessions without RDD access (Spark Connect)
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)

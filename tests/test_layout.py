@@ -68,7 +68,7 @@ def test_every_written_file_is_sorted_by_the_cluster_column(spark, events, scrat
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS lay3 LOCATION '{scratch}/lay3.db'")
     layout.relayout_table(spark, "events_src", "lay3.sorted", f"{scratch}/data3", "ts", ["event_type"],
-                          day_col="ts_day", num_partitions=3)
+                          day_col="ts_day")
     files = glob.glob(f"{scratch}/data3/*/ts_day=*/*.parquet")
     assert files
     for path in files:

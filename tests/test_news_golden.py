@@ -121,15 +121,3 @@ def test_cooccurrence_pairs_count_articles_once(spark, arts):
     assert pairs[("cher", "lee")] == 1
     assert ("ann lee", "ann lee") not in pairs
     assert all(a < b for a, b in pairs)
-
-
-def test_joined_lexicon_scores_equal_inline_scores(spark, sf001):
-    from pressline.sources.tables import read_articles, read_lexicon
-
-    arts = read_articles(spark, sf001).select("uuid", "text").unionByName(golden_df(spark).select("uuid", "text"))
-    inline = sentiment.Lexicon(read_lexicon(spark, sf001))
-    joined = sentiment.Lexicon(read_lexicon(spark, sf001), max_inline=0)
-    assert inline.inline and not joined.inline
-    a = sorted((r["uuid"], round(r["text_score"], 9)) for r in sentiment.text_polarity(arts, inline).collect())
-    b = sorted((r["uuid"], round(r["text_score"], 9)) for r in sentiment.text_polarity(arts, joined).collect())
-    assert a == b

@@ -9,6 +9,18 @@ import pytest
 
 from pressline.plans import ingest, layout, news, revenue, streams
 
+
+
+def _day_of_laid_out_table(spark, folder):
+    layout.relayout_brew_batches(spark, folder, target="brewing.batches_to_read")
+    return layout.brew_batches_for_day_in(spark, "brewing.batches_to_read")
+
+
+def _check_of_laid_out_table(spark, folder):
+    layout.relayout_brew_batches(spark, folder, target="brewing.batches_to_check")
+    return layout.relayout_verify_of(spark, folder, "brewing.batches_to_check")
+
+
 CASES = [
     (news.person_mention_counts, news.PERSON_MENTION_COUNTS_SQL),
     (news.location_mention_counts, news.LOCATION_MENTION_COUNTS_SQL),
@@ -60,9 +72,9 @@ CASES = [
     (layout.relayout_column_definitions, layout.RELAYOUT_COLUMN_DEFINITIONS_SQL),
     (layout.relayout_table_options, layout.RELAYOUT_TABLE_OPTIONS_SQL),
     (layout.daily_location_volume, layout.DAILY_LOCATION_VOLUME_SQL),
-    (layout.brew_batches_for_day, layout.BREW_BATCHES_FOR_DAY_SQL),
+    (_day_of_laid_out_table, layout.BREW_BATCHES_FOR_DAY_SQL),
     (layout.relayout_brew_batches, layout.RELAYOUT_BREW_BATCHES_SQL),
-    (layout.relayout_verify, layout.RELAYOUT_VERIFY_SQL),
+    (_check_of_laid_out_table, layout.RELAYOUT_VERIFY_SQL),
 ]
 
 
