@@ -39,7 +39,7 @@ def contamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The piece ids of every document, with the text that they decode to."""
-    return sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs))
+    return sentence_pieces.encode_pieces(docs, decoded=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

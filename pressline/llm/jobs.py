@@ -66,9 +66,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode all documents in pieces, decode them again and report whether the text came back."""
+    """Encode all documents in pieces, decode them again with a checksum of the text that came back."""
     docs = read_table(spark, folder, "documents")
-    decoded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs))
+    decoded = sentence_pieces.encode_pieces(docs, decoded=True)
     return decoded.select(
         "doc_id", "n_pieces", "pieces", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
     )

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from pressline.llm.common import per_worker, text_slices
 from pressline.llm.pieces import BLANK, PieceTable
 from pressline.llm.units import UnitCodes, cuts_with_texts, text_bytes
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 class PieceCodec:
@@ -106,18 +107,28 @@ def blank_runs(data: bytes) -> np.ndarray:
     return np.flatnonzero(blank & ~np.append(False, blank[:-1]))
 
 
-def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _model_path(model_file: str | None) -> str:
+    return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_pieces(
+    docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """One row (id, ``n_pieces``, ``pieces``) per document, with the library's own ids.
 
-    A NULL or empty text has no pieces.  ``model_file`` defaults to ``piece_bpe_32k.model`` in the
-    folder that the environment variable TOKENIZER_DIR names; the driver reads it and the tasks
-    get its pieces, which are as many as the vocabulary has.
+    A NULL or empty text has no pieces.  With ``decoded`` there is a column ``text`` too, decoded
+    from the pieces by the task that made them.  ``model_file`` defaults to
+    ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names; the
+    driver reads it and the tasks get its pieces, which are as many as the vocabulary has.
     """
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model_file = _model_path(model_file)
     codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(model_file))
+    fields = [T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("n_pieces", T.LongType())]
+    fields.append(T.StructField("pieces", T.ArrayType(T.IntegerType())))
+    names = [field.name for field in fields]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = per_worker(("pieces", model_file), lambda: UnitCodes(codec.value.encode_units))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = per_worker(("pieces", model_file), lambda: UnitCodes(codec.value.encode_units, room=400_000))
         for part in text_slices(batches, 1, SLICE_BYTES):
             # The model writes blanks as its own mark, so a mark in the text is a blank to it.
             texts = [text.replace(BLANK, " ") if text else text for text in part.column(1).to_pylist()]
@@ -126,36 +137,31 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str =
             ids, counts = codes(data, starts)
             ends = np.append(0, np.cumsum(counts))[first]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(ends), pa.int64()), lists], ["id", "n", "pieces"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(ends), pa.int64()), lists], names)
 
-    kind = docs.schema[id_col].dataType
-    schema = T.StructType([T.StructField(id_col, kind), T.StructField("n_pieces", T.LongType()), T.StructField("pieces", T.ArrayType(T.IntegerType()))])
-    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(_named(run, schema), schema)
+    chosen = docs.select(id_col, F.col(text_col).cast("string"))
+    if not decoded:
+        return chosen.mapInArrow(encode, T.StructType(fields))
+    decode = _decoder(codec, 2)
+    return chosen.mapInArrow(lambda batches: decode(encode(batches)), T.StructType([*fields, T.StructField("text", T.StringType())]))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None, pieces_col: str = "pieces") -> DataFrame:
     """The encoded rows with a column ``text`` decoded from their pieces; no pieces give an empty text."""
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(model_file))
+    codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(_model_path(model_file)))
     encoded = encoded.drop("text")
-    at = encoded.columns.index(pieces_col)
     schema = T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())])
+    return encoded.mapInArrow(_decoder(codec, encoded.columns.index(pieces_col)), schema)
+
+
+def _decoder(codec: Broadcast, at: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds to Arrow batches the texts that the pieces in column ``at`` stand for."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(at)
             ids, ends = lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
             texts = [codec.value.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema.names)
-
-    return encoded.mapInArrow(run, schema)
-
-
-def _named(run, schema: T.StructType):
-    """``run`` with its batches' columns named as in ``schema``."""
-
-    def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in run(batches):
-            yield batch.rename_columns(schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return renamed
+    return decode

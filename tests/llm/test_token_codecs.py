@@ -51,6 +51,7 @@ def test_pieces_are_those_of_the_library_and_decode_to_the_text(docs):
     encoded = sentence_pieces.encode_pieces(docs)
     rows = sentence_pieces.decode_pieces(encoded).collect()
     assert len(rows) == len(TEXTS)
+    assert sorted(rows) == sorted(sentence_pieces.encode_pieces(docs, decoded=True).collect())
     for row in rows:
         text = TEXTS[500 - row.doc_id] or ""
         assert row.pieces == model.encode(text), text
