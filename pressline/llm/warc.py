@@ -170,7 +170,8 @@ def read_archive(spark: SparkSession, path: str, with_html: bool = False) -> Dat
     kept = saved(measured.groupBy("file").applyInPandas(_chained, _KEPT), "warc-index")
     records = kept.filter("piece = record")
     # A payload with record marks in it was cut into several pieces; these alone are joined again.
-    apart = kept.filter("parts > 1").select("piece", "record")
+    # They are few, and as a table of their own Spark knows it, and need not shuffle all pieces.
+    apart = saved(kept.filter("parts > 1").select("piece", "record"), "warc-cut-records")
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "piece", "body"))), lambda p: p["body"]), MARK)
     whole = pieces.join(apart, "piece").groupBy("record").agg(_payload(joined).alias("page"))
     mended = whole.select("record", _digest(F.col("page")).alias("d"), F.octet_length("page").cast("long").alias("n"))
