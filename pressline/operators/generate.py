@@ -52,3 +52,14 @@ def generate_purchases(users: DataFrame, day: str, seed: int) -> DataFrame:
         uniform_draw(seed, day, [F.col("user_id"), F.col("p")], 1, MAX_PURCHASE_VALUE).alias("value"),
         F.lit(day).cast("date").alias("purchase_date"),
     )
+
+
+def new_purchases(users: DataFrame, purchases: DataFrame, day: str, seed: int) -> DataFrame:
+    """``generate_purchases`` with ``txn_id`` values above all those of ``purchases``.
+
+    The ids follow the order of the users, so they don't depend on how the work is split.
+    """
+    made = generate_purchases(users, day, seed)
+    lowest = users.agg(F.min("user_id")).first()[0] or 0
+    highest = purchases.agg(F.max("txn_id")).first()[0] or 0
+    return made.withColumn("txn_id", F.col("txn_id") - F.lit(10 * lowest) + F.lit(highest))

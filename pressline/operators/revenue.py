@@ -11,6 +11,8 @@ day or the key range are applied before de-duplication so that they reach the Pa
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -113,11 +115,19 @@ def revenue_backfill(users: DataFrame, purchases: DataFrame) -> DataFrame:
     join is planned.
     """
     bounds = purchases.agg(F.min("purchase_date").alias("lo"), F.max("purchase_date").alias("hi")).first()
-    ids = known_users(users)
     if bounds is None or bounds["lo"] is None:
-        return ids.select("user_id", F.lit(0).cast("long").alias("total_revenue"), F.lit(None).cast("date").alias("revenue_date")).limit(0)
-    days = F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("INTERVAL 1 DAY"))
-    grid = ids.select("user_id", F.explode(days).alias("revenue_date"))
+        return known_users(users).select("user_id", F.lit(0).cast("long").alias("total_revenue"), F.lit(None).cast("date").alias("revenue_date")).limit(0)
+    return _zero_filled(users, purchases, F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("INTERVAL 1 DAY")))
+
+
+def revenue_for_days(users: DataFrame, purchases: DataFrame, days: list[date]) -> DataFrame:
+    """``daily_revenue`` of each of the given days; only their purchases are read."""
+    return _zero_filled(users, purchases.where(F.col("purchase_date").isin(days)), F.array(*map(F.lit, days)))
+
+
+def _zero_filled(users: DataFrame, purchases: DataFrame, days: Column) -> DataFrame:
+    """Each known user's total on each day of an array."""
+    grid = known_users(users).select("user_id", F.explode(days).alias("revenue_date"))
     totals = user_day_totals(purchases).withColumnRenamed("purchase_date", "revenue_date")
     return grid.join(totals, ["user_id", "revenue_date"], "left").select(
         "user_id", F.coalesce(F.col("revenue"), F.lit(0)).cast("long").alias("total_revenue"), "revenue_date"

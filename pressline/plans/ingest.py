@@ -19,19 +19,16 @@ from pressline.functions.records import record_columns
 from pressline.functions.times import parse_instant, utc_date
 from pressline.operators.news import LONG_MAX, current_articles, published_at
 from pressline.operators.news import unparsed_published_dates as flagged_dates
+from pressline.plans.news import report_table
 from pressline.schemas import ARTICLE_FIELDS, ARTICLE_SCHEMA
 from pressline.session import run_dir
 from pressline.sources import json_export, raw_lines
 from pressline.sources.partitioned import drop_external_table
-from pressline.sources.tables import read_articles, read_table
+from pressline.sources.tables import read_article_lines, read_articles, read_lexicon
 
 LINE_KEY = ["source_file", "line_no"]
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "article_lines")
-
-
 def flat_ingested(records: DataFrame) -> DataFrame:
     """Flat record columns of ingested records, keyed by file and line."""
     return records.select(*LINE_KEY, *record_columns())
@@ -69,18 +66,25 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine:
 def ingest_article_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Valid raw lines as flat records, after writing the article table and the quarantine."""
     out = run_dir(spark, "ingest_article_lines")
-    stored = ingest_lines(spark, _lines(spark, folder), f"{out}/articles", f"{out}/quarantine")
+    stored = ingest_lines(spark, read_article_lines(spark, folder), f"{out}/articles", f"{out}/quarantine")
     return flat_ingested(stored)
 
 
+def raw_news_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All news reports over the valid raw lines, from the article table that these are written to."""
+    out = run_dir(spark, "raw_news_reports")
+    stored = ingest_lines(spark, read_article_lines(spark, folder), f"{out}/articles", f"{out}/quarantine")
+    return report_table(stored, read_lexicon(spark, folder))
+
+
 def corrupt_article_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines that fail validation, with the reason."""
-    return raw_lines.quarantined(raw_lines.classify_lines(_lines(spark, folder)))
+    return raw_lines.quarantined(raw_lines.classify_lines(read_article_lines(spark, folder)))
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per unknown or mistyped field path."""
-    return raw_lines.drift_report(raw_lines.classify_lines(_lines(spark, folder)))
+    return raw_lines.drift_report(raw_lines.classify_lines(read_article_lines(spark, folder)))
 
 
 def infer_schema(spark: SparkSession, lines: DataFrame, workdir: str) -> tuple[T.StructType, bool]:
@@ -100,7 +104,7 @@ def infer_schema(spark: SparkSession, lines: DataFrame, workdir: str) -> tuple[T
 
 def infer_article_schema(spark: SparkSession, folder: str) -> DataFrame:
     """One row per field path of the merged schema of all raw lines."""
-    inferred, has_other = infer_schema(spark, _lines(spark, folder), run_dir(spark, "infer_article_schema"))
+    inferred, has_other = infer_schema(spark, read_article_lines(spark, folder), run_dir(spark, "infer_article_schema"))
     rows = raw_lines.schema_paths(inferred)
     if has_other:
         rows.append(("_corrupt_record", "string"))
@@ -189,7 +193,7 @@ def new_version_folder(location: str) -> str:
 def upsert_article_lines_into(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Merge the valid raw lines into article table ``table``; invalid lines go to a quarantine."""
     out = run_dir(spark, "upsert_article_lines")
-    classified = raw_lines.classify_lines(_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = raw_lines.classify_lines(read_article_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         raw_lines.quarantined(classified).write.mode("append").parquet(f"{out}/quarantine")
         incoming = raw_lines.parse_records(classified)

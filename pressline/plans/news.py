@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressline.operators import links, mentions, news, sentiment
+from pressline.operators import keywords, links, mentions, news, sentiment, tone_model
 from pressline.operators.graph import pagerank, weighted_edges
 from pressline.operators.polarity_model import apply_polarity_model, lexicon_labels, train_polarity_model
-from pressline.sources.tables import read_articles, read_lexicon
+from pressline.sources.tables import read_articles, read_lexicon, read_table
 
 
 def flatten_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +66,11 @@ def organization_mention_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_mentioned_persons(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` most mentioned person names with their rank."""
-    counts = mentions.entity_mention_counts(read_articles(spark, folder), "persons", "person")
+    return _top_persons(read_articles(spark, folder), n)
+
+
+def _top_persons(articles: DataFrame, n: int) -> DataFrame:
+    counts = mentions.entity_mention_counts(articles, "persons", "person")
     return mentions.ranked(counts, [F.desc("mentioned_count"), F.asc_nulls_first("person")], n)
 
 
@@ -76,7 +82,11 @@ def merged_mention_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_merged_mentions(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` highest merged mention totals with their rank."""
-    counts = mentions.entity_mention_counts(read_articles(spark, folder), "persons", "person")
+    return _top_merged(read_articles(spark, folder), n)
+
+
+def _top_merged(articles: DataFrame, n: int) -> DataFrame:
+    counts = mentions.entity_mention_counts(articles, "persons", "person")
     merged = mentions.merged_mention_counts(counts)
     return mentions.ranked(merged, [F.desc("total_mentions"), F.desc("person")], n)
 
@@ -99,7 +109,11 @@ def external_link_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_external_link_pairs(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` (host, site) pairs with the most links, with their rank."""
-    counts = links.external_link_counts(read_articles(spark, folder))
+    return _top_link_pairs(read_articles(spark, folder), n)
+
+
+def _top_link_pairs(articles: DataFrame, n: int) -> DataFrame:
+    counts = links.external_link_counts(articles)
     order = [F.desc("num_links"), F.asc_nulls_first("external_website"), F.asc_nulls_first("news_website")]
     return mentions.ranked(counts, order, n)
 
@@ -178,8 +192,11 @@ def article_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_article_sentiment(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` most positive article rows with their rank."""
-    lex = sentiment.Lexicon(read_lexicon(spark, folder))
-    scored = sentiment.scored_articles(read_articles(spark, folder), lex).select(
+    return _top_sentiment(read_articles(spark, folder), read_lexicon(spark, folder), n)
+
+
+def _top_sentiment(articles: DataFrame, lexicon: DataFrame, n: int) -> DataFrame:
+    scored = sentiment.scored_articles(articles, sentiment.Lexicon(lexicon)).select(
         F.col("thread.url").alias("url"), "sentiment_score"
     )
     return mentions.ranked(scored, [F.desc("sentiment_score"), F.asc_nulls_first("url")], n)
@@ -218,6 +235,43 @@ def learned_text_polarity(spark: SparkSession, folder: str) -> DataFrame:
     return apply_polarity_model(model, articles).select("uuid", "text_score")
 
 
+def article_keywords(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` words that set each article's text apart from the others."""
+    return keywords.article_keywords(read_articles(spark, folder), k)
+
+
+def polarity_model_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The tone of each labelled text as a model trained on all other texts predicts it."""
+    return tone_model.left_out_labels(read_table(spark, folder, "labelled_texts"))
+
+
+def polarity_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of labelled texts whose tone is predicted right from the others."""
+    return tone_model.label_accuracy(polarity_model_check(spark, folder))
+
+
+def report_table(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """All news reports over ``articles`` in one table: ``report, rank, item, site, value``."""
+    extremes = news.domain_share_extremes(news.article_shares(articles, "sum"))
+
+    def rows(report: str, df: DataFrame, value: str, item: str = "NULL", site: str = "NULL", rank: str = "1") -> DataFrame:
+        return df.selectExpr(
+            f"'{report}' AS report", f"CAST({rank} AS int) AS rank", f"CAST({item} AS string) AS item",
+            f"CAST({site} AS string) AS site", f"CAST({value} AS double) AS value",
+        )
+
+    reports = [
+        rows("authors", news.unique_author_count(articles), "unique_authors"),
+        rows("mentions", _top_persons(articles, 10), "mentioned_count", "person", rank="rank"),
+        rows("merged_mentions", _top_merged(articles, 20), "total_mentions", "person", rank="rank"),
+        rows("links", _top_link_pairs(articles, 10), "num_links", "external_website", "news_website", "rank"),
+        rows("most_shared", extremes, "most_popular_article_num_shares", "most_popular_article", "domain"),
+        rows("least_shared", extremes, "least_popular_article_num_shares", "least_popular_article", "domain"),
+        rows("sentiment", _top_sentiment(articles, lexicon, 10), "sentiment_score", "url", rank="rank"),
+    ]
+    return reduce(DataFrame.unionAll, reports)
+
+
 # Reference SQL (DuckDB dialect) over tables registered under their own names; the test
 # suite compares each job above with the statement stating what it returns.
 

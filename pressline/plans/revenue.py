@@ -164,6 +164,15 @@ def generate_purchases(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
     return spark.read.schema(PURCHASES_SCHEMA).parquet(out)
 
 
+def append_generated_purchases_to(
+    spark: SparkSession, folder: str, table: str, day: str = DEFAULT_DAY, seed: int = 42
+) -> DataFrame:
+    """Append one day of generated purchases for every user to purchases table ``table``."""
+    made = generate.new_purchases(users_table(spark, folder), spark.table(table), day, seed)
+    partitioned.append(spark, table, made)
+    return spark.table(table)
+
+
 def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases of unknown users, written to a quarantine table and read back."""
     out = run_dir(spark, "orphan_purchases") + "/quarantine"
@@ -204,10 +213,30 @@ def purchase_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.purchase_value_quantiles(purchases_table(spark, folder))
 
 
+def past_purchases_table(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "past_purchases", PURCHASES_SCHEMA)
+
+
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which the revenue table differs from what the past purchases add up to."""
-    past = read_table(spark, folder, "past_purchases", PURCHASES_SCHEMA)
-    return revenue.revenue_reconciliation(users_table(spark, folder), past, revenue_history_table(spark, folder))
+    return revenue.revenue_reconciliation(
+        users_table(spark, folder), past_purchases_table(spark, folder), revenue_history_table(spark, folder)
+    )
+
+
+def repair_revenue_history_in(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Recompute the days of revenue table ``table`` whose sum differs from the past purchases.
+
+    Other days aren't touched.  Each day is replaced whole, so a run after a stop finds the days
+    that are still wrong and ends with the same table.  The driver holds the list of wrong days.
+    """
+    users, past = users_table(spark, folder), past_purchases_table(spark, folder)
+    checked = revenue.revenue_reconciliation(users, past, read_revenue_table(spark, table))
+    days = [row["revenue_date"] for row in checked.where("differs").select("revenue_date").collect()]
+    if days:
+        rows = revenue.revenue_for_days(users, past, days).hint("rebalance", "revenue_date")
+        partitioned.replace_partitions(spark, table, rows, ["revenue_date"], [(day,) for day in days])
+    return read_revenue_table(spark, table)
 
 
 def approx_daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,6 +377,19 @@ UNION ALL
 SELECT * FROM ({DAILY_REVENUE_SQL}) WHERE user_id >= 0 AND user_id < 10000
 """
 
+REPAIR_REVENUE_HISTORY_SQL = f"""
+WITH t AS (SELECT user_id, purchase_date AS revenue_date, coalesce(sum(value), 0) AS s
+           FROM (SELECT DISTINCT ON (txn_id) * FROM past_purchases) WHERE user_id IN (SELECT user_id FROM shop_users)
+           GROUP BY 1, 2),
+totals AS (SELECT revenue_date, total_revenue AS stored, 0 AS bought FROM revenue_history
+           UNION ALL SELECT revenue_date, 0, s FROM t),
+wrong AS (SELECT revenue_date FROM totals GROUP BY 1 HAVING sum(stored) <> sum(bought))
+SELECT user_id, total_revenue, revenue_date FROM revenue_history WHERE revenue_date NOT IN (SELECT * FROM wrong)
+UNION ALL
+SELECT u.user_id, CAST(coalesce(t.s, 0) AS BIGINT), w.revenue_date
+FROM {_KNOWN} u CROSS JOIN wrong w LEFT JOIN t ON t.user_id = u.user_id AND t.revenue_date = w.revenue_date
+"""
+
 STREAMING_DAILY_REVENUE_SQL = f"""
 SELECT user_id, purchase_date, CAST(coalesce(sum(value), 0) AS BIGINT) AS total_revenue
 FROM {_COUNTED} GROUP BY 1, 2

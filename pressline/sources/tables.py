@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pressline.schemas import ARTICLE_SCHEMA
@@ -36,5 +37,21 @@ def read_articles(spark: SparkSession, folder: str) -> DataFrame:
     return read_json(spark, f"{folder.rstrip('/')}/*.json", ARTICLE_SCHEMA)
 
 
+def read_article_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw article lines: ``source_file, line_no, line``.
+
+    A folder without an ``article_lines.parquet`` is taken as a crawl's folder of ``*.json`` files,
+    whose lines have no number.
+    """
+    try:
+        return read_table(spark, folder, "article_lines")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.read.text(f"{folder.rstrip('/')}/*.json", lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source_file"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")
+    )
+
+
 def read_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sentiment_lexicon")

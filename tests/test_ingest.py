@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pressline.plans import ingest
 from pressline.schemas import ARTICLE_SCHEMA
 from pressline.sources import json_export, raw_lines
+from pressline.sources.tables import read_article_lines
 from tests.articles_fixture import GOLDEN, golden_df
 
 GOOD = json.dumps(GOLDEN[0])
@@ -149,7 +150,7 @@ def _expected_record(obj):
 def test_ingested_values_equal_a_plain_python_parse(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     got = {(r[0], r[1]): tuple(r[2:]) for r in ingest.ingest_article_lines(spark, folder).collect()}
-    lines = ingest._lines(spark, folder).collect()
+    lines = read_article_lines(spark, folder).collect()
     expected = {}
     for r in lines:
         status, _ = raw_lines.check_line(r["line"])
@@ -170,3 +171,28 @@ def test_ingest_appends_to_existing_tables(spark, scratch):
 def test_inference_with_no_object_line(spark, scratch):
     inferred, other = ingest.infer_schema(spark, _lines(spark, ["", "[1]", "x"]), scratch)
     assert other and len(inferred.fields) == 0
+
+
+def test_raw_reports_skip_bad_lines_and_equal_the_reports_of_the_records(spark, scratch):
+    from pressline.plans.news import report_table
+    from tests.articles_fixture import LEXICON, article
+
+    record = lambda k, name: article(
+        f"u{k}", "s.com", f"http://s.com/{k}", "A", [(name, "positive")], [], [], ["http://x.org/1"], (k, 0, 0, 0, 0, 0), "good"
+    )
+    records = [record(1, "Ann Lee"), record(2, "Lee"), record(2, "Lee")]
+    with open(f"{scratch}/crawl.json", "w") as file:
+        file.write("\n".join([*map(json.dumps, records), "{broken", ""]))
+    lexicon = spark.createDataFrame(LEXICON, "word string, polarity double")
+    lexicon.write.parquet(f"{scratch}/sentiment_lexicon.parquet")
+    got = {tuple(row) for row in ingest.raw_news_reports(spark, scratch).collect()}
+    assert got == {tuple(row) for row in report_table(spark.createDataFrame(records, ARTICLE_SCHEMA), lexicon).collect()}
+    assert {row for row in got if row[0] != "sentiment"} == {
+        ("authors", 1, None, None, 1.0),
+        ("mentions", 1, "Lee", None, 2.0),
+        ("mentions", 2, "Ann Lee", None, 1.0),
+        ("merged_mentions", 1, "Ann Lee", None, 3.0),
+        ("links", 1, "x.org", "s.com", 3.0),
+        ("most_shared", 1, "http://s.com/2", "s.com", 4.0),
+        ("least_shared", 1, "http://s.com/1", "s.com", 1.0),
+    }

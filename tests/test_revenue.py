@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressline.operators import generate, revenue
-from pressline.schemas import PURCHASES_SCHEMA, USERS_SCHEMA
+from pressline.schemas import PURCHASES_SCHEMA, REVENUE_SCHEMA, USERS_SCHEMA
 from pressline.sources import partitioned
 from pressline.sources.key_ranges import read_key_range_slices, slice_predicates
 
@@ -152,3 +152,47 @@ def test_shard_and_day_filters_reach_the_scans(spark, sf001):
         pushed = scan.split("PushedFilters: [")[1].split("]")[0]
         assert "GreaterThanOrEqual(user_id,3333)" in pushed and "LessThanOrEqual(user_id,6665)" in pushed
     assert any("EqualTo(purchase_date,2024-01-15)" in s for s in scans)
+
+
+@pytest.fixture
+def new_table(spark, scratch):
+    """Creates an empty catalog table of a schema and gives its name."""
+    import uuid
+
+    def create(schema, partition_by=()):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS shop_tests LOCATION '{scratch}/db'")
+        name = f"shop_tests.t_{uuid.uuid4().hex[:8]}"
+        partitioned.create_table(spark, name, schema, f"{scratch}/{name}", partition_by)
+        return name
+
+    return create
+
+
+def test_repair_replaces_only_wrong_days(spark, users, purchases, scratch, new_table):
+    from pressline.plans import revenue as jobs
+
+    users.write.parquet(f"{scratch}/shop_users.parquet")
+    purchases.write.parquet(f"{scratch}/past_purchases.parquet")
+    table = new_table(REVENUE_SCHEMA, ["revenue_date"])
+    old = dt.date(2023, 12, 1)
+    # The 14th adds up, though to another user; the 15th is missing; nothing was bought on the old day.
+    stored = [(0, 7, D14), (0, 0, D14), (0, 0, D14), (1, 9, old)]
+    partitioned.append(spark, table, spark.createDataFrame(stored, REVENUE_SCHEMA))
+    expected = sorted([*stored[:3], (0, 15, D15), (1, 0, D15), (2, 3, D15), (0, 0, old), (1, 0, old), (2, 0, old)])
+    for _ in range(2):
+        assert sorted(map(tuple, jobs.repair_revenue_history_in(spark, scratch, table).collect())) == expected
+
+
+def test_generated_purchases_are_added_under_new_ids(spark, purchases, scratch, new_table):
+    from pressline.plans import revenue as jobs
+
+    ids = spark.createDataFrame([(-3, "a", None), (0, "b", None), (0, "b", None), (9_000_000_000_000, "c", None)], USERS_SCHEMA)
+    ids.write.parquet(f"{scratch}/shop_users.parquet")
+    table = new_table(PURCHASES_SCHEMA)
+    partitioned.append(spark, table, purchases)
+    rows = [tuple(row) for row in jobs.append_generated_purchases_to(spark, scratch, table, DAY).collect()]
+    made = list(rows)
+    for row in purchases.collect():
+        made.remove(tuple(row))
+    assert made and len({row[0] for row in made}) == len(made) and min(row[0] for row in made) > 6
+    assert all(1 <= row[2] <= 1000 and row[3] == D15 for row in made)
