@@ -7,6 +7,8 @@ table partitioned by ``revenue_date`` (and by ``shard`` for the fanned-out run),
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,14 +132,17 @@ def daily_revenue_run_into(
     day: str = DEFAULT_DAY,
     count: int = 3,
     key_space: int = DEFAULT_KEY_SPACE,
+    at_once: int = 8,
 ) -> DataFrame:
-    """The whole daily job: all ``count`` shard tasks, then the revenue table read back.
+    """The whole daily job: all ``count`` shard tasks, ``at_once`` of them at a time, then the table read back.
 
     ``table`` is partitioned by day and shard; rows written by other means carry a shard
     outside ``0 .. count-1`` (such as -1), so no task ever replaces them.
     """
-    for index in range(count):
-        run_revenue_shard(spark, folder, table, index, count, day, key_space)
+    with ThreadPoolExecutor(at_once) as pool:
+        tasks = [pool.submit(run_revenue_shard, spark, folder, table, index, count, day, key_space) for index in range(count)]
+    for task in tasks:
+        task.result()
     return read_revenue_table(spark, table)
 
 

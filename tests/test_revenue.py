@@ -196,3 +196,15 @@ def test_generated_purchases_are_added_under_new_ids(spark, purchases, scratch,
         made.remove(tuple(row))
     assert made and len({row[0] for row in made}) == len(made) and min(row[0] for row in made) > 6
     assert all(1 <= row[2] <= 1000 and row[3] == D15 for row in made)
+
+
+def test_shard_tasks_run_together_and_again(spark, users, purchases, scratch):
+    from pressline.plans import revenue as jobs
+
+    users.write.parquet(f"{scratch}/shop_users.parquet")
+    purchases.write.parquet(f"{scratch}/purchases.parquet")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS shard_tests LOCATION '{scratch}/db'")
+    jobs.create_revenue_table(spark, "shard_tests.revenue", f"{scratch}/revenue", by_shard=True)
+    for _ in range(2):
+        rows = jobs.daily_revenue_run_into(spark, scratch, "shard_tests.revenue", DAY, count=12, key_space=12).collect()
+        assert sorted(map(tuple, rows)) == [(0, 15, D15), (1, 0, D15), (2, 3, D15)]
