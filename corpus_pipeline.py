@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, encode.
 
 Each stage takes (spark, docs, folder), with the documents that the stage before kept, and all
-stages but the last return documents of the same columns.
+stages but the last return documents of the same columns, further ones unchanged.
 """
 
 from __future__ import annotations
@@ -9,32 +9,46 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressline.llm import decontaminate, quality_rules, sentence_pieces, simhash, substring_dedup
 from pressline.llm.common import saved
 from pressline.sources.tables import read_table
 
 
+def _apart(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that adds columns, which may be named like some that the documents bring."""
+    names = [name if name in ("doc_id", "text") else f"input_{name}" for name in docs.columns]
+    return step(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules, their host's included."""
-    return docs.join(quality_rules.assess(docs).filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Documents that pass the quality rules, their host's included.
+
+    Rows that share an id, or have none, are judged one by one.
+    """
+    row = F.struct("doc_id", F.xxhash64("text", "source").alias("content"))
+    keyed = docs.withColumn("judged_row", row)
+    kept = quality_rules.assess(keyed, id_col="judged_row").filter("kept").select("judged_row").distinct()
+    return keyed.join(kept, "judged_row", "left_semi").drop("judged_row")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each group of near-duplicates."""
+    """The document with the least id of each group of near-duplicates; those without an id stay."""
     groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    first = groups.filter("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("first_id")).distinct()
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that an earlier one has."""
-    return substring_dedup.remove_repeats(docs).select(docs.columns)
+    return _apart(docs, substring_dedup.remove_repeats)
 
 
 def contamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that aren't contaminated by a benchmark item."""
-    found = decontaminate.find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return found.filter("NOT contaminated").select(docs.columns)
+    items = read_table(spark, folder, "benchmark")
+    return _apart(docs, lambda renamed: decontaminate.find_contamination(renamed, items).filter("NOT contaminated"))
 
 
 def pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
