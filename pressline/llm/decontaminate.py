@@ -51,7 +51,7 @@ def phrase_blocks(items: DataFrame, id_col: str, text_col: str, window: int) ->
     for item, text in items.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).toLocalIterator():
         words = words_of(text)
         for start in range(max(1, len(words) - window + 1) if words else 0):
-            owners.setdefault(tuple(words[start : start + window]), set()).add(item)
+            owners.setdefault(tuple(words[start : start + window]), set()).update([] if item is None else [item])
         if len(owners) >= BLOCK_PHRASES:
             yield Phrases(owners, window)
             owners = {}
@@ -148,8 +148,8 @@ def find_contamination(
     Adds ``n_words``; ``spans``, the ranges of words to remove, merged and in order; ``items``,
     the ids of the items found; ``n_hit``, the words in spans; and ``contaminated``, whether these
     are at least ``min_percent`` of the document.  A phrase is ``window`` consecutive words of an
-    item, or a whole shorter item.  Items without words are never found.  Input columns named
-    like the added ones are replaced.
+    item, or a whole shorter item.  Items without words are never found; one without an id gives
+    spans, but is not listed.  Input columns named like the added ones are replaced.
     """
     added = [*_FOUND, "n_hit", "contaminated"]
     found = docs.drop(*added).withColumns(

@@ -154,7 +154,8 @@ def near_duplicates(
     Documents are linked when their fingerprints differ in at most ``radius`` bits; a component
     has the least id that its links reach.  Equal fingerprints, those of texts without words
     included, are one node, so exact copies add nothing to the search.  Repeated rows give
-    repeated rows.
+    repeated rows.  A document without an id links no others: it has the component of an equal
+    fingerprint, or NULL.
     """
     prints = checkpointed(fingerprints(docs, id_col, text_col, shingle_words))
     nodes = checkpointed(prints.groupBy("print").agg(F.min("id").alias("node")))
@@ -173,7 +174,7 @@ def near_duplicates(
             yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     links = (
-        _candidates(nodes, radius).repartition("grp").sortWithinPartitions("grp").mapInArrow(run, "a long, b long")
+        _candidates(nodes.filter("node IS NOT NULL"), radius).repartition("grp").sortWithinPartitions("grp").mapInArrow(run, "a long, b long")
     )
     members = connected_components(links)
     named = nodes.join(members, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))

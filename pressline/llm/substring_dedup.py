@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -150,7 +151,7 @@ def _parcels(shard: int, buckets: int, keys: np.ndarray, *columns: np.ndarray) -
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     present, at = np.unique(bucket[order], return_index=True)
-    cuts = [slice(a, b) for a, b in zip(at, [*at[1:], len(order)], strict=True)]
+    cuts = [slice(a, b) for a, b in zip(at, np.append(at, len(order))[1:], strict=True)]
     fields = {"bucket": pa.array(present, pa.int64()), "shard": pa.array([shard] * len(present), pa.int64())}
     for k, column in enumerate(columns):
         dealt = column[order]
@@ -188,9 +189,11 @@ def _seen_earlier(table: pa.Table) -> pa.Table:
 
 
 def _read(table: pa.Table, id_col: str, text_col: str) -> tuple[pa.Table, np.ndarray, Words]:
-    """The shard's rows in order of document, their ids and their words."""
-    table = table.take(pa.array(np.argsort(table[id_col].to_numpy(), kind="stable")))
-    return table, table[id_col].to_numpy(), Words([(text or "").encode() for text in table[text_col].to_pylist()])
+    """The shard's rows in order of document, their ids and their words.  Rows without an id come last."""
+    ids = pc.fill_null(table[id_col], np.iinfo(np.int64).max).to_numpy()
+    order = np.argsort(ids, kind="stable")
+    table = table.take(pa.array(order))
+    return table, ids[order], Words([(text or "").encode() for text in table[text_col].to_pylist()])
 
 
 def _shortened(words: Words, gone: np.ndarray, row: int) -> str:
@@ -209,7 +212,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A word goes when it is covered by a window of ``window`` words that also starts earlier: in
     a document with a smaller id, or before in the same one.  Windows are judged on the input.
     What stays keeps its white space; a text that loses nothing is unchanged, and one that
-    loses everything keeps its row.  Repeated rows of one id count as one after the other.
+    loses everything keeps its row.  Repeated rows of one id count as one after the other, and
+    rows without an id come after all others.
     Input columns named like the two counts are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
@@ -238,7 +242,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         at = np.flatnonzero(np.isin(chosen, _unpacked(shared, "c0")))
         values, first = np.unique(hashes[at], return_index=True)
         at = at[first]
-        return _parcels(shard, buckets, chosen[at], values, ids[words.text_of[starts[at]]].astype(np.int64))
+        return _parcels(shard, buckets, values, values, ids[words.text_of[starts[at]]])
 
     def remove(table: pa.Table, seen: pa.Table) -> pa.Table:
         table, _, words = _read(table, id_col, text_col)
