@@ -123,6 +123,42 @@ class ByteLevelUnits:
         return codes
 
 
+class AddedTokens:
+    """Cuts texts at the tokens that a vocabulary has beside the merged ones, such as an end mark.
+
+    The tokenizers library finds them, by their own rules for white space and whole words.  Its
+    model is replaced by one that takes all text between them as a single word.
+    """
+
+    _TEXT = 2**32 - 1
+
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer
+        from tokenizers.models import WordLevel
+
+        self._cutter = Tokenizer.from_str(vocabulary)
+        self._marks = [token.content for token in self._cutter.get_added_tokens_decoder().values()]
+        self._cutter.model = WordLevel({"": self._TEXT}, "")
+        self._cutter.pre_tokenizer = None
+
+    def __call__(self, texts: list[str | None], end_id: int) -> tuple[list[str | None], list[int], list[int]]:
+        """The parts of all texts, the id after each part, and the number of parts up to each text's end."""
+        parts, after, upto = [], [], []
+        for text in texts:
+            begin = 0
+            if text and any(mark in text for mark in self._marks):
+                found = self._cutter.encode(text, add_special_tokens=False)
+                for token, (start, end) in zip(found.ids, found.offsets, strict=True):
+                    if token != self._TEXT:
+                        parts.append(text[begin:start])
+                        after.append(token)
+                        begin = end
+            parts.append(text[begin:] if begin else text)
+            after.append(end_id)
+            upto.append(len(parts))
+        return parts, after, upto
+
+
 def _class(*members: int) -> np.ndarray:
     found = np.zeros(256, bool)
     found[list(members)] = True
@@ -160,7 +196,8 @@ def write_tokens(
     """Encode every text, append ``end_id`` to each document and write the token files to ``path``.
 
     Documents are sorted by id; repeated ids stay side by side.  A NULL text has the end id
-    alone.  ``vocabulary_file`` is a byte-level vocabulary of the tokenizers library and defaults to
+    alone.  Where a text spells out an added token of the vocabulary, it gets that token's id.
+    ``vocabulary_file`` is a byte-level vocabulary of the tokenizers library and defaults to
     ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names.
     """
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -169,14 +206,17 @@ def write_tokens(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = per_worker(("tokens", vocabulary_file), lambda: UnitCodes(ByteLevelUnits(vocabulary.value)))
+        cut = per_worker(("added tokens", vocabulary_file), lambda: AddedTokens(vocabulary.value))
         part, start = TaskContext.get().partitionId(), 0
         for rows in text_slices(batches, 1, BLOCK_BYTES):
-            data, bounds = text_bytes(rows.column(1).to_pylist())
+            parts, after, upto = cut(rows.column(1).to_pylist(), end_id)
+            data, bounds = text_bytes(parts)
             starts, first = cuts_with_texts(_word_starts(data), bounds)
             ids, counts = codes(data, starts)
             ends = np.append(0, np.cumsum(counts))[first]
-            ids = np.insert(ids, ends[1:], end_id)
-            columns = [[part], [start], [rows.column(0).to_pylist()], [np.diff(ends) + 1], *([x] for x in packed(ids))]
+            ids = np.insert(ids, ends[1:], after)
+            sizes = np.diff((ends + np.arange(len(ends)))[[0, *upto]])
+            columns = [[part], [start], [rows.column(0).to_pylist()], [sizes], *([x] for x in packed(ids))]
             kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[_BINARIES] * 3]
             start += len(ids)
             names = ["part", "start", "docs", "sizes", "levels", "bitmaps", "ranks"]

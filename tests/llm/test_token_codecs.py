@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from pressline.llm import sentence_pieces, token_files
 
@@ -14,6 +14,7 @@ TEXTS = [
     "é è ê ñ ß", "non breaking  space  em　wide  ", "日本語 の 文字列", "<|endoftext|> <s> </s> <unk> <0x41>", "🎉🎉 emoji‍\x00\x07",
     "it's we'll 'sat x'd 'S o'clock ''s", "a.b,c;d\nE.\nF\n\nG!\n", "x² ½ Ⅷ ªº word_with 9th a1b2", "«é», é. —a —", "a\n,b \n.c",
     "x" * 3000, "ab " * 4000, " " * 45 + "end" + " " * 7, "▁ literal ▁▁mark", "12345 67,89 --- === ((()))", "\n  b", "  x", "naïve   ☃  ́ z",
+    "before <|endoftext|> after", "é  \n <|endoftext|><|endoftext|>don't<|endoftext", "|>",
 ]
 
 
@@ -35,7 +36,6 @@ def test_token_files_hold_the_library_ids_in_order(spark, docs, scratch, monkeyp
     monkeypatch.setattr(token_files, "BLOCK_BYTES", 3000)
     token_files.write_tokens(docs, scratch + "/tokens")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     got = {r.doc_id: r for r in token_files.read_tokens(spark, scratch + "/tokens").collect()}
     start = 0
     for doc, text in sorted((500 - i, t) for i, t in enumerate(TEXTS)):
@@ -46,6 +46,17 @@ def test_token_files_hold_the_library_ids_in_order(spark, docs, scratch, monkeyp
     assert zlib.crc32(got[500].ids) == zlib.crc32(bytes(4))
 
 
+def test_added_tokens_keep_their_own_rules(spark, scratch):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.add_tokens([AddedToken("<mask>", lstrip=True), AddedToken("WORD", single_word=True)])
+    tokenizer.save(scratch + "/more.json")
+    # A text made up for the test.
+    text = "a  \n<mask> b WORD PASSWORD <mask><|endoftext|> c"
+    token_files.write_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string"), scratch + "/tokens", scratch + "/more.json")
+    ids = np.frombuffer(token_files.read_tokens(spark, scratch + "/tokens").first().ids, "<u4").tolist()
+    assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_pieces_are_those_of_the_library_and_decode_to_the_text(docs):
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = sentence_pieces.encode_pieces(docs)
