@@ -81,18 +81,24 @@ def text_features(
 def host_failure_rates(assessed: DataFrame, host_col: str, failed_col: str) -> DataFrame:
     """Per host: its documents, its failures and the shrunk failure rate.
 
-    The beta prior is fitted to the hosts by the method of moments.  When the hosts differ no
-    more than chance allows, or there is only one, the prior is so strong or so uninformed
-    that the rate falls back to the corpus mean or to the host's own share.
+    The beta prior is fitted to the hosts by the method of moments.  Hosts also differ by chance,
+    the more so the fewer documents they have.  Pairs of documents of one host show how far hosts
+    differ beyond that.  This spread is taken to be no less than its standard error, so that
+    hosts that differ by chance alone get a strong prior, but one that many documents overrule.
+    When no host has two documents, each keeps its own share.
     """
     hosts = assessed.filter(F.col(host_col).isNotNull()).groupBy(host_col).agg(
         F.count("*").alias("n_docs"), F.sum(F.col(failed_col).cast("long")).alias("n_failed")
     )
-    rate = F.col("n_failed") / F.col("n_docs")
-    fit = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread")).first()
-    mean, spread = fit["mean"] or 0.0, fit["spread"] or 0.0
-    strength = max(mean * (1 - mean) / spread - 1, 0.0) if spread > 0 else 0.0
-    shrunk = (F.col("n_failed") + F.lit(mean * strength)) / (F.col("n_docs") + F.lit(strength))
+    n, failed = F.col("n_docs"), F.col("n_failed")
+    mean = hosts.agg(F.avg(failed / n)).first()[0] or 0.0
+    # On average over chance, this is the square of the distance between a host's true rate and the mean.
+    apart = F.when(n > 1, failed * (failed - 1) / (n * (n - 1)) - 2 * mean * failed / n + mean**2)
+    fit = hosts.agg(F.avg(apart).alias("spread"), (F.stddev_pop(apart) / F.sqrt(F.count(apart))).alias("error")).first()
+    spread = 1.0 if fit["spread"] is None else max(fit["spread"], fit["error"])
+    chance = max(mean * (1 - mean) - spread, 0.0)
+    # The posterior mean for a prior worth chance / spread documents.
+    shrunk = (failed * spread + mean * chance) / (n * spread + chance) if chance else failed / n
     return hosts.withColumn("failure_rate", shrunk)
 
 

@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pressline.llm import quality_rules
@@ -47,6 +48,22 @@ def test_bad_host_takes_its_documents_along_and_small_hosts_are_shrunk(spark):
     assert 0.9 < rates[200] < 39 / 40 and rates[301] is None
 
 
+def test_hosts_that_differ_by_chance_alone_are_not_rejected(spark):
+    # Made-up hosts of three documents, of which 30% fail, and a large one that mostly fails.
+    failed = np.random.default_rng(0).random((1000, 3)) < 0.3
+    rows = [(f"small{k}", bool(x)) for k, host in enumerate(failed) for x in host] + [("large", k % 10 > 0) for k in range(3000)]
+    rates = quality_rules.host_failure_rates(spark.createDataFrame(rows, "host string, failed boolean"), "host", "failed")
+    got = {r.host: r.failure_rate for r in rates.collect()}
+    assert 0.85 < got.pop("large") < 0.9
+    assert failed.all(axis=1).any() and max(got.values()) < 0.5
+
+
+def test_hosts_with_one_document_keep_their_own_share(spark):
+    rows = [("a", True), ("b", True), ("c", False)]
+    rates = quality_rules.host_failure_rates(spark.createDataFrame(rows, "host string, failed boolean"), "host", "failed")
+    assert {r.host: r.failure_rate for r in rates.collect()} == {"a": 1, "b": 1, "c": 0}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality_rules.assess(docs).count() == 0
