@@ -34,10 +34,16 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each group of near-duplicates; those without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """One document of each group of near-duplicates: that with the least id, or any if none has an id.
+
+    Ids may be missing or shared, so every row gets a key of its own.  It is written with the
+    documents, as it could come out differently when they are read again.
+    """
+    rows = saved(docs.withColumn("own_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(rows, id_col="own_row").join(rows.select("own_row", "doc_id"), "own_row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "own_row")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.own_row")
+    return rows.join(first, "own_row", "left_semi").drop("own_row")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

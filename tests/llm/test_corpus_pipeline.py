@@ -42,7 +42,14 @@ def test_quality_judges_each_row(spark, folder):
 def test_one_near_duplicate_stays(spark, folder):
     rows = [(7, OWN[0], "a"), (2, OWN[0], "b"), (3, OWN[1], "a"), (None, OWN[2], None), (None, None, "a"), (8, None, "a"), (9, "", "a")]
     got = apply(spark, "near duplicates", table(spark, rows), folder)
-    assert got == sorted([(2, OWN[0]), (3, OWN[1]), (None, OWN[2]), (None, None), (8, None)], key=str)
+    assert got == sorted([(2, OWN[0]), (3, OWN[1]), (None, OWN[2]), (8, None)], key=str)
+
+
+def test_shared_and_missing_ids_leave_one_near_duplicate(spark, folder):
+    shared = [(2, OWN[0], "a"), (2, OWN[0], "a"), (2, OWN[0].upper(), "b"), (None, OWN[0], "a"), (5, OWN[0], "a")]
+    missing = [(None, OWN[1], "a"), (None, OWN[1], "a"), (None, OWN[1].upper(), "b")]
+    got = apply(spark, "near duplicates", table(spark, shared + missing), folder)
+    assert [(doc, text.lower()) for doc, text in got] == [(2, OWN[0]), (None, OWN[1])]
 
 
 def test_repeated_passages_go(spark, folder):
