@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 import types
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from pressline.session import run_dir, work_dir
 
@@ -52,3 +54,20 @@ def per_worker(key: object, make: Callable[[], object]) -> object:
     if key not in kept:
         kept[key] = make()
     return kept[key]
+
+
+class Sent:
+    """A broadcast value that brings the code of its classes along, as workers don't have this package."""
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._data = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def __getstate__(self) -> dict:
+        return {"_data": self._data}
+
+    @property
+    def value(self):
+        """The value, unpickled once in each task."""
+        if "_value" not in self.__dict__:
+            self._value = pickle.loads(self._data.value)
+        return self._value

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from pressline.llm import (
     decontaminate,
+    filter_audit,
     language_id,
+    lattice_likelihood,
     longest_match,
     quality_rules,
+    ranked_search,
     sentence_pieces,
     simhash,
     substring_dedup,
@@ -113,3 +116,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").filter(_fold(5) != 0)
     scored = toxicity.score(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove, overlap in and cost, for every order and every language."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document, learned from the four fifths that are not held out."""
+    scored = lattice_likelihood.score_texts(read_table(spark, folder, "documents"), _fold(5) != 1)
+    return scored.withColumn("held_out", F.coalesce(_fold(5) == 1, F.lit(False)))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
