@@ -16,7 +16,7 @@ words of each; the slices' word lists meet in a join, and bring each slice its w
 from __future__ import annotations
 
 import os
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
@@ -30,13 +30,20 @@ from pyspark.sql import types as T
 from pressline.llm.common import Sent, saved, text_slices
 from pressline.llm.model_files import UNIGRAM, read_pieces
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 #: Places times piece lengths that are worked on at once.
 CELLS = 2_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
+def _added(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum of two numbers given by their logarithms, either of which may be zero."""
+    most = np.maximum(np.maximum(one, other), -1e300)
+    with np.errstate(divide="ignore"):
+        return most + np.log(np.exp(one - most) + np.exp(other - most))
+
+
 class Lattice:
     """Sums over all ways to cut words into pieces.  Words and pieces are UTF-8 bytes."""
 
@@ -63,6 +70,9 @@ class Lattice:
             hashes[list(numbers)] = self._prefixes(b"".join(texts), length)[:, -1]
         self._order = np.append(np.argsort(hashes), self.count + 1)
         self._keys = np.append(np.sort(hashes), np.uint64(0))
+        #: Marks the first bits of all keys: most strings are no piece, and need no search.
+        self._marks = np.zeros(1 << 20, bool)
+        self._marks[hashes >> np.uint64(44)] = True
 
     def shares(self, totals: np.ndarray) -> np.ndarray:
         """Logarithm of each piece's share: of all pieces that begin words, or of the others and the end."""
@@ -79,15 +89,17 @@ class Lattice:
         return sums.T
 
     def _arcs(self, prefixes: np.ndarray, begin: int, end: int) -> np.ndarray:
-        """Numbers of the pieces of each length that end after each place from ``begin`` to ``end``."""
+        """Numbers of the pieces that end after each place from ``begin`` to ``end``, by place, length and word."""
         lengths = self.lengths[self.lengths < prefixes.shape[1]]
-        found = np.full((len(prefixes), end - begin, len(lengths)), self.count + 1, np.int32)
+        found = np.full((end - begin, len(lengths), len(prefixes)), self.count + 1, np.int32)
         for k, length in enumerate(lengths.tolist()):
             first = max(begin, length - 1)
             if first < end:
                 wanted = prefixes[:, first + 1 : end + 1] - prefixes[:, first + 1 - length : end + 1 - length] * self._powers[length]
+                word, place = np.nonzero(self._marks[wanted >> np.uint64(44)])
+                wanted = wanted[word, place]
                 at = np.searchsorted(self._keys[:-1], wanted)
-                found[:, first - begin :, k] = np.where(self._keys[at] == wanted, self._order[at], self.count + 1)
+                found[first - begin + place, k, word] = np.where(self._keys[at] == wanted, self._order[at], self.count + 1)
         return found
 
     def _groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, int, list[int]]]:
@@ -102,26 +114,31 @@ class Lattice:
                 some = places[start : start + step]
                 yield some, self._prefixes(b"".join(words[k] for k in some.tolist()), length), length, cuts
 
-    def _forward(self, prefixes: np.ndarray, length: int, cuts: list[int], weights: np.ndarray) -> np.ndarray:
-        """Logarithm of the sum over all ways to reach each place of the words.  Places before the first come in front."""
+    def _forward(self, prefixes: np.ndarray, length: int, cuts: list[int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithm of the sum over all ways to reach each place of the words, and the pieces found last.
+
+        Places before the first come in front.
+        """
         lengths = self.lengths[self.lengths <= length]
         longest = lengths[-1]
         sums = np.full((length + 1 + longest, len(prefixes)), -np.inf)
         sums[longest] = 0
         for begin, end in zip(cuts, cuts[1:], strict=False):
-            arcs = weights[self._arcs(prefixes, begin, end).transpose(1, 2, 0)]
-            for at, arc in enumerate(arcs, longest + begin + 1):
-                ways = sums[at - lengths] + arc
+            arcs = self._arcs(prefixes, begin, end)
+            for at, arc in enumerate(arcs, begin + 1):
+                fit = np.searchsorted(lengths, at, side="right")
+                ways = sums[longest + at - lengths[:fit]] + weights[arc[:fit]]
                 most = ways.max(axis=0)
-                sums[at] = most + np.log(np.exp(ways - most).sum(axis=0))
-        return sums
+                ways -= most
+                sums[longest + at] = most + np.log(np.exp(ways, out=ways).sum(axis=0))
+        return sums, arcs
 
     def chances(self, words: list[bytes], weights: np.ndarray) -> np.ndarray:
         """Natural logarithm of each word's probability among all words.  The words aren't empty."""
         weights = np.append(weights, -np.inf)
         result = np.full(len(words), weights[self.count])
         for places, prefixes, length, cuts in self._groups(words):
-            result[places] += self._forward(prefixes, length, cuts, weights)[-1]
+            result[places] += self._forward(prefixes, length, cuts, weights)[0][-1]
         return result
 
     def expected(self, words: list[bytes], weights: np.ndarray) -> np.ndarray:
@@ -132,17 +149,19 @@ class Lattice:
         for _, prefixes, length, cuts in self._groups(words):
             lengths = self.lengths[self.lengths <= length]
             longest = lengths[-1]
-            sums = self._forward(prefixes, length, cuts, weights)
+            sums, arcs = self._forward(prefixes, length, cuts, weights)
             rest = np.full(sums.shape, -np.inf)
             rest[-1] = -sums[-1]
             for begin, end in reversed([*zip(cuts, cuts[1:], strict=False)]):
-                arcs = self._arcs(prefixes, begin, end).transpose(1, 2, 0)
-                shares = np.empty(arcs.shape)
-                for at in range(end - begin - 1, -1, -1):
-                    place = longest + begin + at + 1
-                    ways = weights[arcs[at]] + rest[place]
-                    shares[at] = np.exp(sums[place - lengths] + ways)
-                    rest[place - lengths] = np.logaddexp(rest[place - lengths], ways)
+                if end < length:
+                    arcs = self._arcs(prefixes, begin, end)
+                shares = np.zeros(arcs.shape)
+                for at in range(end, begin, -1):
+                    fit = np.searchsorted(lengths, at, side="right")
+                    before = longest + at - lengths[:fit]
+                    ways = weights[arcs[at - begin - 1, :fit]] + rest[longest + at]
+                    shares[at - begin - 1, :fit] = np.exp(sums[before] + ways)
+                    rest[before] = _added(rest[before], ways)
                 total += np.bincount(arcs.ravel(), shares.ravel(), len(total))
         return total[:-1]
 
@@ -155,19 +174,20 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for part in text_slices(batches, 2, SLICE_BYTES):
         texts = [text.lower().split() for text in part.column(2).to_pylist()]
-        learn = part.column(1).to_pylist()
-        counts = Counter(chain.from_iterable(words for words, use in zip(texts, learn, strict=True) if use))
-        counts[b""] = sum(learn)
         known = [*{b"": 0} | dict.fromkeys(chain.from_iterable(texts))]
         place = {word: k for k, word in enumerate(known)}
         flat = np.fromiter(map(place.__getitem__, chain.from_iterable(texts)), np.int32)
-        ends = np.cumsum([0, *map(len, texts)])
+        sizes = [*map(len, texts)]
+        ends = np.cumsum([0, *sizes])
+        learn = part.column(1).to_numpy(zero_copy_only=False)
+        counts = np.bincount(flat, np.repeat(learn, sizes), len(known)).astype(np.int64)
+        counts[0] = learn.sum()
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
         slices = pa.array([number] * part.num_rows, pa.int64())
         nothing = [pa.nulls(part.num_rows, kind) for kind in (pa.list_(pa.binary()), pa.list_(pa.int64()))]
         names = ["slice", "id", "places", "words", "n"]
         head = [pa.array([number]), pa.nulls(1, part.column(0).type), pa.nulls(1, lists.type)]
-        head += [pa.array([known], pa.list_(pa.binary())), pa.array([[counts[word] for word in known]], pa.list_(pa.int64()))]
+        head += [pa.array([known], pa.list_(pa.binary())), pa.array([counts], pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(head, names)
         yield pa.RecordBatch.from_arrays([slices, part.column(0), lists, *nothing], names)
         number += 1

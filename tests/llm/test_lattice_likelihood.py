@@ -6,10 +6,10 @@ from math import log10
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from pressline.llm import lattice_likelihood
 from pressline.llm.lattice_likelihood import Lattice
+from tests.llm.made_models import model_file
 
 
 def ways(word, pieces):
@@ -43,17 +43,6 @@ def test_sums_and_expectations_equal_listing_all_ways(monkeypatch, cells):
     assert np.allclose(expected, [*(used[piece] for piece in chance), len(WORDS)])
 
 
-def model_file(folder, pieces, kind):
-    model = ModelProto()
-    model.trainer_spec.model_type = kind
-    for piece, score in ({"<unk>": 0.0} | pieces).items():
-        model.pieces.add(piece=piece, score=score, type=2 if piece == "<unk>" else 1)
-    path = f"{folder}/made-up.model"
-    with open(path, "wb") as file:
-        file.write(model.SerializeToString())
-    return path
-
-
 def test_scores_of_a_small_corpus(spark, scratch):
     docs = [(1, "The cat | the CAT"), (2, "a cat"), (3, "the dog É"), (4, None), (5, " \t"), (6, "éa" * 3000), (6, "the dog É"), (None, "cat")]
     learned = [text or "" for i, text in docs if i in (1, 2, 4)]
