@@ -114,7 +114,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document, learned from the four fifths of the labels not held out."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").filter(_fold(5) != 0)
-    scored = toxicity.score(docs, toxicity.train(docs, labels))
+    scored = toxicity.score(docs, toxicity.train(docs.filter(_fold(5) != 0), labels))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -3,8 +3,8 @@
 Many weak voters look at each text: words of a lexicon, word stems and patterns of writing.
 Lexicon and stems are mined from labelled texts.  A generative model then estimates from the
 votes how often each voter speaks up in toxic and in other texts, and how far voters repeat
-one another; the labels only start it off and steady it.  It gives every text of the sample a
-probability of being toxic, and a linear classifier is trained on these.
+one another.  Labelled texts keep their labels in it; the others of the sample get a
+probability of being toxic.  A linear classifier is trained on both.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressline.llm.common import text_slices
+from pressline.llm.common import Sent, saved, text_slices
 from pressline.llm.sentence_pieces import blank_runs
 from pressline.llm.units import cuts_with_texts, text_bytes
 
@@ -81,27 +81,27 @@ class Voters:
         return rows[:, 0], rows[:, 1]
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Probability that each text is toxic, from its row of 0/1 ``votes``.
+def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20, same: float = 0.5) -> np.ndarray:
+    """Probability that each text is toxic, from its row of 0/1 ``votes``; ``labels`` are -1 where unknown.
 
-    Expectation maximisation with two classes.  The rates at which the voters speak up in the
-    labelled classes enter as prior counts worth a tenth of the texts.  Voters that agree within
-    a class share one voice: each is weighted by 1 over the sum of its correlations.
+    Expectation maximisation with two classes, in which texts with a label stay in their class.
+    Voters whose votes within a class correlate by more than ``same`` are taken to repeat one
+    another, and share one voice: each is weighted by 1 over the sum of these correlations.
     """
-    weight = len(labels) / 10
-    prior = np.stack([(votes[labels == k].mean(axis=0) if (labels == k).any() else votes.mean(axis=0)) for k in (0, 1)])
-    share = labels.mean()
-    chance = labels.astype(np.float64)
+    known = labels >= 0
+    chance = np.where(known, labels, labels[known].mean()).astype(np.float64)
     for _ in range(rounds):
         belief = np.stack([1 - chance, chance])
-        rates = (belief @ votes + weight * prior + 0.5) / (belief.sum(axis=1, keepdims=True) + weight + 1)
+        rates = (belief @ votes + 0.5) / (belief.sum(axis=1, keepdims=True) + 1)
         rest = votes - chance[:, None] * rates[1] - (1 - chance)[:, None] * rates[0]
         spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
-        agreement = np.clip(rest.T @ rest / len(rest) / np.outer(spread, spread), 0, 1)
-        voice = 1 / (agreement * (agreement > 0.1) + np.eye(len(agreement)) * (1 - np.diag(agreement))).sum(axis=1)
+        agreement = rest.T @ rest / len(rest) / np.outer(spread, spread)
+        np.fill_diagonal(agreement, 1)
+        voice = 1 / (agreement * (agreement > same)).sum(axis=1)
         odds = np.log(rates[1] / rates[0]), np.log((1 - rates[1]) / (1 - rates[0]))
+        share = chance.mean()
         total = np.log(share / (1 - share)) + votes @ (voice * (odds[0] - odds[1])) + (voice * odds[1]).sum()
-        chance = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+        chance = np.where(known, labels, 1 / (1 + np.exp(-np.clip(total, -30, 30))))
     return chance
 
 
@@ -138,17 +138,19 @@ def train(
     most_voters: int = 300,
     least_texts: int = 8,
 ) -> ToxicityModel:
-    """Fit the model to at most ``most_texts`` labelled texts, those with the least hashed ids.
+    """Fit the model to at most ``most_texts`` labelled texts and as many others, those with the least hashed ids.
 
-    Rows without a label are left out.  If the sample has texts of one class only, every text
+    A row of ``labels`` without a label counts as none.  If the sample has texts of one class only, every text
     gets the smoothed share of toxic labels as its score, 0.5 without any labels.
     """
     known = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col), F.col(label_col).cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64(id_col), id_col, "label").limit(most_texts)
+    others = docs.select(id_col).join(known, id_col, "left_anti").withColumn("label", F.lit(-1))
+    order = [F.xxhash64(id_col), id_col, "label"]
+    chosen = known.orderBy(*order).limit(most_texts).unionByName(others.orderBy(*order).limit(most_texts))
     sample = docs.select(id_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).join(F.broadcast(chosen), id_col)
-    sample = sample.select("text", "label").persist()
-    voters = Voters(mine_voters(sample, "text", "label", most_voters, least_texts))
-    sent = docs.sparkSession.sparkContext.broadcast(voters)
+    sample = saved(sample.select("text", "label"), "toxicity-sample")
+    voters = Voters(mine_voters(sample.filter("label >= 0"), "text", "label", most_voters, least_texts))
+    sent = Sent(docs.sparkSession, voters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 0, SLICE_BYTES):
@@ -158,23 +160,23 @@ def train(
             yield pa.RecordBatch.from_arrays([part.column(1), lists], ["label", "votes"])
 
     rows = sample.mapInArrow(run, "label int, votes array<int>").collect()
-    sample.unpersist()
     truth = np.array([row["label"] for row in rows], np.int64)
     votes = np.zeros((len(rows), len(voters.names)))
     for k, row in enumerate(rows):
         votes[k, row["votes"]] = 1
-    if len(set(truth.tolist())) < 2:
-        share = (truth.sum() + 0.5) / (len(truth) + 1)
+    known = truth >= 0
+    if len(set(truth[known].tolist())) < 2:
+        share = (truth[known].sum() + 0.5) / (known.sum() + 1)
         return ToxicityModel(voters, np.append(np.zeros(len(voters.names)), np.log(share / (1 - share))))
     weights = linear_classifier(votes, label_model(votes, truth))
     # The voters rank texts well but share their evidence, so the scale of the sum is set by the labels.
-    scale, shift = linear_classifier((votes @ weights[:-1])[:, None], truth, penalty=1e-3)
+    scale, shift = linear_classifier((votes @ weights[:-1])[known, None], truth[known], penalty=1e-3)
     return ToxicityModel(voters, np.append(scale * weights[:-1], shift))
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, ``score``) per document; a NULL or empty text is one on which no voter speaks up."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = Sent(docs.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, SLICE_BYTES):

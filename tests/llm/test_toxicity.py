@@ -29,12 +29,25 @@ def test_repeated_voters_share_one_voice():
     rng = np.random.default_rng(3)
     truth = (rng.random(3000) < 0.3).astype(int)
     votes = np.stack([rng.random(3000) < np.where(truth == 1, 0.6, 0.1) for _ in range(6)], axis=1).astype(float)
-    alone = toxicity.label_model(votes, truth)
-    repeated = toxicity.label_model(np.hstack([votes, np.repeat(votes[:, :1], 8, axis=1)]), truth)
-    assert ((alone > 0.5) == truth).mean() > 0.9
+    labels = np.where(np.arange(3000) < 600, truth, -1)
+    alone = toxicity.label_model(votes, labels)
+    repeated = toxicity.label_model(np.hstack([votes, np.repeat(votes[:, :1], 8, axis=1)]), labels)
+    assert (alone[:600] == truth[:600]).all()
+    assert ((alone > 0.5) == truth)[600:].mean() > 0.9
     assert np.abs(alone - repeated).mean() < 0.05
 
 
+def test_many_weak_voters_that_rarely_meet():
+    """Each toxic text has one or two of many words, which aren't the same voter though both are rare."""
+    rng = np.random.default_rng(4)
+    truth = (rng.random(6000) < 0.1).astype(int)
+    votes = (rng.random((6000, 150)) < np.where(truth[:, None] == 1, 0.04, 0.0005)).astype(float)
+    found = toxicity.label_model(votes, np.where(np.arange(6000) < 3000, truth, -1))[3000:] > 0.5
+    spoken = votes[3000:].sum(axis=1) > 1
+    assert found[spoken & (truth[3000:] == 1)].mean() > 0.95
+    assert found[truth[3000:] == 0].mean() < 0.01
+
+
 def test_one_class_or_no_labels(spark):
     docs = spark.createDataFrame([(1, "a text"), (2, "another")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int")
