@@ -5,7 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 UNIGRAM, MERGED = 1, 2
-NORMAL, USER_DEFINED = 1, 4
+NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 
 
 def read_model(path: str):

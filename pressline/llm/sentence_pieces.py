@@ -1,4 +1,4 @@
-"""Encode texts with a SentencePiece model's merged pieces, and decode them again.
+"""Encode texts with the pieces of a SentencePiece model, and decode them again.
 
 The model file is read by the sentencepiece library; the encoding of whole tables is done here,
 on the distinct words of a few megabytes of text at a time (see ``pieces``).
@@ -12,42 +12,67 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pressline.llm.common import per_worker, text_slices
-from pressline.llm.pieces import BLANK, PieceTable
+from pressline.llm.common import Sent, per_worker, text_slices
+from pressline.llm.model_files import BYTE, MERGED, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, read_model
+from pressline.llm.pieces import BLANK, PieceTable, ScoredPieces
 from pressline.llm.units import UnitCodes, cuts_with_texts, text_bytes
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 6 << 20
 
 
 class PieceCodec:
-    """Encoder and decoder of a merged-pair model with byte fallback and no text normalisation."""
+    """Encoder and decoder of a unigram or merged-pair model.
 
-    def __init__(self, model_file: str):
-        from sentencepiece import SentencePieceProcessor
+    Other kinds of models, and pieces that go on after a blank, are an error.
+    """
 
-        model = SentencePieceProcessor(model_file=model_file)
+    def __init__(self, model_file: str):
+        model = read_model(model_file)
+        kind = model.trainer_spec.model_type
+        if kind not in (UNIGRAM, MERGED):
+            raise ValueError(f"{model_file} is neither a unigram nor a merged-pair model")
+        rules = model.normalizer_spec
+        #: The model file itself, if texts must go through its rules of normalisation first.
+        self.rules = model.SerializeToString() if rules.precompiled_charsmap or rules.remove_extra_whitespaces else None
+        self.merged = kind == MERGED
+        self.unknown_id = 0
         normal, self.blanks = [], {}
         self.byte_ids = np.zeros(256, np.uint32)
-        self.texts = [b""] * model.vocab_size()
-        for number in range(model.vocab_size()):
-            piece = model.id_to_piece(number)
-            if model.is_byte(number):
+        self.spells_bytes = model.trainer_spec.byte_fallback
+        self.texts = [b""] * len(model.pieces)
+        highest = max((p.score for p in model.pieces if p.type == NORMAL), default=0.0)
+        for number, entry in enumerate(model.pieces):
+            piece, score = entry.piece, entry.score
+            if entry.type == BYTE:
                 self.byte_ids[int(piece[3:-1], 16)] = number
                 self.texts[number] = bytes([int(piece[3:-1], 16)])
-            elif not model.is_control(number) and not model.is_unknown(number):
+            elif entry.type == UNKNOWN:
+                self.unknown_id = number
+                self.texts[number] = model.trainer_spec.unk_surface.encode()
+            elif entry.type in (NORMAL, USER_DEFINED):
+                if BLANK in piece.lstrip(BLANK):
+                    raise ValueError(f"{model_file} has a piece that goes on after a blank: {piece!r}")
                 self.texts[number] = piece.replace(BLANK, " ").encode()
-                if piece.strip(BLANK):
-                    normal.append((piece, model.get_score(number), number))
-                else:
+                if entry.type == USER_DEFINED and not self.merged:
+                    score = len(piece) * highest - 0.1
+                if not piece.strip(BLANK):
                     self.blanks[len(piece)] = number
-                    if len(piece) == 1:
-                        normal.append((piece, model.get_score(number), number))
-        self.table = PieceTable(*map(list, zip(*normal, strict=True)))
+                if piece.strip(BLANK) or len(piece) == 1 or not self.merged:
+                    normal.append((piece, score, number))
+        self.table = (PieceTable if self.merged else ScoredPieces)(*map(list, zip(*normal, strict=True)))
+
+    def normaliser(self) -> Callable[[list[str | None]], list[str | None]]:
+        """Applies the model's own rules to texts, if it has any."""
+        if not self.rules:
+            return lambda texts: texts
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_proto=self.rules)
+        return lambda texts: [text and model.normalize(text).removeprefix(BLANK) for text in texts]
 
     def _run(self, length: int) -> list[int]:
         """Pieces of a run of blanks.  All its merges have one score, so the leftmost comes first."""
@@ -63,9 +88,9 @@ class PieceCodec:
         by_length: dict[int, list[int]] = defaultdict(list)
         words = []
         for place, unit in enumerate(units):
-            word = unit.lstrip(" ")
-            words.append(BLANK + word)
-            by_length[len(word) + 1].append(place)
+            word = BLANK + unit.lstrip(" ") if self.merged else unit.replace(" ", BLANK)
+            words.append(word)
+            by_length[len(word)].append(place)
         codes: list[bytes] = [b""] * len(units)
         for length, places in by_length.items():
             pieces, counts = self.table.encode([words[k] for k in places], length)
@@ -86,8 +111,11 @@ class PieceCodec:
         ids: list[int] = []
         at = 0
         for piece, size in zip(pieces.tolist(), self.table.length[pieces].tolist(), strict=True):
-            if piece == self.table.unknown:
+            if piece == self.table.unknown and self.spells_bytes:
                 ids.extend(self.byte_ids[list(word[at].encode())].tolist())
+            elif piece == self.table.unknown:
+                if ids[-1:] != [self.unknown_id]:  # one id for a run of unknown characters
+                    ids.append(self.unknown_id)
             else:
                 ids.append(int(self.table.ids[piece]))
             at += size
@@ -96,9 +124,23 @@ class PieceCodec:
             ids = self._run(blanks + alone) + ids[alone:]
         return np.array(ids, "<u4").tobytes()
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a list of ids, without the blank that encoding puts in front."""
-        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The texts of lists of ids, without the blank that encoding puts in front.
+
+        Bytes that aren't UTF-8, which no encoded text has, become replacement characters.
+        """
+        ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+        pieces = pa.array(self.texts, pa.large_binary()).take(lists.flatten())
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[ends]
+        raw = np.frombuffer(pieces.buffers()[2] or b"", np.uint8)[: ends[-1]]
+        begins = ends[:-1][ends[:-1] < ends[1:]]
+        extra = begins[raw[begins] == 32]
+        ends = ends - np.searchsorted(extra, ends)
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(np.delete(raw, extra))])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
 def blank_runs(data: bytes) -> np.ndarray:
@@ -122,16 +164,17 @@ def encode_pieces(
     driver reads it and the tasks get its pieces, which are as many as the vocabulary has.
     """
     model_file = _model_path(model_file)
-    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(model_file))
+    codec = Sent(docs.sparkSession, PieceCodec(model_file))
     fields = [T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("n_pieces", T.LongType())]
     fields.append(T.StructField("pieces", T.ArrayType(T.IntegerType())))
     names = [field.name for field in fields]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = per_worker(("pieces", model_file), lambda: UnitCodes(codec.value.encode_units, room=400_000))
+        normal = codec.value.normaliser()
         for part in text_slices(batches, 1, SLICE_BYTES):
             # The model writes blanks as its own mark, so a mark in the text is a blank to it.
-            texts = [text.replace(BLANK, " ") if text else text for text in part.column(1).to_pylist()]
+            texts = [text.replace(BLANK, " ") if text else text for text in normal(part.column(1).to_pylist())]
             data, bounds = text_bytes(texts, before=b" ")
             starts, first = cuts_with_texts(blank_runs(data), bounds)
             ids, counts = codes(data, starts)
@@ -148,20 +191,17 @@ def encode_pieces(
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None, pieces_col: str = "pieces") -> DataFrame:
     """The encoded rows with a column ``text`` decoded from their pieces; no pieces give an empty text."""
-    codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(_model_path(model_file)))
+    codec = Sent(encoded.sparkSession, PieceCodec(_model_path(model_file)))
     encoded = encoded.drop("text")
     schema = T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())])
     return encoded.mapInArrow(_decoder(codec, encoded.columns.index(pieces_col)), schema)
 
 
-def _decoder(codec: Broadcast, at: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _decoder(codec: Sent, at: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Adds to Arrow batches the texts that the pieces in column ``at`` stand for."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(at)
-            ids, ends = lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-            texts = [codec.value.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, codec.value.decode(batch.column(at))], [*batch.schema.names, "text"])
 
     return decode

@@ -7,6 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Tokenizer
 
 from pressline.llm import sentence_pieces, token_files
+from tests.llm import made_models
 
 # Texts made up for the test: white space of every kind, scripts, runs, marks used by tokenizers.
 TEXTS = [
@@ -70,6 +71,30 @@ def test_pieces_are_those_of_the_library_and_decode_to_the_text(docs):
         assert row.text == text.replace("▁", " ")
 
 
+@pytest.mark.parametrize("spells_bytes", [False, True])
+@pytest.mark.parametrize("keeps_blanks", [False, True])
+def test_unigram_models_give_the_library_ids(spark, scratch, spells_bytes, keeps_blanks):
+    rng = np.random.default_rng(7)
+    pieces = {"▁": -3.0, **{letter: -4.0 for letter in "abcdé"}}
+    for _ in range(200):
+        piece = "".join(rng.choice([*"abcdé"], rng.integers(2, 6)))
+        pieces[("▁" if rng.random() < 0.4 else "") + piece] = -float(rng.integers(10, 60)) / 4
+    path = made_models.model_file(scratch, pieces, 1, spells_bytes, keeps_blanks)
+    model = SentencePieceProcessor(model_file=path)
+    texts = ["".join(rng.choice([*"abcdé xÿ"], rng.integers(1, 80))) for _ in range(400)] + [None, "", "   ", " a  b ", "xx x"]
+    given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in sentence_pieces.encode_pieces(given, path, decoded=True).collect():
+        text = texts[row.doc_id] or ""
+        assert row.pieces == model.encode(text), text
+        if spells_bytes and keeps_blanks:
+            assert row.text == text
+
+
+def test_other_models_are_refused(scratch):
+    with pytest.raises(ValueError, match="neither"):
+        sentence_pieces.PieceCodec(made_models.model_file(scratch, {"a": 0.0}, 4))
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.filter("doc_id < 0")
     assert sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(none)).count() == 0
