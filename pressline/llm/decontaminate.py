@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pressline.llm.common import text_slices
+from pressline.llm.common import Sent, text_slices
 from pressline.llm.fm_index import FMIndex
 
 SHARD_BYTES = 4 << 20
@@ -105,7 +105,7 @@ _FOUND = {"n_words": T.LongType(), "spans": T.ArrayType(_SPAN), "items": T.Array
 
 def _search_block(docs: DataFrame, text_col: str, phrases: Phrases) -> DataFrame:
     """Add the block's spans and items to the columns ``spans`` and ``items`` of the documents."""
-    sent = docs.sparkSession.sparkContext.broadcast(phrases)
+    sent = Sent(docs.sparkSession, phrases)
     schema = docs.schema
     at = {name: docs.columns.index(name) for name in (text_col, *_FOUND)}
 

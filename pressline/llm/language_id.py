@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressline.llm.common import checkpointed, text_slices
+from pressline.llm.common import Sent, checkpointed, text_slices
 
 ORDER = 4
 BITS = 6
@@ -90,7 +90,7 @@ class CharacterModel:
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, CharacterModel]:
     """One model per language from all given texts; rows without a language are left out."""
-    classes = labelled.sparkSession.sparkContext.broadcast(character_classes())
+    classes = Sent(labelled.sparkSession, character_classes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counts of the whole partition, added up slice by slice."""
@@ -131,7 +131,7 @@ def identify(
     gets ``und``, score 0 and no cross-entropy, and so does every text if there is no model.
     """
     names = sorted(models)
-    sent = docs.sparkSession.sparkContext.broadcast((character_classes(), [models[name] for name in names]))
+    sent = Sent(docs.sparkSession, (character_classes(), [models[name] for name in names]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, own = sent.value

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pressline.llm.common import text_slices
+from pressline.llm.common import Sent, text_slices
 from pressline.llm.sentence_pieces import PieceCodec, blank_runs
 from pressline.llm.units import cuts_with_texts, text_bytes
 
@@ -93,7 +93,7 @@ def count_tokens(docs: DataFrame, model_file: str | None = None, id_col: str = "
     has no words and no tokens.
     """
     codec = PieceCodec(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    matcher = docs.sparkSession.sparkContext.broadcast(LongestMatch(codec.texts))
+    matcher = Sent(docs.sparkSession, LongestMatch(codec.texts))
     kind = docs.schema[id_col].dataType
     schema = T.StructType([T.StructField(id_col, kind), T.StructField("n_words", T.LongType()), T.StructField("n_tokens", T.LongType())])
 
