@@ -35,29 +35,31 @@ def pagerank(
     tol: float = 1e-11,
     max_iter: int = 1000,
     check_every: int = 3,
+    most_edges: int = 1_000_000,
 ) -> DataFrame:
     """``node, rank`` for every node of the weighted edge list ``src, dst, w``; ranks sum to 1.
 
-    The transition weights are hash-partitioned by source once and checkpointed with
-    that partitioning, and every rank vector comes out of a grouped sum keyed by node, so
-    each step's join finds both sides already co-partitioned and shuffles only the
-    per-destination contributions.  Raises ``RuntimeError`` if the ranks have not settled to
+    The transition weights are hash-partitioned by source once and checkpointed with that
+    partitioning.  The edges of a source are split into slots of about ``most_edges``, and its rank
+    is sent to each of them, so that no task gets all edges of a very large site.  A step shuffles
+    the ranks, one row for each node and slot, and the contributions per destination.  Raises ``RuntimeError`` if the ranks have not settled to
     ``tol`` after ``max_iter`` steps; unsettled ranks are never returned.
     """
     work_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
+    slots = (F.floor(F.count(F.lit(1)) / most_edges) + 1).cast("int")
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"), slots.alias("slots"))
     trans = (
         edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .repartition(parts, "src")
+        .select("src", F.pmod(F.xxhash64("dst"), "slots").cast("int").alias("slot"), "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(parts, "src", "slot")
         .checkpoint(eager=True)
     )
     nodes = (
-        trans.select(F.col("src").alias("node"))
-        .union(trans.select(F.col("dst").alias("node")))
-        .distinct()
-        .select("node", F.lit(0.0).alias("c"))
+        out_w.select(F.col("src").alias("node"), "slots")
+        .union(trans.select(F.col("dst").alias("node"), F.lit(0)))
+        .groupBy("node")
+        .agg(F.max("slots").alias("slots"), F.lit(0.0).alias("c"))
         .checkpoint(eager=True)
     )
     n = nodes.count()
@@ -66,13 +68,14 @@ def pagerank(
     base = 1.0 / n
 
     def step(y: DataFrame) -> DataFrame:
-        contrib = trans.join(y.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), (F.col("p") * F.col("r")).alias("c")
+        sent = y.where("slots > 0").select(F.col("node").alias("src"), F.explode(F.expr("sequence(0, slots - 1)")).alias("slot"), "r")
+        contrib = trans.join(sent, ["src", "slot"]).select(
+            F.col("dst").alias("node"), F.lit(0).alias("slots"), (F.col("p") * F.col("r")).alias("c")
         )
-        summed = contrib.unionByName(nodes).groupBy("node").agg(F.sum("c").alias("c"))
-        return summed.select("node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("r"))
+        summed = contrib.unionByName(nodes).groupBy("node").agg(F.max("slots").alias("slots"), F.sum("c").alias("c"))
+        return summed.select("node", "slots", (F.lit(base) + F.lit(damping) * F.col("c")).alias("r"))
 
-    y = nodes.select("node", F.lit(base).alias("r"))
+    y = nodes.select("node", "slots", F.lit(base).alias("r"))
     done = 0
     while done < max_iter:
         nxt = y

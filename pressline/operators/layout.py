@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pressline.functions.times import utc_date
-from pressline.sources.partitioned import drop_external_table, external_table_exists
+from pressline.sources.partitioned import drop_external_table, publish_view, refuse_table
 
 # Table property names Spark reserves for itself; options with these names are kept
 # under an ``option.`` prefix instead.
@@ -138,12 +138,14 @@ def relayout_table(
 
     ``location`` is the folder for the new table's data (a fresh subfolder is used per
     run).  Fails before changing anything when ``source`` and ``target`` name the same
-    table or when the written row count differs from the source.  An
-    earlier target keeps its place in the catalog under another name until the new table has
-    taken over, so a stop in between loses nothing.  Returns the new table.
+    table or when the written row count differs from the source.
+
+    Each run makes a table of its own, ``<target>__<version>``, and ``target`` is a view of the
+    newest complete one, so a reader never finds it missing.  Returns the new table.
     """
     if same_table(spark, source, target):
         raise ValueError(f"target {target!r} must differ from source {source!r}")
+    refuse_table(spark, target)
     meta = metadata or TableMetadata()
     day_col = day_col or f"{partition_col.split('_')[0]}_day"
     src = spark.table(source)
@@ -152,20 +154,16 @@ def relayout_table(
     laid.write.mode("errorifexists").partitionBy(day_col).parquet(data_path)
 
     schema = T.StructType([*src.schema.fields, T.StructField(day_col, T.DateType())])
-    stage = f"{target}__stage_{uuid.uuid4().hex[:8]}"
-    _create_table(spark, stage, schema, data_path, day_col, meta, with_defaults=True)
-    spark.sql(f"ALTER TABLE {quote_name(stage)} RECOVER PARTITIONS")
-    written = spark.table(stage).count()
+    version = f"{target}__{uuid.uuid4().hex[:12]}"
+    _create_table(spark, version, schema, data_path, day_col, meta, with_defaults=True)
+    spark.sql(f"ALTER TABLE {quote_name(version)} RECOVER PARTITIONS")
+    written = spark.table(version).count()
     expected = src.count()
     if written != expected:
-        drop_external_table(spark, stage)
+        drop_external_table(spark, version)
         raise RuntimeError(f"re-laid table has {written} rows, source has {expected}; target left unchanged")
-    before = f"{target}__before_{uuid.uuid4().hex[:8]}"
-    if replacing := external_table_exists(spark, target):
-        spark.sql(f"ALTER TABLE {quote_name(target)} RENAME TO {quote_name(before)}")
-    spark.sql(f"ALTER TABLE {quote_name(stage)} RENAME TO {quote_name(target)}")
-    if replacing:
-        drop_external_table(spark, before)
+    defaults = {f"default.{column}": value for column, value in meta.defaults.items()}
+    publish_view(spark, target, version, meta.comment, meta.properties | defaults)
     return spark.table(target)
 
 

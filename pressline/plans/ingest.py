@@ -21,11 +21,20 @@ from pressline.operators.news import LONG_MAX, current_articles, published_at
 from pressline.operators.news import unparsed_published_dates as flagged_dates
 from pressline.plans.news import report_table
 from pressline.schemas import ARTICLE_FIELDS, ARTICLE_SCHEMA
-from pressline.session import run_dir
+from pressline.session import run_dir, work_dir
 from pressline.sources import json_export, raw_lines
-from pressline.sources.partitioned import drop_external_table
+from pressline.sources.partitioned import (
+    create_table,
+    drop_external_table,
+    key_part,
+    publish_view,
+    replace_partitions,
+    table_parts,
+)
 from pressline.sources.tables import read_article_lines, read_articles, read_lexicon
 
+#: Parts of a new article table.
+ARTICLE_PARTS = 16
 LINE_KEY = ["source_file", "line_no"]
 
 
@@ -120,13 +129,25 @@ def stage_by_day(articles: DataFrame, path: str) -> None:
     dated.write.mode("errorifexists").partitionBy("published_date").parquet(path)
 
 
-def stage_articles_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged copy of the articles read back: flat record columns plus ``published_date``."""
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create database ``name`` under the shared work folder unless it exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{work_dir(spark).rstrip('/')}/catalog/{name}.db'")
+
+
+def stage_articles_by_day(spark: SparkSession, folder: str, table: str = "news.articles_by_day") -> DataFrame:
+    """Make the articles the whole content of ``table``, by day, and read its flat record columns.
+
+    ``table`` is a view of the copy staged last, so a re-run replaces its content in one step.
+    """
+    ensure_database(spark, table.split(".")[0])
+    version = f"{table}__{uuid.uuid4().hex[:12]}"
     out = run_dir(spark, "stage_articles_by_day") + "/articles"
     stage_by_day(read_articles(spark, folder), out)
-    staged_schema = T.StructType([*ARTICLE_SCHEMA.fields, T.StructField("published_date", T.DateType())])
-    staged = spark.read.schema(staged_schema).parquet(out)
-    return staged.select(*record_columns(), "published_date")
+    schema = T.StructType([*ARTICLE_SCHEMA.fields, T.StructField("published_date", T.DateType())])
+    create_table(spark, version, schema, out, ["published_date"])
+    spark.sql(f"ALTER TABLE {version} RECOVER PARTITIONS")
+    publish_view(spark, table, version)
+    return spark.table(table).select(*record_columns(), "published_date")
 
 
 def unparsed_published_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,60 +157,50 @@ def unparsed_published_dates(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def export_articles_json_lines(spark: SparkSession, folder: str, num_files: int = 8) -> DataFrame:
-    """The written JSON lines of every article row."""
-    out = run_dir(spark, "export_articles_json_lines") + "/export"
-    json_export.write_json_lines(read_articles(spark, folder), out, num_files)
+def export_articles_json_lines(spark: SparkSession, folder: str, num_files: int = 8, path: str | None = None) -> DataFrame:
+    """Replace the export at ``path`` by every article row as a JSON line, and read the lines."""
+    path = path or f"{work_dir(spark)}/exports/articles_json_lines"
+    out = json_export.write_version(read_articles(spark, folder), path, json_export.write_json_lines, num_files)
     return spark.read.text(out).select(F.col("value").alias("json"))
 
 
-def export_articles_json_arrays(spark: SparkSession, folder: str, num_files: int = 8) -> DataFrame:
-    """One row per written JSON array file: its number of records and its content."""
-    out = run_dir(spark, "export_articles_json_arrays") + "/export"
-    json_export.write_json_arrays(read_articles(spark, folder), out, num_files)
+def export_articles_json_arrays(spark: SparkSession, folder: str, num_files: int = 8, path: str | None = None) -> DataFrame:
+    """Replace the export at ``path`` by files of JSON arrays: the number of records and the content of each."""
+    path = path or f"{work_dir(spark)}/exports/articles_json_arrays"
+    out = json_export.write_version(read_articles(spark, folder), path, json_export.write_json_arrays, num_files)
     return json_export.read_json_array_files(spark, out)
 
 
-def upsert_records(spark: SparkSession, table: str, incoming: DataFrame, location: str) -> DataFrame:
+def upsert_records(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
     """Merge incoming article records into catalog table ``table`` by uuid.
 
     Per uuid the record with the latest ``crawled`` instant wins (NULL or unreadable
     lowest); on a tie an incoming record beats the stored one, and among incoming records
-    the larger (source_file, line_no) wins.  The merged table is written to a fresh folder
-    under ``location`` and the catalog entry is switched to it in one metadata step, so
-    readers see the old or the new table, never a partial one, and a re-run after a stop
-    starts again from the last published table.
+    the larger (source_file, line_no) wins.  Only the parts of the table that have an
+    incoming uuid are read and written again.  Each switches in one metadata step, and a re-run
+    after a stop gives the same table.
     """
-    crawled_micros = F.coalesce(F.unix_micros(F.col("_crawled")), F.lit(-LONG_MAX - 1))
-    current = spark.table(table).select(
+    parts = table_parts(spark, table, ARTICLE_PARTS)
+    new = incoming.where(F.col("uuid").isNotNull()).select(
+        *ARTICLE_FIELDS, key_part(["uuid"], parts).alias("part"), F.lit(1).alias("_incoming"), "source_file", "line_no"
+    )
+    touched = [row["part"] for row in new.select("part").distinct().collect()]
+    current = spark.table(table).where(F.col("part").isin(touched)).select(
         *ARTICLE_FIELDS,
+        "part",
         F.lit(0).alias("_incoming"),
         F.lit(None).cast("string").alias("source_file"),
         F.lit(None).cast("long").alias("line_no"),
     )
-    new = incoming.where(F.col("uuid").isNotNull()).select(
-        *ARTICLE_FIELDS, F.lit(1).alias("_incoming"), "source_file", "line_no"
-    )
     both = current.unionByName(new).withColumn("_crawled", parse_instant("crawled"))
-    rec = F.struct(*[F.col(c) for c in ARTICLE_FIELDS])
-    pick = F.max(
-        F.struct(
-            crawled_micros.alias("k"), F.col("_incoming"), F.col("source_file"), F.col("line_no"), rec.alias("rec")
-        )
-    )
-    merged = both.groupBy("uuid").agg(pick.alias("p")).select("p.rec.*")
-    path = new_version_folder(location)
-    merged.write.mode("errorifexists").parquet(path)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE {table}")
+    crawled_micros = F.coalesce(F.unix_micros(F.col("_crawled")), F.lit(-LONG_MAX - 1))
+    rec = F.struct(*ARTICLE_FIELDS)
+    pick = F.max(F.struct(crawled_micros.alias("k"), "_incoming", "source_file", "line_no", rec.alias("rec")))
+    merged = both.groupBy("part", "uuid").agg(pick.alias("p")).select("p.rec.*", "part")
+    replace_partitions(spark, table, merged, ["part"])
     return spark.table(table)
 
 
-def new_version_folder(location: str) -> str:
-    """A fresh, never used folder under ``location`` for one version of a table."""
-    return f"{location.rstrip('/')}/{uuid.uuid4().hex}"
-
-
 def upsert_article_lines_into(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Merge the valid raw lines into article table ``table``; invalid lines go to a quarantine."""
     out = run_dir(spark, "upsert_article_lines")
@@ -197,15 +208,20 @@ def upsert_article_lines_into(spark: SparkSession, folder: str, table: str) -> D
     try:
         raw_lines.quarantined(classified).write.mode("append").parquet(f"{out}/quarantine")
         incoming = raw_lines.parse_records(classified)
-        merged = upsert_records(spark, table, incoming, f"{out}/versions")
+        merged = upsert_records(spark, table, incoming)
     finally:
         classified.unpersist()
     return merged.select(*record_columns())
 
 
-def current_article_table(spark: SparkSession, articles: DataFrame, table: str, location: str) -> None:
-    """Create catalog table ``table`` holding one current record per uuid of ``articles``."""
-    path = new_version_folder(location)
-    current_articles(articles).write.mode("errorifexists").parquet(path)
+def current_article_table(spark: SparkSession, articles: DataFrame, table: str, location: str, parts: int = ARTICLE_PARTS) -> None:
+    """Create catalog table ``table`` holding one current record per uuid of ``articles``.
+
+    It is split into ``parts`` by a hash of the uuid; choose as many as keep a part at a few
+    files, because a merge writes whole parts.
+    """
+    schema = T.StructType([*ARTICLE_SCHEMA.fields, T.StructField("part", T.IntegerType())])
     drop_external_table(spark, table)
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    create_table(spark, table, schema, f"{location.rstrip('/')}/{uuid.uuid4().hex}", ["part"])
+    rows = current_articles(articles).withColumn("part", key_part(["uuid"], table_parts(spark, table, parts)))
+    replace_partitions(spark, table, rows, ["part"])

@@ -39,13 +39,13 @@ def _run(spark: SparkSession, job: str) -> tuple[str, str]:
 def streaming_mention_counts(spark: SparkSession, folder: str) -> DataFrame:
     table, out = _run(spark, "streaming_mention_counts")
     _drain(jobs.start_mention_counts(spark, table_glob(folder, "articles"), table, f"{out}/result", f"{out}/checkpoint"))
-    return spark.table(table)
+    return spark.table(table).drop("part")
 
 
 def streaming_site_shares(spark: SparkSession, folder: str) -> DataFrame:
     table, out = _run(spark, "streaming_site_shares")
     _drain(jobs.start_site_shares(spark, table_glob(folder, "articles"), table, f"{out}/result", f"{out}/checkpoint"))
-    return spark.table(table)
+    return spark.table(table).drop("part")
 
 
 def streaming_hourly_site_counts(spark: SparkSession, folder: str) -> DataFrame:

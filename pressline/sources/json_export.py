@@ -2,17 +2,22 @@
 
 Both exports write every field with nested names kept and NULL fields as ``null``, and
 parse back to the same rows.  The output folder must not exist yet: a run never appends
-to, and never deletes, an earlier export; a re-run writes a new folder.
+to, and never deletes, an earlier export.
+
+``write_version`` keeps an export that is written again and again: each run adds a folder of its
+own and a line that names it.  The newest line tells which folder is current.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +79,38 @@ def write_json_arrays(df: DataFrame, path: str, num_files: int = 8) -> None:
     lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
+def _newest(spark: SparkSession, path: str) -> Row | None:
+    try:
+        lines = spark.read.schema("number long, folder string").json(f"{path}/current")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return lines.orderBy(F.desc("number"), "folder").first()
+
+
+def write_version(df: DataFrame, path: str, write: Callable[[DataFrame, str, int], None], num_files: int = 8) -> str:
+    """Write ``df`` as the new current version of the export at ``path``, and return its folder.
+
+    ``write`` is one of the two functions above.  The new version counts only once it is complete;
+    earlier ones stay for readers that have begun.
+    """
+    folder = uuid.uuid4().hex
+    write(df, f"{path}/versions/{folder}", num_files)
+    newest = _newest(df.sparkSession, path)
+    line = df.sparkSession.createDataFrame([(newest["number"] + 1 if newest else 1, folder)], "number long, folder string")
+    line.coalesce(1).write.mode("append").json(f"{path}/current")
+    return f"{path}/versions/{folder}"
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that holds the current version of the export at ``path``."""
+    newest = _newest(spark, path)
+    if newest is None:
+        raise FileNotFoundError(f"no complete export at {path}")
+    return f"{path}/versions/{newest['folder']}"
+
+
 def read_json_array_files(spark, path: str) -> DataFrame:
     """``records, content`` for every array file written by ``write_json_arrays``."""
     files = spark.read.text(path, wholetext=True)

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,17 +87,19 @@ def replace_partitions(
     folder = _version_folder(spark, table)
     df.select(*columns).write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
     written = spark.read.schema(spark.table(table).schema).parquet(folder)
-    found = {tuple(row) for row in written.select(*partition_by).distinct().collect()}
+    place = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_place")
+    # Spark escapes special characters in folder names, so these are taken from the written files.
+    found = {tuple(row)[:-1]: unquote(row["_place"]) for row in written.select(*partition_by, place).distinct().collect()}
     partitions = f"SHOW PARTITIONS {_quote(table)}"
     known = {row["partition"] for row in spark.sql(partitions).collect()}
     added = []
     for values in sorted(found, key=str):
         spec = _partition_spec(partition_by, values)
-        path = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_by, values, strict=True))
-        if path in known:
-            spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION {_literal(f'{folder}/{path}')}")
+        path = found[values]
+        if "/".join(path.split("/")[-len(partition_by) :]) in known:
+            spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION {_literal(path)}")
         else:
-            added.append(f"PARTITION ({spec}) LOCATION {_literal(f'{folder}/{path}')}")
+            added.append(f"PARTITION ({spec}) LOCATION {_literal(path)}")
     if added:
         spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS {' '.join(added)}")
     for values in {tuple(map(str, values)) for values in replaced} - {tuple(map(str, row)) for row in found}:
@@ -132,6 +135,47 @@ def merge_by_key(
     replace_partitions(spark, table, kept.unionByName(incoming.select(*current.columns)), partition_by)
 
 
+def key_part(keys: Sequence[str], parts: int) -> Column:
+    """Number of the part, out of ``parts``, that a row belongs to by its keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+
+
+def table_parts(spark: SparkSession, table: str, parts: int) -> int:
+    """How many parts ``table`` was made with; a table without that note gets it now.
+
+    The number must never change, as it decides where the row of a key is.
+    """
+    found = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").collect()}
+    if "parts" not in found:
+        spark.sql(f"ALTER TABLE {_quote(table)} SET TBLPROPERTIES ('parts' = '{int(parts)}')")
+    return int(found.get("parts", parts))
+
+
+def refuse_table(spark: SparkSession, name: str) -> None:
+    """Fail if ``name`` is a table, whose place a view can't take: its data might go with it."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        raise ValueError(f"{name} is a table; rename it before a view can take its place")
+
+
+def publish_view(spark: SparkSession, name: str, version: str, comment: str | None = None, properties: dict[str, str] | None = None) -> None:
+    """Let view ``name`` show table ``version`` from now on.
+
+    An existing view is switched in one catalog step, so a reader sees the old table or the new
+    one and never misses it.  Earlier versions keep their catalog entries and files, for readers
+    that have begun.
+    """
+    refuse_table(spark, name)
+    query = f"AS SELECT * FROM {_quote(version)}"
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {_quote(name)} {query}")
+    else:
+        about = f" COMMENT {_literal(comment)}" if comment is not None else ""
+        spark.sql(f"CREATE VIEW {_quote(name)}{about} {query}")
+    described = {**(properties or {}), **({"comment": comment} if comment is not None else {})}
+    if described:
+        spark.sql(f"ALTER VIEW {_quote(name)} SET TBLPROPERTIES ({', '.join(f'{_literal(k)} = {_literal(v)}' for k, v in described.items())})")
+
+
 def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
     """Make ``df`` the whole content of unpartitioned ``table`` (write a version, then switch)."""
     folder = _version_folder(spark, table)

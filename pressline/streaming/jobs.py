@@ -31,31 +31,6 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(path)
 
 
-def _replace_result(table: str, location: str):
-    """Sink that makes each complete aggregate the whole content of catalog table ``table``."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        partitioned.create_table(spark, table, batch.schema, location)
-        partitioned.replace_table(spark, table, batch)
-
-    return sink
-
-
-def _start_complete(
-    agg: DataFrame, table: str, location: str, checkpoint: str, available_now: bool, name: str
-) -> StreamingQuery:
-    partitioned.create_table(agg.sparkSession, table, agg.schema, location)
-    writer = (
-        agg.writeStream.queryName(name)
-        .outputMode("complete")
-        .foreachBatch(_replace_result(table, location))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
 def _merge_result(table: str, location: str, keys: list[str], partition_col: str):
     """Sink that merges each batch's changed keys into the partitions of ``table`` they touch."""
 
@@ -89,6 +64,20 @@ def _start_update(
     return writer.start()
 
 
+def _start_by_key(
+    agg: DataFrame, table: str, location: str, checkpoint: str, available_now: bool, name: str, key: str, parts: int
+) -> StreamingQuery:
+    """Run ``agg`` in update mode, with a result table split into ``parts`` by a hash of ``key``.
+
+    A batch writes only the parts again that hold a key it changed.
+    """
+    schema = T.StructType([*agg.schema.fields, T.StructField("part", T.IntegerType())])
+    partitioned.create_table(agg.sparkSession, table, schema, location, ["part"])
+    parts = partitioned.table_parts(agg.sparkSession, table, parts)
+    placed = agg.withColumn("part", partitioned.key_part([key], parts))
+    return _start_update(placed, table, location, checkpoint, available_now, name, [key, "part"], "part")
+
+
 def mention_counts_stream(articles: DataFrame) -> DataFrame:
     """Running person mention counts (elements, NULL names as one group)."""
     return (
@@ -134,16 +123,20 @@ def daily_revenue_stream(purchases: DataFrame) -> DataFrame:
     )
 
 
-def start_mention_counts(spark, source, table, location, checkpoint, available_now=True, max_files_per_trigger=None):
-    """Person mention counts kept in catalog table ``table`` (data under ``location``)."""
+def start_mention_counts(
+    spark, source, table, location, checkpoint, available_now=True, max_files_per_trigger=None, parts=8
+):
+    """Person mention counts kept in catalog table ``table`` (data under ``location``), in ``parts`` by name."""
     stream = read_stream(spark, source, ARTICLE_SCHEMA, max_files_per_trigger)
-    return _start_complete(mention_counts_stream(stream), table, location, checkpoint, available_now, "mention_counts")
+    return _start_by_key(mention_counts_stream(stream), table, location, checkpoint, available_now, "mention_counts", "person", parts)
 
 
-def start_site_shares(spark, source, table, location, checkpoint, available_now=True, max_files_per_trigger=None):
-    """Records and shares per site kept in catalog table ``table``."""
+def start_site_shares(
+    spark, source, table, location, checkpoint, available_now=True, max_files_per_trigger=None, parts=8
+):
+    """Records and shares per site kept in catalog table ``table``, in ``parts`` by site."""
     stream = read_stream(spark, source, ARTICLE_SCHEMA, max_files_per_trigger)
-    return _start_complete(site_shares_stream(stream), table, location, checkpoint, available_now, "site_shares")
+    return _start_by_key(site_shares_stream(stream), table, location, checkpoint, available_now, "site_shares", "domain", parts)
 
 
 def start_hourly_site_counts(

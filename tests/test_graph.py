@@ -3,6 +3,9 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from pressline.operators import links
 from pressline.operators.graph import pagerank
 
 
@@ -28,8 +31,20 @@ def test_pagerank_matches_dense_iteration(spark):
     # a made-up link graph with a cycle, a dangling host and parallel weights
     edges = [("a", "b", 3.0), ("a", "c", 1.0), ("b", "a", 2.0), ("c", "d", 5.0), ("b", "d", 1.0), ("e", "a", 1.0)]
     df = spark.createDataFrame(edges, "src string, dst string, w double")
-    got = {r["node"]: r["rank"] for r in pagerank(spark, df).collect()}
     want = _dense(sorted({s for s, _, _ in edges} | {t for _, t, _ in edges}), edges)
-    assert sum(got.values()) == pytest.approx(1.0)
-    for v, x in want.items():
-        assert got[v] == pytest.approx(x, rel=1e-9)
+    for most_edges in (1_000_000, 1):
+        got = {r["node"]: r["rank"] for r in pagerank(spark, df, most_edges=most_edges).collect()}
+        assert sum(got.values()) == pytest.approx(1.0)
+        for v, x in want.items():
+            assert got[v] == pytest.approx(x, rel=1e-9)
+
+
+def test_overlap_of_sites_in_tiles(spark):
+    # Sites made up for the test: all link to one host, and some share others.
+    sites = {f"site{k}": {"http://all/x"} | {f"http://h{k % m}/" for m in (3, 5)} for k in range(23)}
+    rows = spark.createDataFrame([(site, [*links, None, "x"]) for site, links in sites.items()], "site string, external_links array<string>")
+    arts = rows.select(F.struct("site").alias("thread"), "external_links")
+    want = {(a, b): len(sites[a] & sites[b]) for a in sites for b in sites if a < b}
+    for tile in (1000, 4, 1):
+        got = links.site_link_host_overlap(arts, tile).collect()
+        assert {(r["site_a"], r["site_b"]): r["shared_hosts"] for r in got} == want and len(got) == len(want)

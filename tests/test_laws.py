@@ -103,5 +103,5 @@ def test_article_merge_precedence(spark, scratch):
         [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), *ARTICLE_SCHEMA.fields]
     )
     inc = spark.createDataFrame(rows, schema)
-    merged = {r["uuid"]: r["text"] for r in ingest.upsert_records(spark, table, inc, f"{scratch}/v").collect()}
+    merged = {r["uuid"]: r["text"] for r in ingest.upsert_records(spark, table, inc).collect()}
     assert merged == {"A": "new", "B": "kept", "C": "tie", "D": "d2", "E": "e", "F": "new"}

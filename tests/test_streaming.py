@@ -33,7 +33,7 @@ def test_mention_counts_resume_without_loss_or_double_count(spark, scratch, tabl
     arts.coalesce(2).write.parquet(src, mode="append")
     _drain(jobs.start_mention_counts(spark, src, table, f"{scratch}/res", f"{scratch}/ck", max_files_per_trigger=1))
     expected = mentions.entity_mention_counts(arts.limit(3).unionByName(arts))
-    assert sorted(spark.table(table).collect(), key=str) == sorted(expected.collect(), key=str)
+    assert sorted(spark.table(table).drop("part").collect(), key=str) == sorted(expected.collect(), key=str)
 
 
 def test_daily_revenue_stream_counts_resent_rows_once(spark, scratch, table):
