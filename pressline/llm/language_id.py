@@ -4,39 +4,48 @@ Each language has one model.  A text gets the language whose model needs the few
 character for it.  Texts that even their best model finds odd are marked: the limit of each
 language is the cross-entropy that only a few of its training texts exceed.
 
-Characters fall into 64 classes, so a run of ``ORDER`` of them is a number of 24 bits.  That
-bounds the models, which every task gets, at 2**24 runs a language whatever the corpus size.
+A letter is a number of 16 bits, its own code point wherever that fits, so a run of ``ORDER`` of them
+is one of 64.  Counts are added up in Spark, and a task for each language turns them into sorted
+arrays.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressline.llm.common import Sent, checkpointed, text_slices
 
 ORDER = 4
-BITS = 6
+BITS = 16
+_BITS = np.uint64(BITS)
 SLICE_BYTES = 4 << 20
 UNKNOWN = "und"
 
 
 def character_classes() -> np.ndarray:
-    """Class of every code point: 0 for no letter, 1-26 for a-z in either case, 27-63 for other letters."""
-    classes = np.zeros(0x110000, np.uint8)
+    """Number of every code point: 0 for no letter, else the small letter's own, folded if it is above 16 bits."""
+    classes = np.zeros(0x110000, np.uint16)
     for code in range(0x110000):
         letter = chr(code)
         if letter.isalpha():
             low = ord(letter.lower()[0])
-            classes[code] = low - 96 if 97 <= low <= 122 else 27 + low * 2654435761 % 2**32 % 37
+            classes[code] = low if low < 1 << BITS else 1 + low * 2654435761 % 65521
     return classes
 
 
+def _last(runs: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` letters of runs."""
+    return runs & np.uint64((1 << BITS * order) - 1)
+
+
 def character_runs(texts: list[str | None], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The run that ends at each character of the texts, and the bounds of each text.
 
@@ -46,14 +55,14 @@ def character_runs(texts: list[str | None], classes: np.ndarray) -> tuple[np.nda
     codes = classes[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")]
     bounds = np.cumsum([0, *(len(text) + 1 for text in texts_with_end[:-1])])
     kept = (codes > 0) | np.append(False, codes[:-1] > 0)
-    codes, bounds = codes[kept].astype(np.int32), np.append(0, np.cumsum(kept))[bounds]
+    codes, bounds = codes[kept].astype(np.uint64), np.append(0, np.cumsum(kept))[bounds]
     runs = codes.copy()
     for back in range(1, ORDER):
-        earlier = np.append(np.zeros(back, np.int32), codes[:-back])[: len(codes)]
+        earlier = np.append(np.zeros(back, np.uint64), codes[:-back])[: len(codes)]
         for start in range(back):
             at = bounds[:-1] + start
             earlier[at[at < bounds[1:]]] = 0
-        runs |= earlier << BITS * back
+        runs |= earlier << np.uint64(BITS * back)
     return runs, bounds
 
 
@@ -68,23 +77,23 @@ class CharacterModel:
             runs, counts = runs[order_by], counts[order_by].astype(np.float64)
             once, twice = (counts == 1).sum(), (counts == 2).sum()
             discount = once / (once + 2 * twice) if once and twice else 0.5
-            contexts, first = np.unique(runs >> BITS, return_index=True)
+            contexts, first = np.unique(runs >> _BITS, return_index=True)
             total = np.add.reduceat(counts, first)
             kinds = np.diff(np.append(first, len(runs)))
             share = (counts - discount) / np.repeat(total, kinds)
             self._levels.append((order, runs, share, contexts, discount * kinds / total))
             # A shorter run counts once for each different character before it.
-            runs, counts = np.unique(runs & ((1 << BITS * (order - 1)) - 1), return_counts=True)
+            runs, counts = np.unique(_last(runs, order - 1), return_counts=True)
 
     def bits(self, runs: np.ndarray) -> np.ndarray:
         """Bits that the last character of each run takes after those before it."""
         chance = np.full(len(runs), 2.0**-BITS)
         for order, known, share, contexts, left in reversed(self._levels):
-            shorter = runs & ((1 << BITS * order) - 1)
+            shorter = _last(runs, order)
             at = np.minimum(np.searchsorted(known, shorter), len(known) - 1)
             own = np.where(known[at] == shorter, share[at], 0.0)
-            at = np.minimum(np.searchsorted(contexts, shorter >> BITS), len(contexts) - 1)
-            chance = own + chance * np.where(contexts[at] == shorter >> BITS, left[at], 1.0)
+            at = np.minimum(np.searchsorted(contexts, shorter >> _BITS), len(contexts) - 1)
+            chance = own + chance * np.where(contexts[at] == shorter >> _BITS, left[at], 1.0)
         return -np.log2(chance)
 
 
@@ -107,17 +116,20 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
                 totals[lang] = runs, counts
         for lang, (runs, counts) in totals.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(runs), pa.string()), pa.array(runs, pa.int32()), pa.array(counts, pa.int64())],
+                [pa.array([lang] * len(runs), pa.string()), pa.array(runs.view(np.int64)), pa.array(counts, pa.int64())],
                 ["lang", "run", "n"],
             )
 
     chosen = labelled.filter(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string"), F.col(text_col).cast("string"))
-    table = chosen.mapInArrow(run, "lang string, run int, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    return {
-        lang: CharacterModel(rows["run"].to_numpy(), rows["n"].to_numpy())
-        for lang, rows in table.toPandas().groupby("lang")
-        if rows["run"].any()
-    }
+    table = chosen.mapInArrow(run, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+
+    def build(rows: pa.Table) -> pa.Table:
+        runs = rows["run"].to_numpy().view(np.uint64)
+        model = cloudpickle.dumps(CharacterModel(runs, rows["n"].to_numpy())) if runs.any() else None
+        return pa.table({"lang": rows["lang"][:1], "model": pa.array([model], pa.binary())})
+
+    built = table.groupBy("lang").applyInArrow(build, "lang string, model binary").filter("model IS NOT NULL")
+    return {row["lang"]: pickle.loads(row["model"]) for row in built.collect()}
 
 
 def identify(

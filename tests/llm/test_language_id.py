@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 
 from pressline.llm import language_id
@@ -19,11 +21,56 @@ def test_probabilities_sum_to_one():
     classes = language_id.character_classes()
     runs, _ = language_id.character_runs([r[1] for r in rows(1, 5)], classes)
     model = language_id.CharacterModel(*np.unique(runs, return_counts=True))
-    for context in (0, int(runs[40]) >> 6, int(runs[7]) >> 6, 63 << 12 | 5):
-        following = (context << 6 | np.arange(64)) & (1 << 24) - 1
+    for context in (0, int(runs[40]) >> 16, int(runs[7]) >> 16, 63 << 32 | 5):
+        following = np.uint64(context << 16 & (1 << 64) - 1) | np.arange(1 << 16, dtype=np.uint64)
         assert abs(np.exp2(-model.bits(following)).sum() - 1) < 1e-9
 
 
+def plain_kneser_ney(text, order=4):
+    """Bits per character of a text under a model of itself, with counts kept in dictionaries."""
+    letters = [" "] * (order - 1) + list(" ".join(text.split()) + " ")
+    counts = [None] * (order + 1)
+    counts[order] = Counter(tuple(letters[i - order + 1 : i + 1]) for i in range(order - 1, len(letters)))
+    for size in range(order - 1, 0, -1):
+        counts[size] = Counter(run[1:] for run in counts[size + 1])
+
+    def chance(run):
+        if not run:
+            return 2.0**-16
+        own = counts[len(run)]
+        once, twice = (sum(n == k for n in own.values()) for k in (1, 2))
+        less = once / (once + 2 * twice) if once and twice else 0.5
+        same = {other: n for other, n in own.items() if other[:-1] == run[:-1]}
+        if not same:
+            return chance(run[1:])
+        return (max(same.get(run, 0) - less, 0) + less * len(same) * chance(run[1:])) / sum(same.values())
+
+    return np.mean([-np.log2(chance(tuple(letters[i - order + 1 : i + 1]))) for i in range(order - 1, len(letters))])
+
+
+def test_costs_equal_a_plain_model(spark):
+    text = "the ship and the thing that went through, жук и жаба, 漢字 仮名 漢字"
+    text = text.replace(",", "")
+    docs = spark.createDataFrame([(1, text, "xx", 0.5)], "doc_id long, text string, lang string, score double")
+    found = language_id.identify(docs, language_id.train(docs)).first()
+    assert abs(found.cross_entropy - plain_kneser_ney(text)) < 1e-9
+
+
+def test_languages_that_differ_in_letters_of_one_script(spark):
+    # Made-up languages: each has 40 Chinese characters of its own.
+    rng = np.random.default_rng(5)
+
+    def some(first, seed, count):
+        return [(seed + k, " ".join("".join(chr(first + 37 * int(c)) for c in rng.integers(0, 40, 4)) for _ in range(12)), str(first)) for k in range(count)]
+
+    known = some(0x4E00, 0, 60) + some(0x4E01, 100, 60)
+    new = some(0x4E00, 200, 30) + some(0x4E01, 300, 30)
+    schema = "doc_id long, text string, lang string"
+    models = language_id.train(spark.createDataFrame(known, schema))
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(spark.createDataFrame(new, schema), models).collect()}
+    assert found == {i: lang for i, _, lang in new}
+
+
 def test_held_out_texts_and_odd_ones(spark):
     schema = "doc_id long, text string, lang string"
     known = spark.createDataFrame([*rows(1, 40), (-1, "unlabelled", None), (-2, None, "xx"), (-3, "123", "xx")], schema)
