@@ -33,11 +33,17 @@ def _digest(text: Column) -> Column:
 
 
 def repeated_pages(pages: DataFrame, id_col: str, html_col: str, least_bytes: int) -> DataFrame:
-    """(page, digest, refers_to) of every payload that a page with a smaller id has too."""
+    """(page, payload, refers_to) of every payload that a page with a smaller id has too.
+
+    ``payload`` is a short hash of the digest for pages that share an id, and else NULL.  Such rows are
+    small, so that Spark can send them to the pages, where there are few, and need not move the pages.
+    """
     html = F.coalesce(F.col(html_col), F.lit(""))
     keyed = pages.filter(F.octet_length(html) >= least_bytes).select(F.col(id_col).alias("page"), _digest(html).alias("digest"))
     first = keyed.groupBy("digest").agg(F.min("page").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    return keyed.join(first, "digest").filter("page <> refers_to").select("page", "digest", "refers_to").distinct()
+    shared = pages.groupBy(F.col(id_col).alias("page")).agg(F.count("*").alias("same_id")).filter("same_id > 1")
+    later = keyed.join(first, "digest").filter("page <> refers_to").join(shared, "page", "left")
+    return later.select("page", F.when(F.col("same_id") > 1, F.xxhash64("digest")).alias("payload"), "refers_to").distinct()
 
 
 def write_archive(
@@ -58,7 +64,8 @@ def write_archive(
     repeats = saved(repeated_pages(pages, id_col, html_col, least_bytes), "warc-repeats")
     html = F.coalesce(html_col, F.lit(""))
     chosen = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), html.alias("html"), _digest(html).alias("digest"))
-    joined = chosen.join(repeats, ["page", "digest"], "left")
+    own = (chosen["page"] == repeats["page"]) & F.coalesce(F.xxhash64(chosen["digest"]) == repeats["payload"], F.lit(True))
+    joined = chosen.join(repeats, own, "left").drop(repeats["page"])
     revisit = F.col("refers_to").isNotNull()
     block = F.when(revisit, "").otherwise(F.concat(F.lit(HTTP), "html"))
     url = F.regexp_replace("url", r"[\x00-\x20\x7F]+", "%20")
@@ -169,6 +176,14 @@ def _index(pieces: DataFrame) -> DataFrame:
     return saved(measured.groupBy("file").applyInPandas(_chained, _KEPT), "warc-index")
 
 
+def _cut(kept: DataFrame) -> DataFrame:
+    """The pieces of records that were cut.
+
+    They are few, and as a table of their own Spark knows it, and need not shuffle all pieces.
+    """
+    return saved(kept.filter("parts > 1").select("file", "piece", "record"), "warc-cut-records")
+
+
 def _page_id(uri: str) -> Column:
     return F.regexp_extract(uri, r"^urn:page:(-?\d+)$", 1).try_cast("long")
 
@@ -184,7 +199,7 @@ def read_archive(spark: SparkSession, path: str, with_html: bool = False) -> Dat
     """
     pieces = saved(_pieces(spark, path), "warc-pieces") if with_html else _pieces(spark, path)
     kept = _index(pieces)
-    cut = kept.filter("parts > 1")
+    cut = _cut(kept)
     if not with_html:
         # A payload with record marks in it was cut into several pieces.  Files that have one are read again.
         files = [unquote(row["file"]) for row in cut.select("file").distinct().collect()]
@@ -192,7 +207,7 @@ def read_archive(spark: SparkSession, path: str, with_html: bool = False) -> Dat
             pieces = saved(_pieces(spark, files), "warc-cut-files")
             again = _index(pieces)
             kept = kept.join(cut.select("file").distinct(), "file", "left_anti").unionByName(again)
-            cut = again.filter("parts > 1")
+            cut = _cut(again)
     record = ["file", "record"]
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "piece", "body"))), lambda p: p["body"]), MARK)
     whole = pieces.join(cut.select("piece", "record"), "piece").groupBy(*record).agg(_payload(joined).alias("page"))
