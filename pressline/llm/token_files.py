@@ -254,3 +254,21 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return placed.select(F.col("start") + F.col("base"), "docs", "sizes", "levels", "bitmaps").mapInArrow(
         run, "doc_id long, start long, ids binary"
     )
+
+
+def read_token(spark: SparkSession, path: str, place: int) -> int:
+    """The id at ``place`` among those of all documents, counted from 0.
+
+    The blocks' headers tell which block holds it.  Of that one alone the codes are read, and of
+    these a byte for each level.
+    """
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
+    rest = place
+    for part, total in blocks.groupBy("part").agg(F.sum(size)).orderBy("part").collect():
+        if 0 <= rest < total:
+            first = blocks.filter((F.col("part") == part) & (F.col("start") <= rest)).agg(F.max("start")).first()[0]
+            block = blocks.filter((F.col("part") == part) & (F.col("start") == first) & (F.size("sizes") > 0)).first()
+            return token_at(block["levels"], block["bitmaps"], block["ranks"], rest - first)
+        rest -= total
+    raise IndexError(f"there is no id at {place}")

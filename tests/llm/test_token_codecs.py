@@ -38,6 +38,12 @@ def test_token_files_hold_the_library_ids_in_order(spark, docs, scratch, monkeyp
     token_files.write_tokens(docs, scratch + "/tokens")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     got = {r.doc_id: r for r in token_files.read_tokens(spark, scratch + "/tokens").collect()}
+    everything = np.frombuffer(b"".join(got[doc].ids for doc in sorted(got)), "<u4")
+    for place in (0, 1, 2, 600, len(everything) // 2, len(everything) - 1):
+        assert token_files.read_token(spark, scratch + "/tokens", place) == everything[place]
+    for place in (-1, len(everything)):
+        with pytest.raises(IndexError):
+            token_files.read_token(spark, scratch + "/tokens", place)
     start = 0
     for doc, text in sorted((500 - i, t) for i, t in enumerate(TEXTS)):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
