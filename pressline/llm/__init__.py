@@ -5,7 +5,7 @@ and leaves the rest alone.  Unless its docstring says otherwise a NULL text coun
 empty one, and an empty table gives an empty result.
 
 Functions of this package that run inside Spark's Python workers are sent by value, so the
-workers need numpy and pyarrow but not this package.
+workers need the third-party modules but not this package.
 """
 
 import sys

@@ -15,9 +15,11 @@ That leaves three steps, all over shards of documents of a few megabytes:
    least document that holds them, and learn which ones an earlier document has;
 3. each shard removes the words covered by windows that were seen before.
 
-Symbols and hashes travel as arrays, one row for each shard and bucket.  A shard sends each of
-them once, however often it occurs there, so a passage in a third of all documents adds one
-number per shard.  The three steps share one shuffle of the texts.
+A symbol or a hash is one row, which a shard sends once however often it occurs there.  So the
+rows grow in proportion to the corpus, and a passage in a third of all documents adds one row
+per shard.  Windows count as equal if two independent 64-bit hashes of their words agree, as one
+alone would confuse some among the 10**13 windows of 100 TB.  The three steps share one shuffle
+of the texts.
 """
 
 from __future__ import annotations
@@ -25,14 +27,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SHARD_BYTES = 4 << 20
-#: Shards whose symbols meet in one bucket, on average.
+#: Shards' worth of symbols that meet in one bucket, on average.
 SHARDS_PER_BUCKET = 8
 LEVELS = 2
+#: Words of more bytes are hashed one by one.
+LONG_WORD = 64
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -65,6 +70,25 @@ class Ranges:
         return mixed((self._sums[ends] - self._sums[starts]) * self._shifts[starts] + (ends - starts).astype(np.uint64))
 
 
+def _word_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words at these places, taking eight bytes of every word at a time.
+
+    ``data`` goes on for at least seven bytes after the last word.
+    """
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+    sizes = ends - starts
+    hashes = mixed(sizes.astype(np.uint64))
+    left = np.flatnonzero(sizes <= LONG_WORD)
+    for done in range(0, LONG_WORD, 8):
+        left = left[sizes[left] > done]
+        part = eights[starts[left] + done] & masks[np.minimum(sizes[left] - done, 8)]
+        hashes[left] = mixed(hashes[left] ^ part)
+    for word in np.flatnonzero(sizes > LONG_WORD):
+        hashes[word] = xxhash.xxh64_intdigest(data[starts[word] : ends[word]])
+    return hashes
+
+
 class Words:
     """The words of a shard's texts: hashes, byte places and each text's range of words."""
 
@@ -75,13 +99,20 @@ class Words:
         inside[[32, *range(9, 14)]] = False
         edges = np.flatnonzero(np.diff(inside[raw], prepend=False, append=False))
         self.starts, ends = edges[::2], edges[1::2]
-        byte_codes = mixed(np.arange(1, 257, dtype=np.uint64))
-        self.hashes = Ranges(byte_codes[raw]).hashes(self.starts, ends)
+        self.hashes = _word_hashes(self.data + bytes(8), self.starts, ends)
         offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
         self.text_starts = offsets
         self.bounds = np.searchsorted(self.starts, offsets)
         self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
 
+    def windows(self, size: int) -> np.ndarray:
+        """The first words of all windows of so many words that lie in one text."""
+        return np.flatnonzero(np.arange(len(self.hashes)) + size <= self.bounds[1:][self.text_of])
+
+    def checks(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Second hashes of windows, independent of those made from ``hashes``."""
+        return Ranges(mixed(self.hashes ^ _MIX)).hashes(starts, starts + size)
+
 
 def _level(names: np.ndarray, low: np.ndarray, high: np.ndarray, text: np.ndarray, bounds: np.ndarray) -> tuple:
     """One round of recompression: name the runs, then the pairs.
@@ -110,17 +141,17 @@ def _level(names: np.ndarray, low: np.ndarray, high: np.ndarray, text: np.ndarra
     return names, low, high, text
 
 
-def representatives(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of a shard: first words, hashes and representative symbols; symbols seen twice.
+def representatives(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of a shard: first words, hashes and representative symbols.
 
     A window is represented by the least symbol whose context lies inside it, so equal windows
     have equal representatives.  A window without such a symbol, as in a long run of one word,
     represents itself.
     """
     count = len(words.hashes)
-    starts = np.flatnonzero(np.arange(count) + window <= words.bounds[1:][words.text_of])
+    starts = words.windows(window)
     if not len(starts):
-        return starts, *[np.empty(0, np.uint64)] * 3
+        return starts, *[np.empty(0, np.uint64)] * 2
     ranges = Ranges(words.hashes)
     hashes = ranges.hashes(starts, starts + window)
     symbols = (words.hashes, np.arange(count), np.arange(1, count + 1), words.text_of)
@@ -142,50 +173,34 @@ def representatives(words: Words, window: int) -> tuple[np.ndarray, np.ndarray,
             break
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    everywhere = np.sort(np.concatenate([keys, hashes[size == 0]]))
-    return starts, hashes, chosen, np.unique(everywhere[1:][everywhere[1:] == everywhere[:-1]])
+    return starts, hashes, chosen
 
 
-def _parcels(shard: int, buckets: int, keys: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """One row for each bucket of the keys, with the columns' values as binary arrays."""
+def _rows(shard: int, buckets: int, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """The keys and further columns of a shard, each key in the bucket that it has in all shards."""
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    present, at = np.unique(bucket[order], return_index=True)
-    cuts = [slice(a, b) for a, b in zip(at, np.append(at, len(order))[1:], strict=True)]
-    fields = {"bucket": pa.array(present, pa.int64()), "shard": pa.array([shard] * len(present), pa.int64())}
-    for k, column in enumerate(columns):
-        dealt = column[order]
-        fields[f"c{k}"] = pa.array([dealt[cut].tobytes() for cut in cuts], pa.binary())
-    return pa.table(fields)
+    fields = {"bucket": bucket, "shard": np.full(len(keys), shard, np.int64), "key": keys.view(np.int64)}
+    return pa.table(fields | {name: column.view(np.int64) for name, column in columns.items()})
 
 
-def _unpacked(table: pa.Table, column: str, kind: type = np.uint64) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), kind)
-
-
-def _answers(table: pa.Table, hit: np.ndarray, values: np.ndarray) -> pa.Table:
-    """Give each sender the values of its parcel that were hit."""
-    ends = np.cumsum([len(x) // 8 for x in table["c0"].to_pylist()])
-    found = [values[a:b][hit[a:b]].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-    return pa.table({"shard": table["shard"], "c0": pa.array(found, pa.binary())})
-
-
-def _repeated_symbols(table: pa.Table) -> pa.Table:
-    symbols = _unpacked(table, "c0")
-    order = np.sort(symbols)
-    twice = np.unique(order[1:][order[1:] == order[:-1]])
-    return _answers(table, np.isin(symbols, twice), symbols)
+def _shared_symbols(table: pa.Table) -> pa.Table:
+    """Symbols that several shards sent, for each of them."""
+    symbols = table["key"].to_numpy()
+    order = np.argsort(symbols)
+    same = symbols[order][1:] == symbols[order][:-1]
+    shared = order[np.append(False, same)[: len(order)] | np.append(same, False)[: len(order)]]
+    return table.select(["shard", "key"]).take(pa.array(shared))
 
 
 def _seen_earlier(table: pa.Table) -> pa.Table:
-    """Windows that a smaller document of another shard has too."""
-    hashes, owners = _unpacked(table, "c0"), _unpacked(table, "c1", np.int64)
-    order = np.lexsort((owners, hashes))
-    new = np.append(True, hashes[order][1:] != hashes[order][:-1])[: len(order)]
-    least = owners[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-    hit = np.zeros(len(order), bool)
-    hit[order] = owners[order] > least
-    return _answers(table, hit, hashes)
+    """Windows that an earlier document of another shard has too.
+
+    Documents without an id have the same place in the order; those of a lower shard come first.
+    """
+    key, check, owner, shard = (table[name].to_numpy() for name in ("key", "check", "owner", "shard"))
+    order = np.lexsort((shard, owner, check, key))
+    same = (key[order][1:] == key[order][:-1]) & (check[order][1:] == check[order][:-1])
+    return table.select(["shard", "key"]).take(pa.array(order[1:][same]))
 
 
 def _read(table: pa.Table, id_col: str, text_col: str) -> tuple[pa.Table, np.ndarray, Words]:
@@ -213,45 +228,42 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     a document with a smaller id, or before in the same one.  Windows are judged on the input.
     What stays keeps its white space; a text that loses nothing is unchanged, and one that
     loses everything keeps its row.  Repeated rows of one id count as one after the other, and
-    rows without an id come after all others.
+    rows without an id come after all others, in any order.
     Input columns named like the two counts are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
     size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
     buckets = shards // SHARDS_PER_BUCKET + 1
+    number = F.col(id_col).cast("long")
+    spread = F.when(number.isNull(), F.xxhash64(F.col(text_col).cast("string"))).otherwise(F.xxhash64(number))
     keyed = docs.select(
-        F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(shards)).alias("__shard"),
+        F.pmod(spread, F.lit(shards)).alias("__shard"),
         *(F.col(c).cast("long" if c == id_col else "string").alias(c) if c in (id_col, text_col) else c for c in docs.columns),
     )
 
     def send_symbols(table: pa.Table) -> pa.Table:
-        shard = table["__shard"][0].as_py()
         _, _, words = _read(table, id_col, text_col)
-        _, _, chosen, twice = representatives(words, window)
-        chosen = np.unique(chosen)
-        sent = np.concatenate([chosen, chosen[np.isin(chosen, twice)]])
-        return _parcels(shard, buckets, sent, sent)
+        _, _, chosen = representatives(words, window)
+        return _rows(table["__shard"][0].as_py(), buckets, np.unique(chosen))
 
     def send_windows(table: pa.Table, shared: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return _parcels(0, buckets, *[np.empty(0, np.uint64)] * 2, np.empty(0, np.int64))
-        shard = table["__shard"][0].as_py()
         _, ids, words = _read(table, id_col, text_col)
-        starts, hashes, chosen, _ = representatives(words, window)
-        at = np.flatnonzero(np.isin(chosen, _unpacked(shared, "c0")))
+        starts, hashes, chosen = representatives(words, window)
+        at = np.flatnonzero(np.isin(chosen, shared["key"].to_numpy().view(np.uint64)))
         values, first = np.unique(hashes[at], return_index=True)
-        at = at[first]
-        return _parcels(shard, buckets, values, values, ids[words.text_of[starts[at]]])
+        starts = starts[at[first]]
+        shard = table["__shard"][0].as_py() if table.num_rows else 0
+        return _rows(shard, buckets, values, check=words.checks(starts, window), owner=ids[words.text_of[starts]])
 
     def remove(table: pa.Table, seen: pa.Table) -> pa.Table:
         table, _, words = _read(table, id_col, text_col)
         count = len(words.hashes)
-        starts = np.flatnonzero(np.arange(count) + window <= words.bounds[1:][words.text_of])
-        hashes = Ranges(words.hashes).hashes(starts, starts + window)
-        repeated = np.ones(len(starts), bool)
-        repeated[np.unique(hashes, return_index=True)[1]] = False
-        repeated |= np.isin(hashes, _unpacked(seen, "c0"))
+        starts = words.windows(window)
+        hashes, checks = Ranges(words.hashes).hashes(starts, starts + window), words.checks(starts, window)
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        repeated = (first[which] < np.arange(len(starts))) & (checks == checks[first[which]])
+        repeated |= np.isin(hashes, seen["key"].to_numpy().view(np.uint64))
         steps = np.bincount(starts[repeated], minlength=count + 1) - np.bincount(starts[repeated] + window, minlength=count + 1)
         gone = np.cumsum(steps)[:count] > 0
         lost = np.diff(np.append(0, np.cumsum(gone))[words.bounds])
@@ -262,11 +274,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         table = table.append_column("n_words", pa.array(np.diff(words.bounds), pa.int64()))
         return table.append_column("n_removed", pa.array(lost, pa.int64())).drop_columns("__shard")
 
-    answer = "shard long, c0 binary"
+    sent, answer = "bucket long, shard long, key long", "shard long, key long"
     by_shard = keyed.groupBy("__shard")
-    symbols = by_shard.applyInArrow(send_symbols, "bucket long, shard long, c0 binary")
-    shared = symbols.groupBy("bucket").applyInArrow(_repeated_symbols, answer)
-    windows = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(send_windows, "bucket long, shard long, c0 binary, c1 binary")
+    symbols = by_shard.applyInArrow(send_symbols, sent)
+    shared = symbols.groupBy("bucket").applyInArrow(_shared_symbols, answer)
+    windows = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(send_windows, f"{sent}, check long, owner long")
     seen = windows.groupBy("bucket").applyInArrow(_seen_earlier, answer)
     schema = T.StructType([*keyed.schema.fields[1:], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return by_shard.cogroup(seen.groupBy("shard")).applyInArrow(remove, schema)

@@ -51,7 +51,7 @@ def test_matches_every_window_taken_in_order(spark, monkeypatch):
 
 def test_equal_windows_have_equal_representatives():
     words = substring_dedup.Words([(t or "").encode() for t in made_up_texts()])
-    _, hashes, chosen, _ = substring_dedup.representatives(words, 20)
+    _, hashes, chosen = substring_dedup.representatives(words, 20)
     order = np.argsort(hashes, kind="stable")
     same = hashes[order][1:] == hashes[order][:-1]
     assert same.sum() > 500 and (chosen[order][1:] == chosen[order][:-1])[same].all()
@@ -63,3 +63,30 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
     assert sorted(r.n_removed for r in substring_dedup.remove_repeats(docs).collect()) == [0, 30]
     assert substring_dedup.remove_repeats(docs.filter("doc_id > 1")).count() == 0
+
+
+def test_long_words_that_differ_in_the_order_of_two_letters_only(spark):
+    """The sequence abbabaab... and its mirror image have equal polynomial hashes modulo 2**64."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    mirrored = word.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"v{i}" for i in range(19))
+    docs = spark.createDataFrame([(1, f"{word} {rest}"), (2, f"{mirrored} {rest}"), (3, f"{word} {rest}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in substring_dedup.remove_repeats(docs).collect()} == {1: 0, 2: 0, 3: 20}
+
+
+def test_rows_without_an_id_are_spread_and_lose_what_others_have(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 2_000)
+    passage = " ".join(f"p{i}" for i in range(25))
+    rows = [(None, f"{passage} only{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    lost = [r.n_removed for r in substring_dedup.remove_repeats(docs).collect()]
+    assert sorted(lost) == [0] + [25] * 39
+    docs = docs.union(spark.createDataFrame([(7, passage)], docs.schema))
+    kept = [r.doc_id for r in substring_dedup.remove_repeats(docs).collect() if r.n_removed == 0]
+    assert kept == [7]
+
+
+def test_rows_sent_grow_with_the_corpus_and_not_with_its_square():
+    texts = [(t or "").encode() for t in made_up_texts()]
+    chosen = np.unique(substring_dedup.representatives(substring_dedup.Words(texts), 20)[2])
+    assert len(substring_dedup._rows(3, 10, chosen)) == len(substring_dedup._rows(3, 100_000, chosen)) == len(chosen)
