@@ -8,7 +8,7 @@ one row per input partition to the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressline.functions.records import record_columns, social_leaf_columns
@@ -123,6 +123,28 @@ def current_articles(articles: DataFrame) -> DataFrame:
     return articles.groupBy("uuid").agg(best.alias("best")).select("best.rec.*")
 
 
+def article_history(articles: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every crawled version of each post, with the time from which and until which it was current.
+
+    ``lines`` holds flat records with ``source_file`` and ``line_no``.  There is one row per uuid
+    and ``crawled`` instant; unreadable instants count as one, before all others.  Of several
+    records of one instant a line goes before an article row, then the last line by file and
+    number, or the smallest article by url, text and the other fields.
+    """
+    fields = flat_records(articles).columns
+    ordered = ["url", "text", *(c for c in fields if c not in ("url", "text"))]
+    stored = flat_records(articles).select(F.struct(*ordered).alias("stored"), F.lit(None).alias("line"))
+    line = F.struct("source_file", "line_no", F.struct(*ordered).alias("rec"))
+    both = stored.unionByName(lines.select(F.lit(None).alias("stored"), line.alias("line")))
+    rec = F.coalesce("line.rec", "stored")
+    keyed = both.select("*", rec["uuid"].alias("_uuid"), parse_instant(rec["crawled"]).alias("valid_from"))
+    versions = keyed.where(F.col("_uuid").isNotNull()).groupBy("_uuid", "valid_from")
+    chosen = versions.agg(F.coalesce(F.max("line")["rec"], F.min("stored")).alias("rec"))
+    following = F.lead("valid_from").over(Window.partitionBy("_uuid").orderBy(F.asc_nulls_first("valid_from")))
+    dated = chosen.withColumn("valid_to", following)
+    return dated.select("rec.uuid", "valid_from", "valid_to", *(f"rec.{c}" for c in fields if c != "uuid"))
+
+
 def flat_records(articles: DataFrame) -> DataFrame:
     """The flat record columns of each article row."""
     return articles.select(*record_columns())

@@ -256,3 +256,48 @@ def revenue_reconciliation(users: DataFrame, purchases: DataFrame, revenue: Data
         F.coalesce("recomputed", F.lit(0)).cast("long").alias("recomputed_total"),
     )
     return both.withColumn("differs", F.col("stored_total") != F.col("recomputed_total"))
+
+
+def buyer_retention(users: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Of the users whose first purchase fell in a week, how many bought in each later week.
+
+    Weeks begin on Monday.  Purchases of unknown users don't count.  A user's purchases are reduced
+    to the weeks that have one before they meet.
+    """
+    week = F.trunc("purchase_date", "week")
+    known = purchases.join(known_users(users), "user_id", "left_semi")
+    buyers = known.groupBy("user_id").agg(F.min(week).alias("cohort_week"), F.collect_set(week).alias("weeks"))
+    active = buyers.select("cohort_week", F.explode("weeks").alias("week"))
+    later = F.call_function("div", F.date_diff("week", "cohort_week"), F.lit(7)).cast("int")
+    counts = active.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("buyers"))
+    everyone = F.max(F.when(F.col("weeks_later") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_users", everyone).select(
+        "cohort_week", "weeks_later", "cohort_users", "buyers", (F.col("buyers") / F.col("cohort_users")).alias("share")
+    )
+
+
+def user_revenue_forecast(users: DataFrame, purchases: DataFrame, day: str, weeks: int = 4) -> DataFrame:
+    """Each known user's expected revenue in the seven days after ``day``, beside the actual one.
+
+    The forecast is the median of the user's last ``weeks`` weekly sums up to ``day``, so that one
+    unusual week doesn't move it; 0 for users without purchases, and never below 0.
+    """
+    ago = F.floor(F.date_diff(_day(day), "purchase_date") / 7).cast("int")
+    near = purchases.where(F.col("purchase_date").between(F.date_sub(_day(day), 7 * weeks - 1), F.date_add(_day(day), 7)))
+    # Copies are dropped on each side of the day, so that later rows can't displace earlier ones.
+    counted = near.withColumn("ago", ago).withColumn("ahead", F.col("ago") < 0).dropDuplicates(["txn_id", "ahead"])
+    sums = [F.coalesce(F.sum(F.when(F.col("ago") == k, F.col("value"))), F.lit(0)).alias(f"w{k}") for k in range(-1, weeks)]
+    totals = counted.groupBy("user_id").agg(*sums)
+    past = F.array_sort(F.array(*(F.col(f"w{k}") for k in range(weeks))))
+    median = (past[(weeks - 1) // 2] + past[weeks // 2]) / 2
+    return known_users(users).join(totals, "user_id", "left").select(
+        "user_id",
+        F.greatest(F.coalesce(median, F.lit(0.0)), F.lit(0.0)).alias("forecast_revenue"),
+        F.coalesce("w-1", F.lit(0)).cast("long").alias("actual_revenue"),
+    )
+
+
+def forecast_error(forecasts: DataFrame) -> DataFrame:
+    """One row: the users, and the absolute differences between forecast and actual revenue, summed."""
+    error = F.sum(F.abs(F.col("forecast_revenue") - F.col("actual_revenue")))
+    return forecasts.agg(F.count(F.lit(1)).alias("users"), F.coalesce(error, F.lit(0.0)).alias("summed_error"))

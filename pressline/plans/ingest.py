@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from pressline.functions.records import record_columns
 from pressline.functions.times import parse_instant, utc_date
+from pressline.operators import news
 from pressline.operators.news import LONG_MAX, current_articles, published_at
 from pressline.operators.news import unparsed_published_dates as flagged_dates
 from pressline.plans.news import report_table
@@ -86,6 +87,12 @@ def raw_news_reports(spark: SparkSession, folder: str) -> DataFrame:
     return report_table(stored, read_lexicon(spark, folder))
 
 
+def article_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each post, from the article table and the valid raw lines."""
+    lines = raw_lines.parse_records(raw_lines.classify_lines(read_article_lines(spark, folder)))
+    return news.article_history(read_articles(spark, folder), flat_ingested(lines))
+
+
 def corrupt_article_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines that fail validation, with the reason."""
     return raw_lines.quarantined(raw_lines.classify_lines(read_article_lines(spark, folder)))

@@ -38,6 +38,11 @@ def site_link_host_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return links.site_link_host_overlap(read_articles(spark, folder))
 
 
+def link_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Which site linked to each page first, and how soon the next followed."""
+    return links.link_spread(read_articles(spark, folder))
+
+
 def person_mention_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Persons whose mentions rise above the week before."""
     return mentions.person_mention_trends(read_articles(spark, folder))

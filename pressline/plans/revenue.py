@@ -7,6 +7,7 @@ table partitioned by ``revenue_date`` (and by ``shard`` for the fanned-out run),
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -222,6 +223,29 @@ def past_purchases_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "past_purchases", PURCHASES_SCHEMA)
 
 
+def _all_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return past_purchases_table(spark, folder).unionByName(purchases_table(spark, folder))
+
+
+def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers of each first week who buy again in later weeks."""
+    return revenue.buyer_retention(users_table(spark, folder), _all_purchases(spark, folder))
+
+
+def user_revenue_forecast(spark: SparkSession, folder: str, day: str = "2024-01-24") -> DataFrame:
+    """Each user's expected and actual revenue of the week after ``day``.
+
+    The forecasts and, beside them, their summed error are written as tables; the error is logged too.
+    """
+    out = run_dir(spark, "user_revenue_forecast")
+    revenue.user_revenue_forecast(users_table(spark, folder), _all_purchases(spark, folder), day).write.parquet(f"{out}/forecasts")
+    forecasts = spark.read.parquet(f"{out}/forecasts")
+    revenue.forecast_error(forecasts).write.parquet(f"{out}/error")
+    error = spark.read.parquet(f"{out}/error").first()
+    logging.getLogger(__name__).info("forecasts of %d users after %s: summed error %.0f", error["users"], day, error["summed_error"])
+    return forecasts
+
+
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which the revenue table differs from what the past purchases add up to."""
     return revenue.revenue_reconciliation(
@@ -399,3 +423,15 @@ STREAMING_DAILY_REVENUE_SQL = f"""
 SELECT user_id, purchase_date, CAST(coalesce(sum(value), 0) AS BIGINT) AS total_revenue
 FROM {_COUNTED} GROUP BY 1, 2
 """
+
+BUYER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', purchase_date) AS DATE) AS week
+  FROM (SELECT user_id, purchase_date FROM purchases UNION ALL SELECT user_id, purchase_date FROM past_purchases)
+  WHERE user_id IN (SELECT user_id FROM shop_users)),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, cohort_users, count(*) AS buyers,
+       count(*) / cohort_users AS share
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2, 3
+"""

@@ -1,11 +1,15 @@
 """Link-host reports against a brute-force count written from the host rules."""
 
 import collections
+import datetime as dt
 import os
 import re
 
 from pressline.operators import links
+from pressline.operators.news import published_at
+from pressline.schemas import ARTICLE_SCHEMA
 from pressline.sources.tables import read_articles
+from tests.articles_fixture import article
 
 # scheme "://" [user info "@"] host [":" port] [path, query or fragment]
 _URI = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:@]*)(?::[0-9]*)?(?:[/?#].*)?$")
@@ -66,3 +70,38 @@ def test_top_external_link_pairs_match_brute_force(spark, data_root):
     order_cols = [F.desc("num_links"), F.asc_nulls_first("external_website"), F.asc_nulls_first("news_website")]
     got = [tuple(r) for r in ranked(links.external_link_counts(arts), order_cols, 10).collect()]
     assert got == want
+
+
+def test_link_spread_on_hand_worked_articles(spark):
+    def at(uuid, site, time, *urls):
+        return article(uuid, site, "u", None, [], [], [], list(urls), (0,) * 6, "", published=time)
+
+    rows = [
+        at("1", "b.com", "2024-01-01T10:00:00Z", "http://x.org/a", "http://x.org/a", "/rel", None),
+        at("2", "b.com", "2024-01-01T09:00:00.900Z", "http://x.org/a"),
+        at("3", "a.com", "2024-01-01T09:00:10.100Z", "http://x.org/a", "http://x.org/tie", "/rel"),
+        at("4", "c.com", "2024-01-01T12:00:00Z", "http://x.org/a", "http://x.org/A"),
+        at("5", "b.com", "2024-01-01T10:00:10.100+01:00", "http://x.org/tie"),
+        at("6", None, "2023-01-01", "http://x.org/a", "http://x.org/A"),
+        at("7", "d.com", "yesterday", "http://x.org/a", "http://x.org/A"),
+    ]
+    got = links.link_spread(spark.createDataFrame(rows + rows[:2], ARTICLE_SCHEMA))
+    found = {r["link"]: (r["sites"], r["first_site"], r["lead_seconds"]) for r in got.collect()}
+    assert found == {"http://x.org/a": (3, "b.com", 9), "http://x.org/tie": (2, "a.com", 0)}
+
+
+def test_link_spread_matches_brute_force(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        arts = read_articles(spark, os.path.join(data_root, name))
+        picked = collections.defaultdict(dict)
+        for r in arts.select("thread.site", published_at().alias("at"), "external_links").collect():
+            for link in r["external_links"] or []:
+                if host_of(link) is not None and None not in (r["site"], r["at"]):
+                    picked[link][r["site"]] = min(r["at"], picked[link].get(r["site"], r["at"]))
+        expected = set()
+        for link, sites in picked.items():
+            if len(sites) > 1:
+                (first_at, first), (next_at, _) = sorted((at, site) for site, at in sites.items())[:2]
+                expected.add((link, len(sites), first, first_at, (next_at - first_at) // dt.timedelta(seconds=1)))
+        rows = links.link_spread(arts).collect()
+        assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected

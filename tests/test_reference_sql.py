@@ -60,6 +60,7 @@ CASES = [
     (revenue.revenue_backfill, revenue.REVENUE_BACKFILL_SQL),
     (revenue.generate_users, revenue.GENERATE_USERS_SQL),
     (revenue.generate_purchases, revenue.GENERATE_PURCHASES_SQL),
+    (revenue.buyer_retention, revenue.BUYER_RETENTION_SQL),
     (revenue.orphan_purchases, revenue.ORPHAN_PURCHASES_SQL),
     (revenue.duplicate_purchases, revenue.DUPLICATE_PURCHASES_SQL),
     (revenue.user_duplicates, revenue.USER_DUPLICATES_SQL),

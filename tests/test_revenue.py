@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressline.operators import generate, revenue
+from pressline.plans import revenue as plans
 from pressline.schemas import PURCHASES_SCHEMA, REVENUE_SCHEMA, USERS_SCHEMA
 from pressline.sources import partitioned
 from pressline.sources.key_ranges import read_key_range_slices, slice_predicates
@@ -208,3 +209,24 @@ def test_shard_tasks_run_together_and_again(spark, users, purchases, scratch):
     for _ in range(2):
         rows = jobs.daily_revenue_run_into(spark, scratch, "shard_tests.revenue", DAY, count=12, key_space=12).collect()
         assert sorted(map(tuple, rows)) == [(0, 15, D15), (1, 0, D15), (2, 3, D15)]
+
+
+def test_forecast_rests_on_earlier_purchases_only(spark, users):
+    day = dt.date(2024, 1, 24)
+    # Made-up sums of user 0 in the last four weeks: 10, 20, 90, 0.
+    rows = [(1, 0, 10, day), (2, 0, 20, day - dt.timedelta(7)), (3, 0, 90, day - dt.timedelta(20)), (3, 0, 90, day - dt.timedelta(20)),
+            (4, 0, 999, day - dt.timedelta(28)), (5, 1, None, day), (6, 9, 50, day)]
+    ahead = [(7, 0, 5, day + dt.timedelta(1)), (8, 0, 6, day + dt.timedelta(7)), (9, 0, 7, day + dt.timedelta(8)), (1, 0, 1, day + dt.timedelta(2))]
+    before = revenue.user_revenue_forecast(users, spark.createDataFrame(rows, PURCHASES_SCHEMA), str(day))
+    after = revenue.user_revenue_forecast(users, spark.createDataFrame(ahead + rows, PURCHASES_SCHEMA), str(day))
+    assert {tuple(r) for r in before.collect()} == {(0, 15.0, 0), (1, 0.0, 0), (2, 0.0, 0)}
+    assert {tuple(r) for r in after.collect()} == {(0, 15.0, 12), (1, 0.0, 0), (2, 0.0, 0)}
+    assert tuple(revenue.forecast_error(after).first()) == (3, 3.0)
+
+
+@pytest.mark.parametrize("size,bound", [("sf0.01", 0.75), ("sf0.1", 0.5)])
+def test_forecast_beats_the_mean(spark, data_root, size, bound):
+    got = plans.user_revenue_forecast(spark, f"{data_root}/{size}").collect()
+    mean = sum(r["actual_revenue"] for r in got) / len(got)
+    error = sum(abs(r["forecast_revenue"] - r["actual_revenue"]) for r in got)
+    assert error <= bound * sum(abs(mean - r["actual_revenue"]) for r in got)
