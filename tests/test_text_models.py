@@ -4,8 +4,10 @@ import math
 import os
 from collections import Counter
 
+import pandas as pd
 import pytest
 
+from pressline.operators import keywords
 from pressline.operators.keywords import article_keywords
 from pressline.operators.tone_model import label_accuracy, left_out_labels
 from pressline.plans import news
@@ -29,6 +31,31 @@ def test_keywords_equal_a_plain_count(spark):
     assert article_keywords(spark.createDataFrame([], ARTICLE_PARTS)).count() == 0
 
 
+def test_only_words_that_can_be_among_the_best_leave_a_text():
+    common = {f"w{n}": 100 + n for n in range(300)} | {"tie": 100}
+    texts = pd.DataFrame({"uuid": ["a", "b"], "words": [" ".join([*common, "rare", "rare"]), "w299 w298"]})
+    (kept,) = keywords._candidates(5000, common, 3)(iter([texts]))
+    assert sorted(kept.itertuples(index=False, name=None)) == [
+        ("a", "rare", 2), ("a", "tie", 1), ("a", "w0", 1), ("b", "w298", 1), ("b", "w299", 1)
+    ]
+
+
+@pytest.mark.parametrize("share", [1, 2, 5])
+def test_keywords_are_the_same_wherever_common_words_begin(spark, monkeypatch, share):
+    texts = {n: [f"w{chr(97 + m)}" for m in range(26) for _ in range((n * m) % 4) if n % (m + 1) < 3] for n in range(1, 40)}
+    texts = {str(n): words for n, words in texts.items() if words}
+    spread = Counter(word for words in texts.values() for word in set(words))
+    expected = set()
+    for key, words in texts.items():
+        scores = {word: times * math.log(len(texts) / spread[word]) for word, times in Counter(words).items()}
+        best = sorted(scores, key=lambda word: (-round(scores[word], 9), word))[:2]
+        expected |= {(key, rank, word) for rank, word in enumerate(best, 1)}
+    monkeypatch.setattr(keywords, "COMMON_SHARE", share)
+    rows = [(key, "2024-01-02", "u", " ".join(words)) for key, words in texts.items()]
+    got = article_keywords(spark.createDataFrame(rows, ARTICLE_PARTS), 2).collect()
+    assert {(r["uuid"], r["rank"], r["word"]) for r in got} == expected and len(got) == len(expected)
+
+
 def labels(spark, rows):
     judged = left_out_labels(spark.createDataFrame(rows, "text_id long, label string, text string"))
     return {row["text_id"]: row["predicted"] for row in judged.collect()}
