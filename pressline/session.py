@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import PySparkNotImplementedError
+from pyspark.resource import ResourceProfile, ResourceProfileBuilder, TaskResourceRequests
 from pyspark.sql import SparkSession
 
 
@@ -73,6 +74,28 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def one_per_executor(spark: SparkSession) -> ResourceProfile | None:
+    """A profile for tasks with large values, of which an executor can hold one at a time.
+
+    Each task asks for more than half of an executor's cores, so no two run side by side.  None
+    where Spark has no such profiles (a local session, Spark Connect) or the cores aren't known.
+    """
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
+    conf = sc.getConf()
+    if sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        return None
+    if conf.contains("spark.executor.cores"):
+        cores = int(conf.get("spark.executor.cores"))
+    elif conf.contains("spark.default.parallelism"):
+        return None
+    else:  # the default parallelism is the number of all cores; the driver is listed with the executors
+        cores = sc.defaultParallelism // max(1, sc._jsc.sc().getExecutorMemoryStatus().size() - 1)
+    return ResourceProfileBuilder().require(TaskResourceRequests().cpus(cores // 2 + 1)).build
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared work folder."""
     base = work_dir(spark)

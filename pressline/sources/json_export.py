@@ -10,23 +10,31 @@ own and a line that names it.  The newest line tells which folder is current.
 
 from __future__ import annotations
 
+import io
+import re
 import sys
 import uuid
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pressline.session import one_per_executor
+
 # The array bracketing runs in Python workers; shipping this module's functions by value
 # means executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
+#: What stands between two objects of an array file.  Strings have their line breaks escaped.
+_BETWEEN = "\n,\n"
+
 
 def _dealt(df: DataFrame, num_files: int) -> DataFrame:
     """The rows in at most ``num_files`` partitions, of which the first has rows if there are any.
@@ -44,24 +52,21 @@ def write_json_lines(df: DataFrame, path: str, num_files: int = 8) -> None:
     _dealt(df, num_files).write.mode("errorifexists").options(**_JSON_OPTIONS).json(path)
 
 
-def _bracket_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _bracket_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn one partition's indented objects into the lines of one JSON array.
 
     The partition streams through batch by batch: ``[`` opens the first object, each
     later object follows a ``,`` and ``]`` closes the array after the last one.
     """
     first = True
-    for pdf in batches:
-        objs = pdf["obj"].tolist()
-        if not objs:
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        lines = []
-        for o in objs:
-            lines.append(("[\n" if first else ",\n") + o)
-            first = False
-        yield pd.DataFrame({"value": lines})
+        before = pa.array(["[\n" if first else ",\n"] + [",\n"] * (batch.num_rows - 1))
+        yield pa.record_batch({"value": pc.binary_join_element_wise(before, batch.column("obj"), "")})
+        first = False
     if not first:
-        yield pd.DataFrame({"value": ["]"]})
+        yield pa.record_batch({"value": pa.array(["]"])})
 
 
 def write_json_arrays(df: DataFrame, path: str, num_files: int = 8) -> None:
@@ -73,7 +78,7 @@ def write_json_arrays(df: DataFrame, path: str, num_files: int = 8) -> None:
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
     objs = df.select(F.to_json(F.struct(*df.columns), {**_JSON_OPTIONS, "pretty": "true"}).alias("obj"))
-    lines = _dealt(objs, num_files).mapInPandas(
+    lines = _dealt(objs, num_files).mapInArrow(
         _bracket_batches, T.StructType([T.StructField("value", T.StringType())])
     )
     lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
@@ -111,7 +116,35 @@ def current_version(spark: SparkSession, path: str) -> str:
     return f"{path}/versions/{newest['folder']}"
 
 
-def read_json_array_files(spark, path: str) -> DataFrame:
-    """``records, content`` for every array file written by ``write_json_arrays``."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.json_array_length("value").cast("long").alias("records"), F.col("value").alias("content"))
+def _whole_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join one partition's pieces, which are those of one file, to a single value."""
+    records, text = 0, io.BytesIO()
+    for batch in batches:
+        for piece in batch.column("value").cast(pa.binary()).to_pylist():
+            if records:
+                text.write(_BETWEEN.encode())
+            text.write(piece)
+            records += 1
+    if records:
+        content = pa.py_buffer(text.getbuffer())
+        ends = pa.array([0, content.size], pa.int32()).buffers()[1]
+        yield pa.record_batch({"records": pa.array([records]), "content": pa.StringArray.from_buffers(1, ends, content)})
+
+
+def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
+    """``records, content`` for every array file written by ``write_json_arrays``.
+
+    The files are read object by object.  Each is joined in a task of its own, and on a cluster an
+    executor holds one file at a time.
+    """
+    lines = spark.read.text(path, lineSep=_BETWEEN)
+    number = r"part-(\d+)[^/]*$"
+    files = 1 + max((int(re.search(number, name)[1]) for name in lines.inputFiles()), default=0)
+    pieces = lines.select(
+        F.regexp_extract("_metadata.file_name", number, 1).cast("int").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    placed = pieces.repartitionById(files, "file").sortWithinPartitions("start", "place").select("value")
+    return placed.mapInArrow(_whole_file, "records long, content string", profile=one_per_executor(spark))

@@ -2,12 +2,16 @@
 
 import json
 import os
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import functions as F
 
 from pressline.plans import ingest
 from pressline.schemas import ARTICLE_SCHEMA
+from pressline.session import one_per_executor
 from pressline.sources import json_export, raw_lines
 from pressline.sources.tables import read_article_lines
 from tests.articles_fixture import GOLDEN, golden_df
@@ -101,6 +105,33 @@ def test_json_arrays_each_file_parses(spark, scratch):
     assert back.exceptAll(arts).count() == 0 and arts.exceptAll(back).count() == 0
 
 
+def test_json_array_files_are_joined_from_pieces_one_per_executor(spark, scratch, monkeypatch):
+    # Texts made up for the test: they hold what stands between two objects.
+    rows = spark.range(300).select("id", F.lit("é\n,\n{").alias("text"))
+    json_export.write_json_arrays(rows, f"{scratch}/ja", 3)
+    asked = []
+    monkeypatch.setattr(json_export, "one_per_executor", asked.append)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+        got = json_export.read_json_array_files(spark, f"{scratch}/ja").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert asked == [spark]
+    assert sorted(r["content"] for r in got) == sorted(p.read_text() for p in Path(f"{scratch}/ja").glob("part-*"))
+    assert [r["records"] for r in got] == [len(json.loads(r["content"])) for r in got]
+
+
+def test_tasks_with_large_values_take_most_of_an_executor(spark):
+    def cluster(**conf):
+        settings = SparkConf(loadDefaults=False).setAll([(f"spark.{k.replace('_', '.')}", v) for k, v in conf.items()])
+        return SimpleNamespace(sparkContext=SimpleNamespace(master="spark://host:7077", getConf=lambda: settings))
+
+    assert [one_per_executor(cluster(executor_cores=n)).taskResources["cpus"].amount for n in "1245"] == [1, 2, 3, 3]
+    assert one_per_executor(cluster(default_parallelism="9")) is None
+    assert one_per_executor(spark) is None
+
+
 def test_read_json_with_fixed_schema_round_trips(spark, scratch):
     from pressline.sources.json_files import infer_json_schema, read_json
 
